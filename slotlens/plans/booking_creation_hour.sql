@@ -1,0 +1,19 @@
+WITH base AS (
+  SELECT a.*, p.name,
+    CASE WHEN t.code = 'SC' THEN 'SC' ELSE 'RPT' END AS typ,
+    CASE WHEN a.mode = 'offline' THEN 'Offline' ELSE 'Online' END AS channel,
+    CASE WHEN a.program = 'mental_health' THEN 'MH' ELSE 'SH' END AS prog,
+    COALESCE(a.rescheduled_at, a.updated_at) AS moved,
+    CAST(a.start_time + INTERVAL 330 MINUTE AS DATE) AS ldate,
+    CAST(a.created_at + INTERVAL 330 MINUTE AS DATE) AS cdate,
+    date_diff('day', CAST(a.created_at + INTERVAL 330 MINUTE AS DATE), CAST(a.start_time + INTERVAL 330 MINUTE AS DATE)) AS lead
+  FROM appointments a
+  JOIN providers p ON p.id = a.provider_id AND p.is_physician = 1 AND p.deleted_at IS NULL
+  JOIN consult_types t ON t.id = a.type_id AND t.code IN ('SC','FU','RR','PQ')
+  WHERE a.deleted_at IS NULL
+    AND a.status IN ('COMPLETED', 'MISSED', 'RESCHEDULED', 'CANCELLED')
+    AND a.start_time + INTERVAL 330 MINUTE >= TIMESTAMP '2024-03-06 00:00:00'
+)
+SELECT provider_id, hour(created_at + INTERVAL 330 MINUTE) AS hr, CASE WHEN cdate = ldate THEN 1 ELSE 0 END AS same_day, COUNT(*) AS n
+FROM base
+GROUP BY ALL

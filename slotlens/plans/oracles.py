@@ -1,0 +1,64 @@
+"""DuckDB statements that restate each report's rules in plain SQL.
+
+They serve as independent checks of the Spark plans: run over the same
+tables, registered as views under their table names, they must return the
+same rows. Each lives in its own ``.sql`` file beside the plans.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+# Report name -> file holding its SQL restatement.
+REFERENCE_SQL: dict[str, str] = {
+    "doctor_daily_outcomes": "booking_doctor_daily_outcomes.sql",
+    "therapist_daily_outcomes": "booking_therapist_daily_outcomes.sql",
+    "therapist_untagged_outcomes": "booking_therapist_untagged_outcomes.sql",
+    "lead_time_cohorts": "booking_lead_time_cohorts.sql",
+    "demand_by_hour": "booking_demand_by_hour.sql",
+    "demand_by_weekday": "booking_demand_by_weekday.sql",
+    "booking_creation_hour": "booking_creation_hour.sql",
+    "lead_day_histogram": "booking_lead_day_histogram.sql",
+    "lead_by_hour": "booking_lead_by_hour.sql",
+    "lead_by_channel_week": "booking_lead_by_channel_week.sql",
+    "first_vs_returning": "booking_first_vs_returning.sql",
+    "slot_competition": "booking_slot_competition.sql",
+    "serial_reschedulers": "booking_serial_reschedulers.sql",
+    "reschedule_recovery": "booking_reschedule_recovery.sql",
+    "successor_links": "lifecycle_successor_links.sql",
+    "reschedule_chains": "lifecycle_reschedule_chains.sql",
+    "refill_flags": "lifecycle_refill_flags.sql",
+    "first_booking_flags": "lifecycle_first_booking_flags.sql",
+    "risk_cohorts": "risk_cohorts.sql",
+    "risk_by_weekday": "risk_by_weekday.sql",
+    "risk_by_hour": "risk_by_hour.sql",
+    "reschedule_matrix": "risk_reschedule_matrix.sql",
+    "therapy_risk_cohorts": "risk_therapy_risk_cohorts.sql",
+    "therapy_reschedule_matrix": "risk_therapy_reschedule_matrix.sql",
+    "release_refill": "risk_release_refill.sql",
+    "doctor_block_minutes": "hours_doctor_block_minutes.sql",
+    "therapist_block_minutes": "hours_therapist_block_minutes.sql",
+    "doctor_shrinkage": "hours_doctor_shrinkage.sql",
+    "therapist_shrinkage": "hours_therapist_shrinkage.sql",
+    "doctor_slot_durations": "hours_doctor_slot_durations.sql",
+    "therapist_slot_durations": "hours_therapist_slot_durations.sql",
+    "doctor_channel_capability": "hours_doctor_channel_capability.sql",
+    "therapist_channel_capability": "hours_therapist_channel_capability.sql",
+    "capacity_by_hour": "hours_capacity_by_hour.sql",
+    "capacity_by_weekday": "hours_capacity_by_weekday.sql",
+    "appointment_slot_attribution": "slots_appointment_slot_attribution.sql",
+    "doctor_slot_utilization": "slots_doctor_slot_utilization.sql",
+    "doctor_slot_utilization_by_id": "slots_doctor_slot_utilization_by_id.sql",
+    "therapy_slot_candidates": "therapy_slot_candidates.sql",
+    "tile_therapy_slots": "therapy_tile_therapy_slots.sql",
+    "therapy_creditable_appointments": "therapy_creditable_appointments.sql",
+    "credit_therapy_appointments": "therapy_credit_therapy_appointments.sql",
+    "therapist_program": "therapy_therapist_program.sql",
+    "therapy_tiling_audit": "therapy_tiling_audit.sql",
+    "therapist_slot_utilization": "therapy_therapist_slot_utilization.sql",
+}
+
+
+def reference_sql(report: str) -> str:
+    """The SQL restatement of a report."""
+    return resources.files("slotlens.plans").joinpath(REFERENCE_SQL[report]).read_text()

@@ -1,0 +1,25 @@
+WITH base AS (
+  SELECT a.*, p.name,
+    CASE WHEN t.code = 'SC' THEN 'SC' ELSE 'RPT' END AS typ,
+    CASE WHEN a.mode = 'offline' THEN 'Offline' ELSE 'Online' END AS channel,
+    CASE WHEN a.program = 'mental_health' THEN 'MH' ELSE 'SH' END AS prog,
+    COALESCE(a.rescheduled_at, a.updated_at) AS moved,
+    CAST(a.start_time + INTERVAL 330 MINUTE AS DATE) AS ldate,
+    CAST(a.created_at + INTERVAL 330 MINUTE AS DATE) AS cdate,
+    date_diff('day', CAST(a.created_at + INTERVAL 330 MINUTE AS DATE), CAST(a.start_time + INTERVAL 330 MINUTE AS DATE)) AS lead
+  FROM appointments a
+  JOIN providers p ON p.id = a.provider_id AND p.is_physician = 1 AND p.deleted_at IS NULL
+  JOIN consult_types t ON t.id = a.type_id AND t.code IN ('SC','FU','RR','PQ')
+  WHERE a.deleted_at IS NULL
+    AND a.status IN ('COMPLETED', 'MISSED', 'RESCHEDULED', 'CANCELLED')
+    AND a.start_time + INTERVAL 330 MINUTE >= TIMESTAMP '2024-02-05 00:00:00'
+),
+rel AS (SELECT *, CASE WHEN lead <= 0 THEN 0 WHEN lead = 1 THEN 1 WHEN lead = 2 THEN 2 WHEN lead <= 4 THEN 3
+       WHEN lead <= 7 THEN 4 WHEN lead <= 14 THEN 5 ELSE 6 END AS bucket FROM base WHERE status IN ('RESCHEDULED', 'CANCELLED'))
+SELECT r.provider_id, r.typ, r.channel, r.prog AS program, r.bucket, COUNT(*) AS released,
+  CAST(SUM(CASE WHEN EXISTS (
+    SELECT 1 FROM appointments o
+    WHERE o.provider_id = r.provider_id AND o.start_time = r.start_time AND o.id <> r.id
+      AND o.deleted_at IS NULL AND o.created_at > r.moved AND o.status IN ('COMPLETED', 'MISSED'))
+  THEN 1 ELSE 0 END) AS BIGINT) AS refilled
+FROM rel r GROUP BY ALL

@@ -1,0 +1,22 @@
+WITH base AS (
+  SELECT a.*, p.name,
+    CASE WHEN t.code = 'SC' THEN 'SC' ELSE 'RPT' END AS typ,
+    CASE WHEN a.mode = 'offline' THEN 'Offline' ELSE 'Online' END AS channel,
+    CASE WHEN a.program = 'mental_health' THEN 'MH' ELSE 'SH' END AS prog,
+    COALESCE(a.rescheduled_at, a.updated_at) AS moved,
+    CAST(a.start_time + INTERVAL 330 MINUTE AS DATE) AS ldate,
+    CAST(a.created_at + INTERVAL 330 MINUTE AS DATE) AS cdate,
+    date_diff('day', CAST(a.created_at + INTERVAL 330 MINUTE AS DATE), CAST(a.start_time + INTERVAL 330 MINUTE AS DATE)) AS lead
+  FROM appointments a
+  JOIN providers p ON p.id = a.provider_id AND p.is_therapist = 1 AND p.deleted_at IS NULL
+  JOIN consult_types t ON t.id = a.type_id AND t.code IN ('TH')
+  WHERE a.deleted_at IS NULL
+    AND a.status IN ('COMPLETED', 'MISSED', 'RESCHEDULED', 'CANCELLED')
+    AND a.start_time + INTERVAL 330 MINUTE >= TIMESTAMP '2024-02-05 00:00:00'
+)
+SELECT provider_id, channel, prog AS program, CASE WHEN lead <= 0 THEN 0 WHEN lead = 1 THEN 1 WHEN lead = 2 THEN 2 WHEN lead <= 4 THEN 3
+       WHEN lead <= 7 THEN 4 WHEN lead <= 14 THEN 5 ELSE 6 END AS book_bucket, CASE WHEN date_diff('day', CAST(moved + INTERVAL 330 MINUTE AS DATE), ldate) = 0 THEN 1 WHEN date_diff('day', CAST(moved + INTERVAL 330 MINUTE AS DATE), ldate) = 1 THEN 2 WHEN date_diff('day', CAST(moved + INTERVAL 330 MINUTE AS DATE), ldate) = 2 THEN 3
+       WHEN date_diff('day', CAST(moved + INTERVAL 330 MINUTE AS DATE), ldate) <= 4 THEN 4 WHEN date_diff('day', CAST(moved + INTERVAL 330 MINUTE AS DATE), ldate) <= 7 THEN 5 ELSE 6 END AS notice_bucket, COUNT(*) AS n
+FROM base
+WHERE status = 'RESCHEDULED' AND moved < start_time
+GROUP BY ALL
