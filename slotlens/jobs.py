@@ -11,9 +11,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+import datetime as dt
+import hashlib
+
 from slotlens.config import Config
-from slotlens.plans import booking, hours, risk, slots, therapy
-from slotlens.sources.tables import TableSet, load_tables
+from slotlens.plans import booking, drilldown, events, hours, metrics, publishing, risk, slots, therapy
+from slotlens.sources.snapshot import output_root
+from slotlens.sources.tables import TableSet, load_tables, stage_tables
+from slotlens.streaming import counts as streaming
 
 Plan = Callable[[TableSet, Config], DataFrame]
 
@@ -82,3 +87,112 @@ tile_therapy_slots = _job(therapy.tile_therapy_slots)
 credit_therapy_appointments = _job(therapy.credit_therapy_appointments)
 therapy_tiling_audit = _job(therapy.therapy_tiling_audit)
 therapist_slot_utilization = _job(therapy.therapist_slot_utilization)
+
+# Day and week drill-downs (every provider; pass providers=[...] to narrow).
+def _drill(plan: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    def run(spark: SparkSession, source, config: Config | None = None, providers=None) -> DataFrame:
+        return plan(load_tables(spark, source), config or Config(), providers)
+
+    run.__name__ = run.__qualname__ = plan.__name__
+    run.__doc__ = plan.__doc__
+    return run
+
+
+provider_lookup = _drill(drilldown.provider_lookup)
+provider_configs = _drill(drilldown.provider_configs)
+day_slot_supply = _drill(drilldown.day_slot_supply)
+day_preferred_windows = _drill(drilldown.day_preferred_windows)
+day_appointment_mix = _drill(drilldown.day_appointment_mix)
+week_appointments = _drill(drilldown.week_appointments)
+week_slot_supply = _drill(drilldown.week_slot_supply)
+week_locations = _drill(drilldown.week_locations)
+
+# Derived rates.
+utilization_rates = _job(metrics.utilization_rates)
+fill_curve = _job(metrics.fill_curve)
+cohort_risk_rates = _job(metrics.cohort_risk_rates)
+hours_utilization = _job(metrics.hours_utilization)
+provider_dictionary = _job(publishing.provider_dictionary)
+provider_payloads = _job(publishing.provider_payloads)
+
+
+def _source_key(source) -> str:
+    return hashlib.sha1(str(source).encode()).hexdigest()[:12]
+
+
+# Published bundles. ``out`` defaults to a folder under slotlens.output.dir
+# (or the session's checkpoint folder); each run writes a fresh version.
+def _publish(plan: Callable[..., DataFrame], purpose: str) -> Callable[..., DataFrame]:
+    def run(spark: SparkSession, source, config: Config | None = None, out: str | None = None) -> DataFrame:
+        out = out or output_root(spark, f"{purpose}/{_source_key(source)}")
+        return plan(load_tables(spark, source), config or Config(), out)
+
+    run.__name__ = run.__qualname__ = purpose
+    run.__doc__ = plan.__doc__
+    return run
+
+
+hours_utilization_bundle = _publish(publishing.hours_utilization_bundle, "hours_utilization_bundle")
+therapist_hours_bundle = _publish(publishing.therapist_hours_bundle, "therapist_hours_bundle")
+booking_analysis_bundle = _publish(publishing.booking_analysis_bundle, "booking_analysis_bundle")
+overbooking_bundle = _publish(publishing.overbooking_bundle, "overbooking_bundle")
+therapy_booking_bundle = _publish(publishing.therapy_booking_bundle, "therapy_booking_bundle")
+day_drilldown = _publish(publishing.day_drilldown, "day_drilldown")
+week_drilldown = _publish(publishing.week_drilldown, "week_drilldown")
+publish_snapshot = _publish(publishing.publish_snapshot, "publish_snapshot")
+hourly_refresh = _publish(publishing.hourly_refresh, "hourly_refresh")
+publish_if_changed = _publish(publishing.publish_doctor_utilization_if_changed, "publish_if_changed")
+
+
+def load_clinic_tables(spark: SparkSession, source, config: Config | None = None, out: str | None = None) -> DataFrame:
+    """Read the nine tables with declared schemas (failing on a missing or
+    retyped column), write typed copies as one input version, and return the
+    row count of each copy."""
+    out = out or output_root(spark, f"load_clinic_tables/{_source_key(source)}")
+    staged = stage_tables(spark, load_tables(spark, source), out)
+    return publishing.load_clinic_tables(spark, staged)
+
+
+def snapshot_diff(spark: SparkSession, source, config: Config | None = None, later: dt.date | None = None) -> DataFrame:
+    """Rows added and removed between the physician risk cohorts at as_of and a week later."""
+    cfg = config or Config()
+    later_cfg = cfg.with_as_of(later or cfg.as_of + dt.timedelta(days=7))
+    return publishing.risk_cohorts_diff(load_tables(spark, source), cfg, later_cfg)
+
+
+# Streaming counts over the appointments table of ``source`` (or ``stream_source``).
+def _stream(plan: Plan, purpose: str) -> Callable[..., DataFrame]:
+    def run(
+        spark: SparkSession,
+        source,
+        config: Config | None = None,
+        stream_source: str | None = None,
+        out: str | None = None,
+        max_files_per_trigger: int | None = None,
+    ) -> DataFrame:
+        path = stream_source or f"{str(source).rstrip('/')}/appointments.parquet"
+        root = out or output_root(spark, f"{purpose}/{_source_key(path)}")
+        return streaming.run_counts(
+            spark, load_tables(spark, source), plan, config or Config(), path, f"{root}/counts", f"{root}/checkpoint",
+            max_files_per_trigger,
+        )
+
+    run.__name__ = run.__qualname__ = purpose
+    run.__doc__ = f"Streaming version of {plan.__name__}: the same rows once the whole table has arrived."
+    return run
+
+
+streaming_daily_outcomes = _stream(booking.doctor_daily_outcomes, "streaming_daily_outcomes")
+streaming_risk_cohorts = _stream(risk.risk_cohorts, "streaming_risk_cohorts")
+
+
+# The interval operators on the shared events table (``<source>/events.parquet``).
+def event_interval_tiling(spark: SparkSession, source, config: Config | None = None) -> DataFrame:
+    """Greedy non-overlapping tiling of each user's event intervals."""
+    cfg = config or Config()
+    return events.event_interval_tiling(spark.read.parquet(f"{str(source).rstrip('/')}/events.parquet"), cfg.range_bin_minutes)
+
+
+def event_hour_split(spark: SparkSession, source, config: Config | None = None) -> DataFrame:
+    """Minutes of each user's event intervals per hour of day."""
+    return events.event_hour_split(spark.read.parquet(f"{str(source).rstrip('/')}/events.parquet"))

@@ -146,3 +146,30 @@ def split_by_hour(df: DataFrame, start: str, end: str, measure: str = "minutes")
     else:
         part = F.greatest(epoch_micros(hi) - epoch_micros(lo), F.lit(0))
     return out.withColumn("part", part)
+
+
+def flag_in_window(
+    points: DataFrame,
+    windows: DataFrame,
+    keys: list[str],
+    point: str,
+    start: str,
+    end: str,
+    bin_minutes: int,
+    name: str = "in_win",
+) -> DataFrame:
+    """Add a 0/1 column: the point lies in some window ``start <= point < end``.
+
+    Never multiplies rows: points are split into those with a window (semi
+    join) and those without (anti join) on the same binned condition.
+    ``windows`` carry the keys plus ``start`` and ``end`` columns named
+    differently from the points' columns.
+    """
+    p = points.withColumn("_pbin", time_bin(point, bin_minutes))
+    w = explode_half_open(windows.select(*keys, start, end), start, end, bin_minutes, "_wbin")
+    cond = (p["_pbin"] == w["_wbin"]) & (w[start] <= p[point]) & (p[point] < w[end])
+    for k in keys:
+        cond = cond & (p[k] == w[k])
+    hit = p.join(w, cond, "left_semi").withColumn(name, F.lit(1))
+    miss = p.join(w, cond, "left_anti").withColumn(name, F.lit(0))
+    return hit.unionByName(miss).drop("_pbin")

@@ -102,15 +102,15 @@ def stage_tables(spark: SparkSession, tables: TableSet, root: str, version: str
     """Write typed copies under ``root/<version>/<table>`` and reopen them.
 
     Every report built from the returned set reads the same frozen copy.
-    A ``_SUCCESS`` marker per table (written by Spark's committer) makes a
-    half-written copy unreadable; rerunning with the same version overwrites it.
+    Each call writes a fresh version folder (never overwriting), so a stopped
+    run leaves an unreferenced copy and a restart stages a complete new one.
     """
     version = version or uuid.uuid4().hex[:12]
     base = f"{root.rstrip('/')}/{version}"
     frames = {}
     for name, df in tables.frames.items():
         path = f"{base}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("errorifexists").parquet(path)
         frames[name] = spark.read.schema(SCHEMAS[name]).parquet(path)
     return TableSet(frames, version)
 
