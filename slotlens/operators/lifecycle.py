@@ -196,10 +196,11 @@ def follow_chains(spark: SparkSession, links: DataFrame, max_hops: int = 10_000)
     A start is a linked booking that is nobody's successor. The walk stops at
     a booking without a successor, or before revisiting a booking of the same
     chain. One hop per iteration; each iteration is a join of the open chains
-    with the edges, and lineage is cut every few hops.
+    with the edges, and lineage is cut every few hops. The edge list is
+    materialised once, so the hops do not recompute the links.
     Returns appt_id, hops, last_id.
     """
-    edges = links.select(F.col("appt_id").alias("_from"), F.col("successor_id").alias("_to"))
+    edges = cut_lineage(spark, links.select(F.col("appt_id").alias("_from"), F.col("successor_id").alias("_to")))
     starts = edges.join(edges.select(F.col("_to").alias("_from")), "_from", "left_anti")
     open_ = starts.select(
         F.col("_from").alias("appt_id"),
