@@ -1,0 +1,18 @@
+WITH rc AS (
+  SELECT provider_id, typ, channel, program, bucket, SUM(n) AS bookings,
+    SUM(CASE WHEN outcome = 'n' THEN n ELSE 0 END) AS no_shows,
+    SUM(CASE WHEN late = 1 THEN n ELSE 0 END) AS lates
+  FROM @risk_cohorts@ x GROUP BY ALL
+),
+rr AS (SELECT * FROM @release_refill@ y)
+SELECT rc.provider_id, rc.typ, rc.channel, rc.program, rc.bucket,
+  CAST(rc.bookings AS BIGINT) AS bookings,
+  CAST(rc.no_shows AS DOUBLE) / CAST(rc.bookings AS DOUBLE) AS no_show_rate,
+  CAST(rc.lates AS DOUBLE) / CAST(rc.bookings AS DOUBLE) AS late_rate,
+  CAST(COALESCE(rr.released, 0) AS BIGINT) AS released,
+  CAST(COALESCE(rr.refilled, 0) AS BIGINT) AS refilled,
+  CASE WHEN COALESCE(rr.released, 0) = 0 THEN NULL
+       ELSE CAST(rr.refilled AS DOUBLE) / CAST(rr.released AS DOUBLE) END AS refill_rate
+FROM rc LEFT JOIN rr
+  ON rr.provider_id = rc.provider_id AND rr.typ = rc.typ AND rr.channel = rc.channel
+ AND rr.program = rc.program AND rr.bucket = rc.bucket

@@ -1,0 +1,10 @@
+WITH h AS (SELECT provider_id, lead_d, SUM(n) AS n FROM @lead_day_histogram@ x GROUP BY ALL),
+tot AS (SELECT provider_id, SUM(n) AS total FROM h GROUP BY ALL),
+days AS (SELECT CAST(range AS INTEGER) AS d FROM range(16))
+SELECT t.provider_id, days.d,
+  CAST(COALESCE(SUM(h.n), 0) AS BIGINT) AS at_least,
+  CAST(t.total AS BIGINT) AS total,
+  CAST(COALESCE(SUM(h.n), 0) AS DOUBLE) / CAST(t.total AS DOUBLE) AS share
+FROM tot t CROSS JOIN days
+LEFT JOIN h ON h.provider_id = t.provider_id AND h.lead_d >= days.d
+GROUP BY t.provider_id, days.d, t.total

@@ -1,0 +1,14 @@
+WITH u AS (SELECT * FROM @therapist_slot_utilization@ x),
+s AS (
+  SELECT therapist, channel, SUM(slots) AS available, SUM(sh_slots) AS shrunk,
+    SUM(g_off_slots) AS g_off, SUM(n_off_slots) AS n_off, SUM(g_on_slots) AS g_on, SUM(n_on_slots) AS n_on
+  FROM u GROUP BY therapist, channel
+)
+SELECT therapist, channel,
+  CAST(available + shrunk AS BIGINT) AS offered, CAST(available AS BIGINT) AS available, CAST(shrunk AS BIGINT) AS shrunk,
+  CASE WHEN available + shrunk = 0 THEN NULL ELSE CAST(shrunk AS DOUBLE) / CAST(available + shrunk AS DOUBLE) END AS shrink_rate,
+  CASE WHEN available = 0 THEN NULL ELSE CAST(g_off AS DOUBLE) / CAST(available AS DOUBLE) END AS gross_off_rate,
+  CASE WHEN available = 0 THEN NULL ELSE CAST(n_off AS DOUBLE) / CAST(available AS DOUBLE) END AS net_off_rate,
+  CASE WHEN available = 0 THEN NULL ELSE CAST(g_on AS DOUBLE) / CAST(available AS DOUBLE) END AS gross_on_rate,
+  CASE WHEN available = 0 THEN NULL ELSE CAST(n_on AS DOUBLE) / CAST(available AS DOUBLE) END AS net_on_rate
+FROM s

@@ -3,10 +3,14 @@
 They serve as independent checks of the Spark plans: run over the same
 tables, registered as views under their table names, they must return the
 same rows. Each lives in its own ``.sql`` file beside the plans.
+
+A statement may build on another report's restatement by naming it between
+at signs (``@risk_cohorts@``); the named SQL is inlined as a subquery.
 """
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 # Report name -> file holding its SQL restatement.
@@ -56,9 +60,40 @@ REFERENCE_SQL: dict[str, str] = {
     "therapist_program": "therapy_therapist_program.sql",
     "therapy_tiling_audit": "therapy_tiling_audit.sql",
     "therapist_slot_utilization": "therapy_therapist_slot_utilization.sql",
+    "provider_lookup": "drilldown_provider_lookup.sql",
+    "provider_configs": "drilldown_provider_configs.sql",
+    "day_slot_supply": "drilldown_day_slot_supply.sql",
+    "day_preferred_windows": "drilldown_day_preferred_windows.sql",
+    "day_appointment_mix": "drilldown_day_appointment_mix.sql",
+    "week_appointments": "drilldown_week_appointments.sql",
+    "week_slot_supply": "drilldown_week_slot_supply.sql",
+    "week_locations": "drilldown_week_locations.sql",
+    "provider_payloads": "drilldown_provider_payloads.sql",
+    "provider_dictionary": "publishing_provider_dictionary.sql",
+    "fill_curve": "metrics_fill_curve.sql",
+    "cohort_risk_rates": "metrics_cohort_risk_rates.sql",
+    "utilization_rates": "metrics_utilization_rates.sql",
+    "event_interval_tiling": "events_interval_tiling.sql",
+    "event_hour_split": "events_hour_split.sql",
+    "snapshot_diff": "risk_cohorts_diff.sql",
+    "streaming_daily_outcomes": "booking_doctor_daily_outcomes.sql",
+    "streaming_risk_cohorts": "risk_cohorts.sql",
+    "load_clinic_tables": "publishing_table_counts.sql",
+    "hourly_refresh": "publishing_refresh_counts.sql",
+    "hours_utilization_bundle": "publishing_hours_bundle_counts.sql",
+    "therapist_hours_bundle": "publishing_therapist_hours_bundle_counts.sql",
+    "booking_analysis_bundle": "publishing_booking_bundle_counts.sql",
+    "overbooking_bundle": "publishing_overbooking_bundle_counts.sql",
+    "therapy_booking_bundle": "publishing_therapy_booking_bundle_counts.sql",
+    "day_drilldown": "publishing_day_drilldown_counts.sql",
+    "week_drilldown": "publishing_week_drilldown_counts.sql",
+    "publish_snapshot": "publishing_snapshot_manifest.sql",
 }
 
+_INCLUDE = re.compile(r"@(\w+)@")
+
 
 def reference_sql(report: str) -> str:
-    """The SQL restatement of a report."""
-    return resources.files("slotlens.plans").joinpath(REFERENCE_SQL[report]).read_text()
+    """The SQL restatement of a report, with included restatements inlined."""
+    text = resources.files("slotlens.plans").joinpath(REFERENCE_SQL[report]).read_text()
+    return _INCLUDE.sub(lambda m: "(" + reference_sql(m.group(1)).strip().rstrip(";") + ")", text)

@@ -1,0 +1,15 @@
+WITH anchor AS (SELECT * FROM @lead_time_cohorts@ x),
+ids AS (SELECT DISTINCT provider_id FROM anchor)
+SELECT 'lead_time_cohorts' AS report, COUNT(*) AS rows FROM anchor
+UNION ALL SELECT 'demand_by_hour', COUNT(*) FROM @demand_by_hour@ r WHERE provider_id IN (SELECT provider_id FROM ids)
+UNION ALL SELECT 'demand_by_weekday', COUNT(*) FROM @demand_by_weekday@ r WHERE provider_id IN (SELECT provider_id FROM ids)
+UNION ALL SELECT 'booking_creation_hour', COUNT(*) FROM @booking_creation_hour@ r WHERE provider_id IN (SELECT provider_id FROM ids)
+UNION ALL SELECT 'capacity_by_hour', COUNT(*) FROM @capacity_by_hour@ r WHERE provider_id IN (SELECT provider_id FROM ids)
+UNION ALL SELECT 'capacity_by_weekday', COUNT(*) FROM @capacity_by_weekday@ r WHERE provider_id IN (SELECT provider_id FROM ids)
+UNION ALL SELECT 'reschedule_recovery', COUNT(*) FROM @reschedule_recovery@ r WHERE provider_id IN (SELECT provider_id FROM ids)
+UNION ALL SELECT 'lead_day_histogram', COUNT(*) FROM @lead_day_histogram@ r WHERE provider_id IN (SELECT provider_id FROM ids)
+UNION ALL SELECT 'lead_by_hour', COUNT(*) FROM @lead_by_hour@ r WHERE provider_id IN (SELECT provider_id FROM ids)
+UNION ALL SELECT 'lead_by_channel_week', COUNT(*) FROM @lead_by_channel_week@ r WHERE provider_id IN (SELECT provider_id FROM ids)
+UNION ALL SELECT 'first_vs_returning', COUNT(*) FROM @first_vs_returning@ r WHERE provider_id IN (SELECT provider_id FROM ids)
+UNION ALL SELECT 'slot_competition', COUNT(*) FROM @slot_competition@ r WHERE provider_id IN (SELECT provider_id FROM ids)
+UNION ALL SELECT 'serial_reschedulers', COUNT(*) FROM @serial_reschedulers@ r WHERE provider_id IN (SELECT provider_id FROM ids)

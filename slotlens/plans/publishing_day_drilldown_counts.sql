@@ -1,0 +1,5 @@
+SELECT 'provider_lookup' AS report, COUNT(*) AS rows FROM @provider_lookup@ a
+UNION ALL SELECT 'provider_configs', COUNT(*) FROM @provider_configs@ b
+UNION ALL SELECT 'day_slot_supply', COUNT(*) FROM @day_slot_supply@ c
+UNION ALL SELECT 'day_preferred_windows', COUNT(*) FROM @day_preferred_windows@ d
+UNION ALL SELECT 'day_appointment_mix', COUNT(*) FROM @day_appointment_mix@ e

@@ -1,0 +1,7 @@
+WITH anchor AS (SELECT * FROM @doctor_block_minutes@ x),
+ids AS (SELECT DISTINCT provider_id FROM anchor)
+SELECT 'doctor_block_minutes' AS report, COUNT(*) AS rows FROM anchor
+UNION ALL SELECT 'doctor_slot_durations', COUNT(*) FROM @doctor_slot_durations@ r WHERE provider_id IN (SELECT provider_id FROM ids)
+UNION ALL SELECT 'doctor_shrinkage', COUNT(*) FROM @doctor_shrinkage@ r WHERE provider_id IN (SELECT provider_id FROM ids)
+UNION ALL SELECT 'doctor_channel_capability', COUNT(*) FROM @doctor_channel_capability@ r WHERE provider_id IN (SELECT provider_id FROM ids)
+UNION ALL SELECT 'doctor_daily_outcomes', COUNT(*) FROM @doctor_daily_outcomes@ r WHERE provider_id IN (SELECT provider_id FROM ids)

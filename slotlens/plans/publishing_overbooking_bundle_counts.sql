@@ -1,0 +1,7 @@
+WITH anchor AS (SELECT * FROM @risk_cohorts@ x),
+ids AS (SELECT DISTINCT provider_id FROM anchor)
+SELECT 'risk_cohorts' AS report, COUNT(*) AS rows FROM anchor
+UNION ALL SELECT 'release_refill', COUNT(*) FROM @release_refill@ r WHERE provider_id IN (SELECT provider_id FROM ids)
+UNION ALL SELECT 'reschedule_matrix', COUNT(*) FROM @reschedule_matrix@ r WHERE provider_id IN (SELECT provider_id FROM ids)
+UNION ALL SELECT 'risk_by_weekday', COUNT(*) FROM @risk_by_weekday@ r WHERE provider_id IN (SELECT provider_id FROM ids)
+UNION ALL SELECT 'risk_by_hour', COUNT(*) FROM @risk_by_hour@ r WHERE provider_id IN (SELECT provider_id FROM ids)

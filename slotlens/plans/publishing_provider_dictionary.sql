@@ -1,0 +1,5 @@
+WITH ids AS (SELECT DISTINCT provider_id FROM @lead_time_cohorts@ x)
+SELECT i.provider_id,
+  CAST(ROW_NUMBER() OVER (ORDER BY i.provider_id) - 1 AS INTEGER) AS idx,
+  CASE WHEN p.name IS NULL OR p.name = '' THEN CAST(i.provider_id AS VARCHAR) ELSE p.name END AS label
+FROM ids i LEFT JOIN providers p ON p.id = i.provider_id

@@ -1,0 +1,2 @@
+SELECT 'doctor_slot_utilization' AS report, COUNT(*) AS rows FROM @doctor_slot_utilization@ d
+UNION ALL SELECT 'therapist_slot_utilization', COUNT(*) FROM @therapist_slot_utilization@ t

@@ -1,0 +1,15 @@
+WITH counts AS (
+  SELECT 'doctor_slot_utilization' AS report, COUNT(*) AS rows FROM @doctor_slot_utilization@ a
+  UNION ALL SELECT 'therapy_slot_candidates', COUNT(*) FROM @therapy_slot_candidates@ b
+  UNION ALL SELECT 'therapy_creditable_appointments', COUNT(*) FROM @therapy_creditable_appointments@ c
+  UNION ALL SELECT 'therapist_program', COUNT(*) FROM @therapist_program@ d
+  UNION ALL SELECT 'therapist_slot_utilization', COUNT(*) FROM @therapist_slot_utilization@ e
+  UNION ALL SELECT * FROM @hours_utilization_bundle@ f
+  UNION ALL SELECT * FROM @therapist_hours_bundle@ g
+  UNION ALL SELECT * FROM @booking_analysis_bundle@ h
+  UNION ALL SELECT * FROM @overbooking_bundle@ i
+  UNION ALL SELECT * FROM @therapy_booking_bundle@ j
+  UNION ALL SELECT * FROM @day_drilldown@ k
+  UNION ALL SELECT * FROM @week_drilldown@ l WHERE report NOT IN ('provider_lookup', 'provider_configs')
+)
+SELECT report, rows, DATE '2024-05-05' AS as_of FROM counts

@@ -1,0 +1,8 @@
+WITH anchor AS (SELECT * FROM @therapist_block_minutes@ x),
+ids AS (SELECT DISTINCT provider_id FROM anchor)
+SELECT 'therapist_block_minutes' AS report, COUNT(*) AS rows FROM anchor
+UNION ALL SELECT 'therapist_slot_durations', COUNT(*) FROM @therapist_slot_durations@ r WHERE provider_id IN (SELECT provider_id FROM ids)
+UNION ALL SELECT 'therapist_shrinkage', COUNT(*) FROM @therapist_shrinkage@ r WHERE provider_id IN (SELECT provider_id FROM ids)
+UNION ALL SELECT 'therapist_channel_capability', COUNT(*) FROM @therapist_channel_capability@ r WHERE provider_id IN (SELECT provider_id FROM ids)
+UNION ALL SELECT 'therapist_daily_outcomes', COUNT(*) FROM @therapist_daily_outcomes@ r WHERE provider_id IN (SELECT provider_id FROM ids)
+UNION ALL SELECT 'therapist_untagged_outcomes', COUNT(*) FROM @therapist_untagged_outcomes@ r WHERE provider_id IN (SELECT provider_id FROM ids)

@@ -1,0 +1,4 @@
+WITH anchor AS (SELECT * FROM @therapy_risk_cohorts@ x),
+ids AS (SELECT DISTINCT provider_id FROM anchor)
+SELECT 'therapy_risk_cohorts' AS report, COUNT(*) AS rows FROM anchor
+UNION ALL SELECT 'therapy_reschedule_matrix', COUNT(*) FROM @therapy_reschedule_matrix@ r WHERE provider_id IN (SELECT provider_id FROM ids)

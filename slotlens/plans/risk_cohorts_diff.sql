@@ -1,0 +1,39 @@
+WITH base AS (
+  SELECT a.*, p.name,
+    CASE WHEN t.code = 'SC' THEN 'SC' ELSE 'RPT' END AS typ,
+    CASE WHEN a.mode = 'offline' THEN 'Offline' ELSE 'Online' END AS channel,
+    CASE WHEN a.program = 'mental_health' THEN 'MH' ELSE 'SH' END AS prog,
+    COALESCE(a.rescheduled_at, a.updated_at) AS moved,
+    date_diff('day', CAST(a.created_at + INTERVAL 330 MINUTE AS DATE), CAST(a.start_time + INTERVAL 330 MINUTE AS DATE)) AS lead
+  FROM appointments a
+  JOIN providers p ON p.id = a.provider_id AND p.is_physician = 1 AND p.deleted_at IS NULL
+  JOIN consult_types t ON t.id = a.type_id AND t.code IN ('SC','FU','RR','PQ')
+  WHERE a.deleted_at IS NULL
+    AND a.status IN ('COMPLETED', 'MISSED', 'RESCHEDULED', 'CANCELLED')
+),
+labelled AS (
+  SELECT provider_id, name, typ, channel, prog AS program, start_time,
+    CASE WHEN lead <= 0 THEN 0 WHEN lead = 1 THEN 1 WHEN lead = 2 THEN 2 WHEN lead <= 4 THEN 3
+         WHEN lead <= 7 THEN 4 WHEN lead <= 14 THEN 5 ELSE 6 END AS bucket,
+    CASE WHEN status = 'COMPLETED' THEN 'c'
+         WHEN status = 'MISSED' THEN 'n'
+         WHEN status = 'RESCHEDULED' AND moved < start_time THEN 'r'
+         WHEN status = 'CANCELLED' AND moved < start_time THEN 'x'
+         ELSE 'n' END AS outcome,
+    CASE WHEN status IN ('RESCHEDULED', 'CANCELLED') AND moved < start_time
+              AND date_diff('hour', moved, start_time) < 24 THEN 1 ELSE 0 END AS late
+  FROM base
+),
+old AS (
+  SELECT provider_id, name, typ, channel, program, bucket, outcome, late, COUNT(*) AS n FROM labelled
+  WHERE start_time + INTERVAL 330 MINUTE >= TIMESTAMP '2024-02-05 00:00:00'
+  GROUP BY provider_id, name, typ, channel, program, bucket, outcome, late
+),
+new AS (
+  SELECT provider_id, name, typ, channel, program, bucket, outcome, late, COUNT(*) AS n FROM labelled
+  WHERE start_time + INTERVAL 330 MINUTE >= TIMESTAMP '2024-02-12 00:00:00'
+  GROUP BY provider_id, name, typ, channel, program, bucket, outcome, late
+)
+SELECT 'added' AS side, * FROM (SELECT * FROM new EXCEPT ALL SELECT * FROM old) a
+UNION ALL
+SELECT 'removed' AS side, * FROM (SELECT * FROM old EXCEPT ALL SELECT * FROM new) r

@@ -7,9 +7,9 @@ import decimal
 import json
 from collections import Counter
 
-import duckdb
+from pathlib import Path
 
-from slotlens.sources.schemas import TABLE_NAMES
+import duckdb
 
 
 def _norm(v):
@@ -31,10 +31,11 @@ def spark_rows(df) -> tuple[list[str], Counter]:
     return cols, Counter(tuple(_norm(v) for v in r) for r in df.collect())
 
 
-def duckdb_rows(sql: str, folder: str, cols: list[str], extra: tuple[str, ...] = ()) -> Counter:
+def duckdb_rows(sql: str, folder: str, cols: list[str]) -> Counter:
+    """Rows of ``sql`` with every ``<table>.parquet`` of ``folder`` registered as a view."""
     con = duckdb.connect()
-    for name in TABLE_NAMES + tuple(extra):
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
+    for path in sorted(Path(folder).glob("*.parquet")):
+        con.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{path}')")
     rel = con.sql(sql)
     got = rel.columns
     missing = [c for c in cols if c not in got]
