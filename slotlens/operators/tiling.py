@@ -8,74 +8,75 @@ The sweep decomposes exactly into *islands*: an interval whose start is not
 covered by any earlier-ranked interval of its key resets the sweep, because
 everything before it has ended. So:
 
-1. Island heads are found with a binned existence join (no per-key window).
-2. Islands are numbered by counting heads: a window over one key's slice of
-   one time bin, plus a prefix sum over the per-bin head counts.
-3. Each island is folded in the JVM with ``aggregate`` over its sorted rows.
-
-Only an island (a chain of mutually overlapping intervals) is ever gathered in
-one place, never a whole key, so a key holding a large share of rows is spread
-over many tasks.
+1. Rows are grouped by key and fixed-width time bin of their start. A row is
+   an island head when its start is at or after the latest end among the
+   earlier-ranked rows of its bin (a running window) and of all earlier bins
+   of its key (a prefix over per-bin maxima, one row per bin).
+2. Islands are numbered by counting heads the same way: a running count in
+   the bin plus a prefix sum over per-bin head counts.
+3. Each island is folded in rank order, tracking the last kept end. Islands
+   up to ``max_island_rows`` are folded in the JVM with ``aggregate`` over
+   their sorted rows; larger ones are swept in a streaming pass over rows
+   sorted within their partition, holding one running end, never the island.
+
+No step gathers a whole key: the windows see one key's slice of one bin, and
+only an island (a chain of mutually overlapping intervals) is folded in one
+place, so a key holding a large share of rows is spread over many tasks.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotlens.functions.timefns import epoch_micros
-from slotlens.operators.intervals import explode_half_open, time_bin
+from slotlens.operators.intervals import time_bin
 
+# Islands with more rows than this are swept as a sorted stream instead of folded in memory.
+MAX_ISLAND_ROWS = 50_000
 
-def greedy_tile(
-    df: DataFrame,
-    keys: list[str],
-    start: str,
-    end: str,
-    tiebreak: list[Column],
-    bin_minutes: int = 24 * 60,
-) -> DataFrame:
-    """Rows of ``df`` kept by the greedy sweep, with all their columns.
 
-    ``tiebreak`` orders intervals sharing a start (ascending); together with
-    the start it must be unique within a key.
-    """
-    cols = df.columns
-    rank = F.struct(F.col(start).alias("_s"), *[t.alias(f"_t{i}") for i, t in enumerate(tiebreak)])
-    base = df.withColumn("_rank", rank)
-
-    # 1. A row heads an island unless an earlier-ranked row of its key covers its start.
-    probes = base.withColumn("_bin", time_bin(start, bin_minutes))
-    cover = explode_half_open(
-        base.select(*keys, F.col("_rank").alias("_crank"), F.col(end).alias("_cend"), F.col(start).alias("_cstart")),
-        "_cstart",
-        "_cend",
-        bin_minutes,
+def number_islands(df: DataFrame, keys: list[str], start: str, end: str, rank: Column, bin_minutes: int) -> DataFrame:
+    """Add ``_rank``, ``_su``/``_eu`` (epoch micros) and ``_island``, numbered from 1 per key in rank order."""
+    base = df.select(
+        "*",
+        rank.alias("_rank"),
+        time_bin(start, bin_minutes).alias("_bin"),
+        epoch_micros(start).alias("_su"),
+        epoch_micros(end).alias("_eu"),
     )
-    cond = probes["_bin"] == cover["_bin"]
-    for k in keys:
-        cond = cond & (probes[k] == cover[k])
-    cond = cond & (cover["_crank"] < probes["_rank"]) & (cover["_cend"] > probes[start])
-    heads = probes.join(cover, cond, "left_anti").withColumn("_head", F.lit(1))
-    tails = probes.join(cover, cond, "left_semi").withColumn("_head", F.lit(0))
-    flagged = heads.unionByName(tails)
-
-    # 2. Island number = heads ranked at or before the row, counted bin by bin.
-    in_bin = Window.partitionBy(*keys, "_bin").orderBy("_rank").rowsBetween(Window.unboundedPreceding, 0)
-    flagged = flagged.withColumn("_local", F.sum("_head").over(in_bin))
-    per_bin = flagged.groupBy(*keys, "_bin").agg(F.sum("_head").alias("_nb"))
     before = Window.partitionBy(*keys).orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
-    per_bin = per_bin.withColumn("_prior", F.coalesce(F.sum("_nb").over(before), F.lit(0))).drop("_nb")
-    numbered = flagged.join(per_bin, [*keys, "_bin"]).withColumn("_island", F.col("_prior") + F.col("_local"))
+    ends = base.groupBy(*keys, "_bin").agg(F.max("_eu").alias("_bmax"))
+    ends = ends.select(*keys, "_bin", F.max("_bmax").over(before).alias("_pmax"))
+
+    earlier = Window.partitionBy(*keys, "_bin").orderBy("_rank").rowsBetween(Window.unboundedPreceding, -1)
+    upto = Window.partitionBy(*keys, "_bin").orderBy("_rank").rowsBetween(Window.unboundedPreceding, 0)
+    x = base.join(ends, [*keys, "_bin"])
+    cover = F.greatest(F.max("_eu").over(earlier), F.col("_pmax"))
+    x = x.withColumn("_head", F.when(cover.isNull() | (F.col("_su") >= cover), 1).otherwise(0))
+    x = x.withColumn("_local", F.sum("_head").over(upto))
+
+    heads = x.groupBy(*keys, "_bin").agg(F.sum("_head").alias("_nb"))
+    heads = heads.select(*keys, "_bin", F.coalesce(F.sum("_nb").over(before), F.lit(0)).alias("_prior"))
+    out = x.join(heads, [*keys, "_bin"])
+    return out.withColumn("_island", F.col("_prior") + F.col("_local")).drop(
+        "_bin", "_pmax", "_head", "_local", "_prior"
+    )
 
-    # 3. Fold each island in rank order, tracking the last kept end.
-    row = F.struct(
+
+def _fold_islands(rows: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
+    """Kept rows of islands folded in the JVM over their rank-sorted rows."""
+    item = F.struct(
         F.col("_rank").alias("_rank"),
-        epoch_micros(start).alias("_su"),
-        epoch_micros(end).alias("_eu"),
+        F.col("_su").alias("_su"),
+        F.col("_eu").alias("_eu"),
         F.struct(*[F.col(c) for c in cols]).alias("_row"),
     )
-    islands = numbered.groupBy(*keys, "_island").agg(F.array_sort(F.collect_list(row)).alias("_items"))
+    islands = rows.groupBy(*keys, "_island").agg(F.array_sort(F.collect_list(item)).alias("_items"))
     init = F.struct(F.lit(None).cast("long").alias("last"), F.array().cast("array<boolean>").alias("keep"))
 
     def step(acc: Column, x: Column) -> Column:
@@ -92,6 +93,64 @@ def greedy_tile(
     return kept.select(*[F.col(f"_z.item._row.{c}").alias(c) for c in cols])
 
 
+def _sweep_sorted(group_cols: list[str], cols: list[str]):
+    """A mapInPandas function sweeping rank-sorted rows, one running end per group."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        group, last = None, None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            ids = list(zip(*[pdf[c].tolist() for c in group_cols]))
+            su, eu = pdf["_su"].to_numpy(), pdf["_eu"].to_numpy()
+            keep = np.zeros(len(pdf), dtype=bool)
+            for i, g in enumerate(ids):
+                if g != group:
+                    group, last = g, None
+                if last is None or su[i] >= last:
+                    keep[i] = True
+                    last = eu[i]
+            yield pdf.loc[keep, cols]
+
+    return run
+
+
+def _sweep_islands(rows: DataFrame, keys: list[str], cols: list[str], schema) -> DataFrame:
+    """Kept rows of large islands, streamed in rank order within their partition.
+
+    The exchange in front lets adaptive execution see at run time that no
+    island is large and drop this branch, so no Python task starts for it.
+    """
+    group_cols = [*keys, "_island"]
+    ordered = rows.repartition(*group_cols).sortWithinPartitions(*group_cols, "_rank").select(
+        *cols, "_island", "_su", "_eu"
+    )
+    return ordered.mapInPandas(_sweep_sorted(group_cols, cols), schema)
+
+
+def greedy_tile(
+    df: DataFrame,
+    keys: list[str],
+    start: str,
+    end: str,
+    tiebreak: list[Column],
+    bin_minutes: int = 24 * 60,
+    max_island_rows: int = MAX_ISLAND_ROWS,
+) -> DataFrame:
+    """Rows of ``df`` kept by the greedy sweep, with all their columns.
+
+    ``tiebreak`` orders intervals sharing a start (ascending); together with
+    the start it must be unique within a key.
+    """
+    cols = df.columns
+    rank = F.struct(F.col(start).alias("_s"), *[t.alias(f"_t{i}") for i, t in enumerate(tiebreak)])
+    numbered = number_islands(df, keys, start, end, rank, bin_minutes)
+    sized = numbered.withColumn("_isz", F.count(F.lit(1)).over(Window.partitionBy(*keys, "_island")))
+    small = _fold_islands(sized.where(F.col("_isz") <= max_island_rows), keys, cols)
+    large = _sweep_islands(sized.where(F.col("_isz") > max_island_rows), keys, cols, df.schema)
+    return small.unionByName(large)
+
+
 def tile_reference(rows: list[tuple], key=lambda r: r[0], start=lambda r: r[1], end=lambda r: r[2], order=None):
     """Plain-Python sweep over small lists, used to check ``greedy_tile``."""
     order = order or (lambda r: (start(r),))

@@ -54,6 +54,18 @@ def test_tiling_matches_loop_random(spark):
         assert got == want, seed
 
 
+def test_tiling_streams_large_islands_exactly(spark):
+    # One long chain of mutually overlapping intervals forms a single island.
+    chain = [(5, 1000 + i, at(i * 7), at(i * 7 + 10)) for i in range(200)]
+    rows = [r for r in _intervals(4) if r[3] >= r[2]] + chain
+    df = spark.createDataFrame(rows, "k long, id long, s timestamp_ntz, e timestamp_ntz").repartition(4)
+    want = sorted(r[1] for r in tile_reference(rows, order=lambda r: (r[2], r[1]), start=lambda r: r[2],
+                                               end=lambda r: r[3]))
+    for limit in (1, 3, 50):
+        kept = greedy_tile(df, ["k"], "s", "e", [F.col("id")], bin_minutes=60, max_island_rows=limit)
+        assert sorted(r["id"] for r in kept.collect()) == want, limit
+
+
 def test_tiling_is_idempotent_and_non_overlapping(spark):
     rows = [r for r in _intervals(11) if r[3] > r[2]]
     df = spark.createDataFrame(rows, "k long, id long, s timestamp_ntz, e timestamp_ntz")
