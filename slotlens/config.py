@@ -40,8 +40,9 @@ class Config:
     successor_tolerance_minutes: int = 5
     # A booking made this close to the patient's first booking still counts as first.
     first_booking_grace_seconds: int = 60
-    # Dimension tables at most this many rows are broadcast; larger ones are shuffled.
-    broadcast_row_limit: int = 2_000_000
+    # Dimension tables are broadcast only within both bounds; larger ones are shuffled.
+    broadcast_row_limit: int = 1_000_000
+    broadcast_max_bytes: int = 64 * 1024 * 1024
     # Width of the time bins used by the range joins, in minutes.
     range_bin_minutes: int = 24 * 60
     extra: dict = field(default_factory=dict, compare=False)
