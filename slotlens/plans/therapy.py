@@ -17,6 +17,7 @@ from slotlens.config import Config
 from slotlens.functions import rules as R
 from slotlens.functions.timefns import boundary_diff, local, since_local_day
 from slotlens.operators.intervals import point_in_interval
+from slotlens.operators.lifecycle import cut_lineage
 from slotlens.operators.ranking import keep_first
 from slotlens.operators.tiling import greedy_tile
 from slotlens.plans.base import THERAPIST, role_providers
@@ -66,8 +67,18 @@ def tile_candidates(candidates: DataFrame, cfg: Config) -> DataFrame:
     )
 
 
+def materialized_candidates(t: TableSet, cfg: Config) -> DataFrame:
+    """The candidates written once to the checkpoint folder.
+
+    The sweep reads its input in several branches (per-bin aggregates, the
+    windows and the fold), each with its own column set, so without this the
+    slot scan, map joins and de-duplication would run once per branch.
+    """
+    return cut_lineage(t.roster_slots.sparkSession, therapy_slot_candidates(t, cfg))
+
+
 def tile_therapy_slots(t: TableSet, cfg: Config) -> DataFrame:
-    return tile_candidates(therapy_slot_candidates(t, cfg), cfg)
+    return tile_candidates(materialized_candidates(t, cfg), cfg)
 
 
 def therapy_creditable_appointments(t: TableSet, cfg: Config) -> DataFrame:
@@ -121,7 +132,7 @@ def credit_therapy_appointments(t: TableSet, cfg: Config) -> DataFrame:
 
 def therapy_tiling_audit(t: TableSet, cfg: Config) -> DataFrame:
     """Per therapist: candidates, kept, dropped, available, shrunk, and appointment results."""
-    cand = therapy_slot_candidates(t, cfg)
+    cand = materialized_candidates(t, cfg)
     kept = tile_candidates(cand, cfg)
     credited = credit(kept, therapy_creditable_appointments(t, cfg), cfg)
     zero = F.lit(0).cast("long")
