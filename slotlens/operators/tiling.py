@@ -151,7 +151,7 @@ def greedy_tile(
     return small.unionByName(large)
 
 
-def tile_reference(rows: list[tuple], key=lambda r: r[0], start=lambda r: r[1], end=lambda r: r[2], order=None):
+def tile_loop(rows: list[tuple], key=lambda r: r[0], start=lambda r: r[1], end=lambda r: r[2], order=None):
     """Plain-Python sweep over small lists, used to check ``greedy_tile``."""
     order = order or (lambda r: (start(r),))
     out, last = [], {}

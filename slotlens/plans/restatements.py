@@ -14,7 +14,7 @@ import re
 from importlib import resources
 
 # Report name -> file holding its SQL restatement.
-REFERENCE_SQL: dict[str, str] = {
+RESTATED_SQL: dict[str, str] = {
     "doctor_daily_outcomes": "booking_doctor_daily_outcomes.sql",
     "therapist_daily_outcomes": "booking_therapist_daily_outcomes.sql",
     "therapist_untagged_outcomes": "booking_therapist_untagged_outcomes.sql",
@@ -93,7 +93,7 @@ REFERENCE_SQL: dict[str, str] = {
 _INCLUDE = re.compile(r"@(\w+)@")
 
 
-def reference_sql(report: str) -> str:
+def restated_sql(report: str) -> str:
     """The SQL restatement of a report, with included restatements inlined."""
-    text = resources.files("slotlens.plans").joinpath(REFERENCE_SQL[report]).read_text()
-    return _INCLUDE.sub(lambda m: "(" + reference_sql(m.group(1)).strip().rstrip(";") + ")", text)
+    text = resources.files("slotlens.plans").joinpath(RESTATED_SQL[report]).read_text()
+    return _INCLUDE.sub(lambda m: "(" + restated_sql(m.group(1)).strip().rstrip(";") + ")", text)

@@ -9,6 +9,7 @@ from slotlens.plans import booking, risk
 from tests.builders import table_set
 
 START = dt.datetime(2024, 3, 10, 10, 10)
+# Made-up clinic rows for these cases.
 PROVIDERS = [{"id": 1, "name": "Dr A", "is_physician": 1, "is_therapist": 0}]
 TYPES = [{"id": 1, "code": "SC", "name": "Screening Call"}, {"id": 2, "code": "FU", "name": "Follow Up"}]
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from slotlens.operators.intervals import capped_overlap, overlap_pairs, point_in_interval, split_by_hour
 from slotlens.operators.lifecycle import count_later, follow_chains
-from slotlens.operators.tiling import greedy_tile, tile_reference
+from slotlens.operators.tiling import greedy_tile, tile_loop
 from slotlens.plans.publishing import dense_index
 
 T0 = dt.datetime(2024, 3, 10, 11, 0)
@@ -49,7 +49,7 @@ def test_tiling_matches_loop_random(spark):
         df = spark.createDataFrame(rows, "k long, id long, s timestamp_ntz, e timestamp_ntz")
         kept = greedy_tile(df, ["k"], "s", "e", [F.col("id")], bin_minutes=20)
         got = sorted(r["id"] for r in kept.collect())
-        want = sorted(r[1] for r in tile_reference(rows, order=lambda r: (r[2], r[1]), start=lambda r: r[2],
+        want = sorted(r[1] for r in tile_loop(rows, order=lambda r: (r[2], r[1]), start=lambda r: r[2],
                                                    end=lambda r: r[3]))
         assert got == want, seed
 
@@ -59,7 +59,7 @@ def test_tiling_streams_large_islands_exactly(spark):
     chain = [(5, 1000 + i, at(i * 7), at(i * 7 + 10)) for i in range(200)]
     rows = [r for r in _intervals(4) if r[3] >= r[2]] + chain
     df = spark.createDataFrame(rows, "k long, id long, s timestamp_ntz, e timestamp_ntz").repartition(4)
-    want = sorted(r[1] for r in tile_reference(rows, order=lambda r: (r[2], r[1]), start=lambda r: r[2],
+    want = sorted(r[1] for r in tile_loop(rows, order=lambda r: (r[2], r[1]), start=lambda r: r[2],
                                                end=lambda r: r[3]))
     for limit in (1, 3, 50):
         kept = greedy_tile(df, ["k"], "s", "e", [F.col("id")], bin_minutes=60, max_island_rows=limit)
