@@ -63,6 +63,7 @@ risk_by_weekday = _job(risk.risk_by_weekday)
 risk_by_hour = _job(risk.risk_by_hour)
 therapy_risk_cohorts = _job(risk.therapy_risk_cohorts)
 therapy_reschedule_matrix = _job(risk.therapy_reschedule_matrix)
+refill_lag = _job(risk.refill_lag)
 
 # Roster hours.
 doctor_block_minutes = _job(hours.doctor_block_minutes)
@@ -80,6 +81,7 @@ capacity_by_weekday = _job(hours.capacity_by_weekday)
 doctor_slot_utilization = _job(slots.doctor_slot_utilization)
 doctor_slot_utilization_by_id = _job(slots.doctor_slot_utilization_by_id)
 appointment_slot_attribution = _job(slots.appointment_slot_attribution)
+doctor_weekly_utilization = _job(slots.doctor_weekly_utilization)
 therapy_slot_candidates = _job(therapy.therapy_slot_candidates)
 therapy_creditable_appointments = _job(therapy.therapy_creditable_appointments)
 therapist_program = _job(therapy.therapist_program)

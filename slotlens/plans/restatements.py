@@ -88,6 +88,8 @@ RESTATED_SQL: dict[str, str] = {
     "day_drilldown": "publishing_day_drilldown_counts.sql",
     "week_drilldown": "publishing_week_drilldown_counts.sql",
     "publish_snapshot": "publishing_snapshot_manifest.sql",
+    "refill_lag": "risk_refill_lag.sql",
+    "doctor_weekly_utilization": "slots_doctor_weekly_utilization.sql",
 }
 
 _INCLUDE = re.compile(r"@(\w+)@")

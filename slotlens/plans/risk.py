@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from slotlens.config import Config
 from slotlens.functions import rules as R
-from slotlens.functions.timefns import local_dow, local_hour
+from slotlens.functions.timefns import epoch_micros, floor_div, local_dow, local_hour
 from slotlens.operators import lifecycle as LC
 from slotlens.plans.base import PHYSICIAN, THERAPIST, booking_base
 from slotlens.sources.tables import TableSet
@@ -82,3 +82,39 @@ def _matrix(t: TableSet, cfg: Config, role: str, keys: list[str]) -> DataFrame:
     b = b.where((F.col("status") == "RESCHEDULED") & (F.col("moved") < F.col("start_time")))
     b = b.select(*keys, F.col("bucket").alias("book_bucket"), R.notice_bucket(cfg).alias("notice_bucket"))
     return _count(b, *keys, "book_bucket", "notice_bucket")
+
+
+def refill_lag(t: TableSet, cfg: Config) -> DataFrame:
+    """Refilled physician releases by how soon after the release the slot was rebooked.
+
+    Released bookings are those of release_refill (90 days, rescheduled or
+    cancelled). The refill is the earliest other live booking on the same
+    provider and exact start, attended or missed, created strictly after the
+    release. lag_mins is the whole minutes from the release to its creation;
+    lag_bucket is lt_1h, h1_6, h6_24, d1_3 or d3plus. Rows per provider_id,
+    typ, lead bucket and lag_bucket with n and the summed lag_mins, so
+    averages can be taken at any grain. The join is on the exact slot
+    (provider and start), so the fan-out is the bookings of one slot.
+    """
+    rel = risk_base(t, cfg).where(F.col("status").isin(*LC.RELEASED)).select(
+        "id", "provider_id", "start_time", "typ", "bucket", "moved"
+    )
+    later = t.appointments.where(R.live() & F.col("status").isin("COMPLETED", "MISSED")).select(
+        F.col("id").alias("_rid"), "provider_id", "start_time", F.col("created_at").alias("_created")
+    )
+    pairs = rel.join(later, ["provider_id", "start_time"]).where(
+        (F.col("_rid") != F.col("id")) & (F.col("_created") > F.col("moved"))
+    )
+    first = pairs.groupBy("id", "provider_id", "typ", "bucket", "moved").agg(F.min("_created").alias("_first"))
+    lag = floor_div(epoch_micros("_first") - epoch_micros("moved"), 60_000_000)
+    bucket = (
+        F.when(F.col("lag_mins") < 60, "lt_1h")
+        .when(F.col("lag_mins") < 6 * 60, "h1_6")
+        .when(F.col("lag_mins") < 24 * 60, "h6_24")
+        .when(F.col("lag_mins") < 72 * 60, "d1_3")
+        .otherwise("d3plus")
+    )
+    rows = first.select("provider_id", "typ", "bucket", lag.alias("lag_mins")).withColumn("lag_bucket", bucket)
+    return rows.groupBy("provider_id", "typ", "bucket", "lag_bucket").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("lag_mins").cast("long").alias("lag_mins")
+    )

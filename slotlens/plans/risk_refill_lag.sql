@@ -1,0 +1,35 @@
+WITH base AS (
+  SELECT a.*,
+    CASE WHEN t.code = 'SC' THEN 'SC' ELSE 'RPT' END AS typ,
+    COALESCE(a.rescheduled_at, a.updated_at) AS moved,
+    date_diff('day', CAST(a.created_at + INTERVAL 330 MINUTE AS DATE), CAST(a.start_time + INTERVAL 330 MINUTE AS DATE)) AS lead
+  FROM appointments a
+  JOIN providers p ON p.id = a.provider_id AND p.is_physician = 1 AND p.deleted_at IS NULL
+  JOIN consult_types t ON t.id = a.type_id AND t.code IN ('SC','FU','RR','PQ')
+  WHERE a.deleted_at IS NULL
+    AND a.status IN ('COMPLETED', 'MISSED', 'RESCHEDULED', 'CANCELLED')
+    AND a.start_time + INTERVAL 330 MINUTE >= TIMESTAMP '2024-02-05 00:00:00'
+),
+rel AS (
+  SELECT id, provider_id, start_time, typ, moved,
+    CASE WHEN lead <= 0 THEN 0 WHEN lead = 1 THEN 1 WHEN lead = 2 THEN 2 WHEN lead <= 4 THEN 3
+         WHEN lead <= 7 THEN 4 WHEN lead <= 14 THEN 5 ELSE 6 END AS bucket
+  FROM base WHERE status IN ('RESCHEDULED', 'CANCELLED')
+),
+firsts AS (
+  SELECT r.id, r.provider_id, r.typ, r.bucket, r.moved, MIN(o.created_at) AS first_created
+  FROM rel r JOIN appointments o
+    ON o.provider_id = r.provider_id AND o.start_time = r.start_time AND o.id <> r.id
+   AND o.deleted_at IS NULL AND o.status IN ('COMPLETED', 'MISSED') AND o.created_at > r.moved
+  GROUP BY r.id, r.provider_id, r.typ, r.bucket, r.moved
+),
+lags AS (
+  SELECT provider_id, typ, bucket,
+    CAST(floor((epoch_us(first_created) - epoch_us(moved)) / 60000000.0) AS BIGINT) AS lag
+  FROM firsts
+)
+SELECT provider_id, typ, bucket,
+  CASE WHEN lag < 60 THEN 'lt_1h' WHEN lag < 360 THEN 'h1_6' WHEN lag < 1440 THEN 'h6_24'
+       WHEN lag < 4320 THEN 'd1_3' ELSE 'd3plus' END AS lag_bucket,
+  COUNT(*) AS n, CAST(SUM(lag) AS BIGINT) AS lag_mins
+FROM lags GROUP BY ALL

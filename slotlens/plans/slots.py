@@ -187,3 +187,24 @@ def doctor_slot_utilization_by_id(t: TableSet, cfg: Config) -> DataFrame:
     return slot_facts(t, cfg).groupBy("dt", "city", "locality", "provider_id", "doctor_name").agg(*_measures()).select(
         "dt", "city", "locality", "provider_id", "doctor_name", *MEASURES
     )
+
+
+def doctor_weekly_utilization(t: TableSet, cfg: Config) -> DataFrame:
+    """Doctor slot use per provider id, local week (Monday) and type group.
+
+    The slots and attribution of doctor_slot_utilization, rolled up for trend
+    lines: slots and their minutes, slots used (gross: an attended or no-show
+    booking; net: an attended one), and the gross and net shares of slots.
+    """
+    f = slot_facts(t, cfg).withColumn("wk", F.trunc("dt", "week"))
+    agg = f.groupBy("provider_id", "wk", "typ").agg(
+        F.count(F.lit(1)).alias("slots"),
+        F.sum("dur").cast("long").alias("mins"),
+        F.sum("gross").cast("long").alias("gross_slots"),
+        F.sum("net").cast("long").alias("net_slots"),
+    )
+    return agg.select(
+        "*",
+        (F.col("gross_slots") / F.col("slots")).alias("gross_rate"),
+        (F.col("net_slots") / F.col("slots")).alias("net_rate"),
+    )

@@ -1,0 +1,20 @@
+WITH d AS (SELECT * FROM @doctor_slot_utilization_by_id@ x),
+per_typ AS (
+  SELECT provider_id, CAST(date_trunc('week', dt) AS DATE) AS wk, 'SC' AS typ,
+    sc_slots AS slots, sc_min AS mins,
+    sc_off_gross_slots + sc_on_gross_slots AS gross_slots, sc_off_net_slots + sc_on_net_slots AS net_slots
+  FROM d
+  UNION ALL
+  SELECT provider_id, CAST(date_trunc('week', dt) AS DATE), 'RPT', fu_slots, fu_min, fu_gross_slots, fu_net_slots
+  FROM d
+),
+w AS (
+  SELECT provider_id, wk, typ, SUM(slots) AS slots, SUM(mins) AS mins,
+    SUM(gross_slots) AS gross_slots, SUM(net_slots) AS net_slots
+  FROM per_typ GROUP BY provider_id, wk, typ
+)
+SELECT provider_id, wk, typ, CAST(slots AS BIGINT) AS slots, CAST(mins AS BIGINT) AS mins,
+  CAST(gross_slots AS BIGINT) AS gross_slots, CAST(net_slots AS BIGINT) AS net_slots,
+  CAST(gross_slots AS DOUBLE) / CAST(slots AS DOUBLE) AS gross_rate,
+  CAST(net_slots AS DOUBLE) / CAST(slots AS DOUBLE) AS net_rate
+FROM w WHERE slots > 0
