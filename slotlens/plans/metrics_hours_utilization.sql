@@ -1,0 +1,55 @@
+WITH appts AS (
+  SELECT a.*, t.code, p.is_physician, p.is_therapist,
+    COALESCE(a.rescheduled_at, a.updated_at) AS moved,
+    COALESCE(a.program, 'any') AS prog_key,
+    CAST(a.start_time + INTERVAL 330 MINUTE AS DATE) AS dt
+  FROM appointments a
+  JOIN providers p ON p.id = a.provider_id AND p.deleted_at IS NULL
+  JOIN consult_types t ON t.id = a.type_id
+  WHERE a.deleted_at IS NULL
+    AND a.status IN ('COMPLETED', 'MISSED', 'RESCHEDULED', 'CANCELLED')
+    AND a.start_time + INTERVAL 330 MINUTE >= TIMESTAMP '2024-03-06 00:00:00'
+),
+doc_booked AS (
+  SELECT a.provider_id, a.dt, a.code, a.prog_key FROM appts a
+  WHERE a.is_physician = 1 AND a.code IN ('SC', 'FU', 'RR', 'PQ')
+    AND (a.status IN ('COMPLETED', 'MISSED') OR a.updated_at > a.start_time)
+),
+ther_booked AS (
+  SELECT a.provider_id, a.dt, a.code, a.prog_key FROM appts a
+  WHERE a.is_therapist = 1 AND a.code = 'TH'
+    AND NOT ((a.status = 'RESCHEDULED' OR a.status = 'CANCELLED') AND a.moved < a.start_time)
+),
+doc_dur AS (SELECT provider_id, code, program, mins FROM @doctor_slot_durations@ x),
+ther_dur AS (SELECT provider_id, 'TH' AS code, program, mins FROM @therapist_slot_durations@ y),
+doc_mins AS (
+  SELECT b.provider_id, b.dt, SUM(COALESCE(e.mins, n.mins, 10)) AS booked
+  FROM doc_booked b
+  LEFT JOIN doc_dur e ON e.provider_id = b.provider_id AND e.code = b.code AND e.program = b.prog_key
+  LEFT JOIN doc_dur n ON n.provider_id = b.provider_id AND n.code = b.code AND n.program = 'any'
+  GROUP BY b.provider_id, b.dt
+),
+ther_mins AS (
+  SELECT b.provider_id, b.dt, SUM(COALESCE(e.mins, n.mins, 40)) AS booked
+  FROM ther_booked b
+  LEFT JOIN ther_dur e ON e.provider_id = b.provider_id AND e.code = b.code AND e.program = b.prog_key
+  LEFT JOIN ther_dur n ON n.provider_id = b.provider_id AND n.code = b.code AND n.program = 'any'
+  GROUP BY b.provider_id, b.dt
+),
+days AS (
+  SELECT 'physician' AS role, k.provider_id, k.dt, k.mins AS block_mins,
+    COALESCE(s.mins, 0) AS shrink_mins, COALESCE(m.booked, 0) AS booked_mins
+  FROM @doctor_block_minutes@ k
+  LEFT JOIN @doctor_shrinkage@ s ON s.provider_id = k.provider_id AND s.dt = k.dt
+  LEFT JOIN doc_mins m ON m.provider_id = k.provider_id AND m.dt = k.dt
+  UNION ALL
+  SELECT 'therapist', k.provider_id, k.dt, k.mins, COALESCE(s.mins, 0), COALESCE(m.booked, 0)
+  FROM @therapist_block_minutes@ k
+  LEFT JOIN @therapist_shrinkage@ s ON s.provider_id = k.provider_id AND s.dt = k.dt
+  LEFT JOIN ther_mins m ON m.provider_id = k.provider_id AND m.dt = k.dt
+)
+SELECT role, provider_id, dt, CAST(block_mins AS BIGINT) AS block_mins, CAST(shrink_mins AS BIGINT) AS shrink_mins,
+  CAST(block_mins - shrink_mins AS BIGINT) AS net_mins, CAST(booked_mins AS BIGINT) AS booked_mins,
+  CASE WHEN block_mins - shrink_mins > 0 THEN CAST(booked_mins AS DOUBLE) / CAST(block_mins - shrink_mins AS DOUBLE) END
+    AS utilization
+FROM days

@@ -89,6 +89,7 @@ RESTATED_SQL: dict[str, str] = {
     "week_drilldown": "publishing_week_drilldown_counts.sql",
     "publish_snapshot": "publishing_snapshot_manifest.sql",
     "refill_lag": "risk_refill_lag.sql",
+    "hours_utilization": "metrics_hours_utilization.sql",
     "doctor_weekly_utilization": "slots_doctor_weekly_utilization.sql",
 }
 
