@@ -69,6 +69,35 @@ def point_in_interval(
                       *[iv[c] for c in intervals.columns if c not in keys])
 
 
+def intervals_with_points(
+    intervals: DataFrame,
+    points: DataFrame,
+    keys: list[str],
+    point: str,
+    start: str,
+    end: str,
+    bin_minutes: int,
+) -> DataFrame:
+    """Every interval with each point of equal keys and ``start <= point < end``.
+
+    The interval side is kept whole: an interval without points (or an empty
+    one) appears with NULL point columns, possibly once per bin it touches,
+    so callers aggregate per interval. Column names other than the keys must
+    not collide.
+    """
+    last = F.col(end) - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(0.000001))
+    bins = F.when(F.col(end) > F.col(start), _bins_between(F.col(start), last, bin_minutes))
+    iv = intervals.withColumn("_bin", F.explode_outer(bins))
+    p = points.withColumn("_bin", time_bin(point, bin_minutes))
+    cond = [iv[k] == p[k] for k in keys] + [iv["_bin"] == p["_bin"], iv[start] <= p[point], p[point] < iv[end]]
+    cond_all = cond[0]
+    for c in cond[1:]:
+        cond_all = cond_all & c
+    out = iv.join(p, cond_all, "left")
+    return out.select(*[iv[k] for k in keys], *[iv[c] for c in intervals.columns if c not in keys],
+                      *[p[c] for c in points.columns if c not in keys])
+
+
 def overlap_pairs(
     a: DataFrame,
     b: DataFrame,

@@ -17,7 +17,7 @@ from slotlens.config import Config
 from slotlens.functions import rules as R
 from slotlens.functions.timefns import boundary_diff, epoch_micros, local_date, since_local_day
 from slotlens.operators.dimensions import sized
-from slotlens.operators.intervals import point_in_interval
+from slotlens.operators.intervals import intervals_with_points, point_in_interval
 from slotlens.operators.ranking import best_per_key, keep_first
 from slotlens.sources.tables import TableSet
 
@@ -128,28 +128,57 @@ def appointment_slot_attribution(t: TableSet, cfg: Config) -> DataFrame:
     )
 
 
+def slot_use(t: TableSet, cfg: Config) -> DataFrame:
+    """Each surviving slot with its use flags, in one pass over the slots.
+
+    Slots are left-joined to the creditable appointments they contain; a
+    window per appointment marks its winning slot (latest start, then
+    Offline, then earlier end); the slot then counts as gross when it won
+    any appointment and net when it won a completed one. Rows without an
+    appointment get a window key of their own slot, so empty slots never
+    gather in one window partition.
+    """
+    slots = doctor_slots(t, cfg).select(
+        "provider_id", "typ", "location_id", F.col("start_time").alias("slot_start"),
+        F.col("end_time").alias("slot_end"), "channel",
+    )
+    appts = doctor_appointments(t, cfg).select(
+        "appt_id", "provider_id", "typ", "credit", F.col("start_time").alias("appt_start")
+    )
+    pairs = intervals_with_points(
+        slots, appts, ["provider_id", "typ"], "appt_start", "slot_start", "slot_end", cfg.range_bin_minutes
+    )
+    matched = F.col("appt_id").isNotNull()
+    own = F.when(~matched, F.xxhash64("provider_id", "typ", "slot_start"))
+    w = Window.partitionBy("appt_id", own).orderBy(
+        F.col("slot_start").desc(), F.when(F.col("channel") == "Offline", 0).otherwise(1), F.col("slot_end")
+    )
+    won = matched & (F.row_number().over(w) == 1)
+    flagged = pairs.withColumn("_won", won)
+    return flagged.groupBy("provider_id", "typ", "location_id", "slot_start", "slot_end", "channel").agg(
+        F.max(F.when(F.col("_won"), 1).otherwise(0)).alias("gross"),
+        F.max(F.when(F.col("_won") & (F.col("credit") == "COMPLETED"), 1).otherwise(0)).alias("net"),
+    )
+
+
 def slot_facts(t: TableSet, cfg: Config) -> DataFrame:
     """One row per surviving slot with its local date, place, doctor, length and use flags."""
     off = cfg.utc_offset_minutes
-    slots = doctor_slots(t, cfg)
-    used = attribute(t, cfg, slots).groupBy("provider_id", "typ", F.col("slot_start").alias("start_time")).agg(
-        F.max(F.when(F.col("credit") == "COMPLETED", 1).otherwise(0)).alias("net"),
-    ).withColumn("gross", F.lit(1))
+    f = slot_use(t, cfg)
     locs = sized(t, "locations", t.locations.select(F.col("id").alias("location_id"), "city", "locality"), cfg)
     names = sized(t, "providers", t.providers.select(F.col("id").alias("provider_id"), F.col("name").alias("doctor_name")), cfg)
-    f = slots.join(used, ["provider_id", "typ", "start_time"], "left")
     f = f.join(locs, "location_id", "left").join(names, "provider_id", "left")
     return f.select(
-        local_date("start_time", off).alias("dt"),
+        local_date("slot_start", off).alias("dt"),
         "city",
         "locality",
         "provider_id",
         "doctor_name",
         "typ",
         "channel",
-        boundary_diff("minute", "start_time", "end_time").alias("dur"),
-        F.coalesce("gross", F.lit(0)).alias("gross"),
-        F.coalesce("net", F.lit(0)).alias("net"),
+        boundary_diff("minute", "slot_start", "slot_end").alias("dur"),
+        "gross",
+        "net",
     )
 
 

@@ -11,7 +11,13 @@ import random
 
 from pyspark.sql import functions as F
 
-from slotlens.operators.intervals import capped_overlap, overlap_pairs, point_in_interval, split_by_hour
+from slotlens.operators.intervals import (
+    capped_overlap,
+    intervals_with_points,
+    overlap_pairs,
+    point_in_interval,
+    split_by_hour,
+)
 from slotlens.operators.lifecycle import count_later, follow_chains
 from slotlens.operators.tiling import greedy_tile, tile_loop
 from slotlens.plans.publishing import dense_index
@@ -92,6 +98,20 @@ def test_point_in_interval_matches_loop(spark):
     assert got == want
 
 
+def test_intervals_with_points_keeps_every_interval(spark):
+    ivs = _intervals(6)
+    rng = random.Random(2)
+    pts = [(rng.randrange(3), 2000 + i, at(rng.randrange(0, 700))) for i in range(80)]
+    idf = spark.createDataFrame(ivs, "k long, iid long, s timestamp_ntz, e timestamp_ntz")
+    pdf = spark.createDataFrame(pts, "k long, pid long, t timestamp_ntz")
+    rows = intervals_with_points(idf, pdf, ["k"], "t", "s", "e", 25).collect()
+    got_pairs = sorted({(r["iid"], r["pid"]) for r in rows if r["pid"] is not None})
+    want_pairs = sorted((i[1], p[1]) for p in pts for i in ivs if p[0] == i[0] and i[2] <= p[2] < i[3])
+    assert got_pairs == want_pairs
+    # Intervals without points, empty and inverted ones included, are still present.
+    assert {r["iid"] for r in rows} == {i[1] for i in ivs}
+
+
 def test_overlap_pairs_each_once(spark):
     a = _intervals(7, n=30)
     b = [(k, 500 + i, s, e) for k, i, s, e in _intervals(8, n=30)]
