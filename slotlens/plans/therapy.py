@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from slotlens.config import Config
 from slotlens.functions import rules as R
 from slotlens.functions.timefns import boundary_diff, local, since_local_day
-from slotlens.operators.intervals import point_in_interval
+from slotlens.operators.intervals import intervals_with_points, point_in_interval
 from slotlens.operators.lifecycle import cut_lineage
 from slotlens.operators.ranking import keep_first
 from slotlens.operators.tiling import greedy_tile
@@ -163,15 +163,27 @@ def therapy_tiling_audit(t: TableSet, cfg: Config) -> DataFrame:
 def therapist_slot_utilization(t: TableSet, cfg: Config) -> DataFrame:
     """Per local day, therapist name and block channel: available and shrunk
     slots, and gross and net use split by the appointment's channel."""
+    # Kept slots never overlap, so each appointment lies in at most one: a
+    # left join from the slots gives every slot with its appointments in one
+    # pass, without crediting in a second branch. Appointments in a shrunk
+    # slot are not credited, so only available slots take use flags.
     kept = tile_therapy_slots(t, cfg)
-    credited = credit(kept, therapy_creditable_appointments(t, cfg), cfg).where(F.col("result") == "credited")
-    use = credited.groupBy("provider_id", "slot_start").agg(
-        F.max(F.when(F.col("appt_channel") == "Offline", 1).otherwise(0)).alias("g_off"),
-        F.max(F.when((F.col("appt_channel") == "Offline") & (F.col("appt_final_status") == "COMPLETED"), 1).otherwise(0)).alias("n_off"),
-        F.max(F.when(F.col("appt_channel") == "Online", 1).otherwise(0)).alias("g_on"),
-        F.max(F.when((F.col("appt_channel") == "Online") & (F.col("appt_final_status") == "COMPLETED"), 1).otherwise(0)).alias("n_on"),
+    appts = therapy_creditable_appointments(t, cfg).select(
+        "provider_id", "appt_start", "appt_channel", "appt_final_status"
+    )
+    pairs = intervals_with_points(
+        kept, appts, ["provider_id"], "appt_start", "slot_start", "slot_end", cfg.range_bin_minutes
+    )
+    off_ch, on_ch = F.col("appt_channel") == "Offline", F.col("appt_channel") == "Online"
+    done = F.col("appt_final_status") == "COMPLETED"
+
+    def any_of(c):
+        return F.max(F.when(c, 1).otherwise(0))
+
+    f = pairs.groupBy(*kept.columns).agg(
+        any_of(off_ch).alias("g_off"), any_of(off_ch & done).alias("n_off"),
+        any_of(on_ch).alias("g_on"), any_of(on_ch & done).alias("n_on"),
     )
-    f = kept.join(use, ["provider_id", "slot_start"], "left")
     avail, d = F.col("shrunk") == 0, F.col("duration")
 
     def cnt(c):
