@@ -15,6 +15,7 @@ from slotlens.config import Config
 from slotlens.functions.rules import live, moved_at
 from slotlens.functions.timefns import MICROS, epoch_micros, floor_div, local_day_diff
 from slotlens.operators.ranking import best_per_key
+from slotlens.session import checkpoint_root
 
 RELEASED = ("RESCHEDULED", "CANCELLED")
 
@@ -182,11 +183,7 @@ def first_booking_flags(appointments: DataFrame, cfg: Config) -> DataFrame:
 
 def cut_lineage(spark: SparkSession, df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the session's checkpoint folder and drop its lineage."""
-    if not spark.sparkContext.getCheckpointDir():
-        conf_dir = spark.conf.get("spark.checkpoint.dir", None)
-        if not conf_dir:
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        spark.sparkContext.setCheckpointDir(conf_dir)
+    checkpoint_root(spark)
     return df.checkpoint(eager=True)
 
 

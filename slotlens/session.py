@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 RECOMMENDED = {
@@ -25,3 +27,21 @@ def build_session(master: str | None = None, app: str = "slotlens", **conf: str)
     for k, v in {**RECOMMENDED, **conf}.items():
         b = b.config(k, v)
     return b.getOrCreate()
+
+
+def checkpoint_root(spark: SparkSession) -> str:
+    """The folder lineage is cut in: the session's ``spark.checkpoint.dir``.
+
+    On a cluster it must be set to storage every executor shares. Only a
+    local-mode session without one gets a fresh folder on this machine.
+    """
+    sc = spark.sparkContext
+    found = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if found:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(found)
+        return found
+    if sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="slotlens-checkpoints-"))
+        return sc.getCheckpointDir()
+    raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")

@@ -140,8 +140,7 @@ def output_root(spark: SparkSession, purpose: str) -> str:
     """Default publish folder: ``slotlens.output.dir``, else under the checkpoint folder."""
     base = spark.conf.get("slotlens.output.dir", None)
     if not base:
-        base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-        if not base:
-            raise RuntimeError("set slotlens.output.dir or spark.checkpoint.dir to a shared folder")
-        base = _join(base, "slotlens-output")
+        from slotlens.session import checkpoint_root
+
+        base = _join(checkpoint_root(spark), "slotlens-output")
     return _join(base, purpose)
