@@ -31,8 +31,17 @@ def col(c: str | Column) -> Column:
 
 
 def epoch_micros(ts: str | Column) -> Column:
-    """Microseconds since 1970-01-01 of a timestamp_ntz, independent of the session zone."""
-    return F.timestamp_diff("MICROSECOND", ntz(_EPOCH), col(ts))
+    """Microseconds since 1970-01-01 of a timestamp_ntz, independent of the session zone.
+
+    Built from the value's own date and clock fields: a difference of
+    timestamps would pass through the session zone and be an hour off for
+    wall-clock times inside a daylight-saving gap.
+    """
+    t = col(ts)
+    days = F.datediff(t.cast("date"), F.lit(_EPOCH.date().isoformat()).cast("date")).cast("long")
+    seconds = days * 86_400 + F.hour(t) * 3_600 + F.minute(t) * 60
+    fraction = (F.date_part(F.lit("SECOND"), t) * 1_000_000).cast("long")
+    return seconds * 1_000_000 + fraction
 
 
 def floor_div(x: Column, m: int) -> Column:

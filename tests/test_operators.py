@@ -186,3 +186,23 @@ def test_dense_index_has_no_gaps(spark):
     rows = sorted((r["provider_id"], r["idx"]) for r in dense_index(ids, "provider_id").collect())
     assert [r[1] for r in rows] == list(range(len(rows)))
     assert [r[0] for r in rows] == sorted(r[0] for r in rows)
+
+
+def test_time_arithmetic_ignores_session_zone(spark):
+    from slotlens.functions.timefns import boundary_diff, epoch_micros
+
+    values = ["2024-03-10 02:30:00.123456", "2024-03-10 01:59:59.999999", "1969-12-31 23:59:59.5", "2024-11-03 01:30:00"]
+    df = spark.createDataFrame([(dt.datetime.fromisoformat(v),) for v in values], "ts timestamp_ntz")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        # A zone with a daylight-saving gap on 2024-03-10 02:00-03:00.
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        rows = df.select(
+            epoch_micros("ts").alias("us"), boundary_diff("minute", F.col("ts"), F.col("ts") + F.expr("INTERVAL 90 MINUTES"))
+            .alias("m")
+        ).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    want = [(dt.datetime.fromisoformat(v) - dt.datetime(1970, 1, 1)) // dt.timedelta(microseconds=1) for v in values]
+    assert [r["us"] for r in rows] == want
+    assert [r["m"] for r in rows] == [90, 90, 90, 90]
