@@ -30,14 +30,30 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Session zone names under which zone-less values pass through the session zone unchanged.
+UTC_ZONES = frozenset({"UTC", "Etc/UTC", "GMT", "Etc/GMT", "Z", "+00:00", "UCT", "Etc/UCT", "Zulu", "Universal"})
+
+
+def _session_in_utc() -> bool:
+    from pyspark.sql import SparkSession
+
+    spark = SparkSession.getActiveSession()
+    return spark is not None and spark.conf.get("spark.sql.session.timeZone") in UTC_ZONES
+
+
 def epoch_micros(ts: str | Column) -> Column:
     """Microseconds since 1970-01-01 of a timestamp_ntz, independent of the session zone.
 
-    Built from the value's own date and clock fields: a difference of
-    timestamps would pass through the session zone and be an hour off for
-    wall-clock times inside a daylight-saving gap.
+    A timestamp difference is one compact expression, but Spark evaluates it
+    through the session zone; that is exact only when the session runs in
+    UTC (as ``build_session`` sets it). In any other session the value is
+    built from the timestamp's own date and clock fields, so wall-clock times
+    on daylight-saving days come out right too. The session zone is read when
+    the plan is built, which is also when Spark fixes it into the plan.
     """
     t = col(ts)
+    if _session_in_utc():
+        return F.timestamp_diff("MICROSECOND", ntz(_EPOCH), t)
     days = F.datediff(t.cast("date"), F.lit(_EPOCH.date().isoformat()).cast("date")).cast("long")
     seconds = days * 86_400 + F.hour(t) * 3_600 + F.minute(t) * 60
     fraction = (F.date_part(F.lit("SECOND"), t) * 1_000_000).cast("long")
