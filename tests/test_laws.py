@@ -107,3 +107,18 @@ def test_hours_utilization_is_booked_over_net(spark, folder):
         | ((F.col("net_mins") > 0) & (F.abs(F.col("utilization") - F.col("booked_mins") / F.col("net_mins")) > 1e-9))
     )
     assert df.count() > 0 and bad.count() == 0
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_tiled_slots_never_overlap_and_retile_unchanged(spark, folder):
+    from pyspark.sql import Window
+
+    from slotlens.config import Config
+    from slotlens.plans.therapy import tile_candidates
+
+    kept = jobs.tile_therapy_slots(spark, _path(folder))
+    prev_end = F.lag("slot_end").over(Window.partitionBy("provider_id").orderBy("slot_start"))
+    assert kept.count() > 0
+    assert kept.select(prev_end.alias("prev"), "slot_start").where(F.col("prev") > F.col("slot_start")).count() == 0
+    again = tile_candidates(kept, Config())
+    assert kept.exceptAll(again).count() == 0 and again.exceptAll(kept).count() == 0
