@@ -76,21 +76,25 @@ def test_load_clinic_tables_counts_every_row(spark):
     assert len(got) == 9
 
 
-def test_streaming_restart_neither_loses_nor_double_counts(spark):
+@pytest.mark.parametrize(
+    "stream,batch", [("streaming_daily_outcomes", "doctor_daily_outcomes"), ("streaming_risk_cohorts", "risk_cohorts")]
+)
+def test_streaming_restart_neither_loses_nor_double_counts(spark, stream, batch):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     stream_dir = os.path.join(_fresh("stream-in-"), "appointments")
     out = _fresh("stream-out-")
+    run = getattr(jobs, stream)
     appts = spark.read.parquet(f"{folder}/appointments.parquet")
     first, second = appts.randomSplit([0.5, 0.5], seed=3)
     first.repartition(3).write.parquet(stream_dir)
-    jobs.streaming_daily_outcomes(spark, folder, stream_source=stream_dir, out=out, max_files_per_trigger=1)
+    run(spark, folder, stream_source=stream_dir, out=out, max_files_per_trigger=1)
     # Later arrivals, including rows of days already counted.
     second.repartition(2).write.mode("append").parquet(stream_dir)
-    got = jobs.streaming_daily_outcomes(spark, folder, stream_source=stream_dir, out=out)
-    want = jobs.doctor_daily_outcomes(spark, folder)
+    got = run(spark, folder, stream_source=stream_dir, out=out)
+    want = getattr(jobs, batch)(spark, folder)
     assert spark_rows(got)[1] == spark_rows(want.select(*got.columns))[1]
     # A rerun with nothing new changes nothing.
-    again = jobs.streaming_daily_outcomes(spark, folder, stream_source=stream_dir, out=out)
+    again = run(spark, folder, stream_source=stream_dir, out=out)
     assert spark_rows(again)[1] == spark_rows(got)[1]
 
 
