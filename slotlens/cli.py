@@ -1,7 +1,8 @@
 """Run one report and write its rows as Parquet.
 
-    spark-submit --py-files slotlens.zip -m slotlens.cli doctor_slot_utilization \\
-        s3://bucket/clinic/ s3://bucket/reports/doctor_slot_utilization/ --as-of 2024-05-05
+    python -m slotlens.cli doctor_slot_utilization /data/clinic/ /data/reports/dsu/ --as-of 2024-05-05
+    spark-submit --py-files slotlens.zip slotlens/cli.py doctor_slot_utilization \\
+        s3://bucket/clinic/ s3://bucket/reports/dsu/ --as-of 2024-05-05
 
 SOURCE is a folder of ``<table>.parquet``; OUT must not exist yet, so a
 rerun never overwrites a published result. Publishing jobs (bundles,
