@@ -122,3 +122,27 @@ def test_tiled_slots_never_overlap_and_retile_unchanged(spark, folder):
     assert kept.select(prev_end.alias("prev"), "slot_start").where(F.col("prev") > F.col("slot_start")).count() == 0
     again = tile_candidates(kept, Config())
     assert kept.exceptAll(again).count() == 0 and again.exceptAll(kept).count() == 0
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_fill_curve_starts_at_one_and_never_rises(spark, folder):
+    from pyspark.sql import Window
+
+    curve = jobs.fill_curve(spark, _path(folder))
+    prev = F.lag("share").over(Window.partitionBy("provider_id").orderBy("d"))
+    assert curve.count() > 0
+    assert curve.where((F.col("d") == 0) & (F.col("share") != 1.0)).count() == 0
+    assert curve.select(prev.alias("prev"), "share").where(F.col("share") > F.col("prev")).count() == 0
+    assert curve.groupBy("provider_id").count().where(F.col("count") != 16).count() == 0
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_cohort_rates_are_shares(spark, folder):
+    rates = jobs.cohort_risk_rates(spark, _path(folder))
+    outside = (
+        (F.col("no_show_rate") < 0) | (F.col("no_show_rate") > 1)
+        | (F.col("late_rate") < 0) | (F.col("late_rate") > 1)
+        | (F.col("refill_rate") < 0) | (F.col("refill_rate") > 1)
+        | (F.col("refill_rate").isNull() != (F.col("released") == 0))
+    )
+    assert rates.count() > 0 and rates.where(outside).count() == 0
