@@ -107,3 +107,23 @@ def test_hourly_refresh_rerun_publishes_nothing_new(spark):
     assert first == second
     assert versions == [snapshot.latest_run(spark, out, n)[0] for n in ("doctor_slot_utilization",
                                                                       "therapist_slot_utilization")]
+
+
+def test_day_drilldown_writes_one_document_per_provider(spark):
+    import json
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    out = _fresh("day-drill-")
+    counts = {r["report"]: r["rows"] for r in jobs.day_drilldown(spark, folder, out=out).collect()}
+    assert set(counts) == {"provider_lookup", "provider_configs", "day_slot_supply", "day_preferred_windows",
+                           "day_appointment_mix"}
+    docs = snapshot.read_report(spark, out, "day_drilldown", "documents").collect()
+    providers = set()
+    for name in counts:
+        providers |= {r["provider_id"] for r in snapshot.read_report(spark, out, "day_drilldown", name).collect()}
+    assert {d["provider_id"] for d in docs} == providers and len(docs) == len(providers)
+    rows_in_docs = {}
+    for d in docs:
+        for report, rows in json.loads(d["doc"]).items():
+            rows_in_docs[report] = rows_in_docs.get(report, 0) + len(rows)
+    assert rows_in_docs == {k: v for k, v in counts.items() if v}
