@@ -127,3 +127,18 @@ def test_day_drilldown_writes_one_document_per_provider(spark):
         for report, rows in json.loads(d["doc"]).items():
             rows_in_docs[report] = rows_in_docs.get(report, 0) + len(rows)
     assert rows_in_docs == {k: v for k, v in counts.items() if v}
+
+
+def test_booking_bundle_encodes_providers_through_its_dictionary(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    out = _fresh("booking-bundle-")
+    counts = {r["report"]: r["rows"] for r in jobs.booking_analysis_bundle(spark, folder, out=out).collect()}
+    assert len(counts) == 13
+    dictionary = snapshot.read_report(spark, out, "booking_analysis_bundle", "provider_dictionary")
+    idx = sorted(r["idx"] for r in dictionary.collect())
+    assert idx == list(range(len(idx)))
+    for name, rows in counts.items():
+        report = snapshot.read_report(spark, out, "booking_analysis_bundle", name)
+        assert "provider_id" not in report.columns and "idx" in report.columns
+        assert report.count() == rows
+        assert report.join(dictionary, "idx", "left_anti").count() == 0, name
