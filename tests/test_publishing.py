@@ -142,3 +142,18 @@ def test_booking_bundle_encodes_providers_through_its_dictionary(spark):
         assert "provider_id" not in report.columns and "idx" in report.columns
         assert report.count() == rows
         assert report.join(dictionary, "idx", "left_anti").count() == 0, name
+
+
+def test_risk_cohort_diff_rebuilds_the_later_report(spark):
+    from slotlens.config import Config
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    diff = jobs.snapshot_diff(spark, folder)
+    old = jobs.risk_cohorts(spark, folder)
+    new = jobs.risk_cohorts(spark, folder, Config().with_as_of(dt.date(2024, 5, 12)))
+    cols = old.columns
+    added = diff.where("side = 'added'").select(*cols)
+    removed = diff.where("side = 'removed'").select(*cols)
+    assert diff.count() > 0
+    rebuilt = old.unionByName(added).exceptAll(removed)
+    assert rebuilt.exceptAll(new).count() == 0 and new.exceptAll(rebuilt).count() == 0
