@@ -146,3 +146,14 @@ def test_cohort_rates_are_shares(spark, folder):
         | (F.col("refill_rate").isNull() != (F.col("released") == 0))
     )
     assert rates.count() > 0 and rates.where(outside).count() == 0
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_reschedule_chain_laws(spark, folder):
+    p = _path(folder)
+    chains = jobs.reschedule_chains(spark, p)
+    links = jobs.successor_links(spark, p)
+    assert chains.count() > 0
+    assert chains.where((F.col("hops") < 1) | (F.col("last_id") == F.col("appt_id"))).count() == 0
+    starts_as_successors = chains.join(links.select(F.col("successor_id").alias("appt_id")), "appt_id", "left_semi")
+    assert starts_as_successors.count() == 0
