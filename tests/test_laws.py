@@ -157,3 +157,17 @@ def test_reschedule_chain_laws(spark, folder):
     assert chains.where((F.col("hops") < 1) | (F.col("last_id") == F.col("appt_id"))).count() == 0
     starts_as_successors = chains.join(links.select(F.col("successor_id").alias("appt_id")), "appt_id", "left_semi")
     assert starts_as_successors.count() == 0
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_refill_and_first_booking_laws(spark, folder):
+    p = _path(folder)
+    refills = jobs.refill_flags(spark, p)
+    assert refills.count() > 0
+    assert refills.where(
+        (F.col("refilled_kept") > F.col("refilled_any")) | ((F.col("refilled_any") == 1) != (F.col("n_later") > 0))
+    ).count() == 0
+    firsts = jobs.first_booking_flags(spark, p)
+    per_patient = firsts.groupBy("patient_id").agg(F.max("is_first").alias("has_first"))
+    assert firsts.where(F.col("patient_id").isNull()).count() == 0
+    assert per_patient.where(F.col("has_first") != 1).count() == 0
