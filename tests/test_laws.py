@@ -171,3 +171,13 @@ def test_refill_and_first_booking_laws(spark, folder):
     per_patient = firsts.groupBy("patient_id").agg(F.max("is_first").alias("has_first"))
     assert firsts.where(F.col("patient_id").isNull()).count() == 0
     assert per_patient.where(F.col("has_first") != 1).count() == 0
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_untagged_outcomes_are_the_untagged_subset(spark, folder):
+    p = _path(folder)
+    daily = jobs.therapist_daily_outcomes(spark, p).where(F.col("untagged") == 1).drop("program", "untagged")
+    untagged = jobs.therapist_untagged_outcomes(spark, p)
+    cols = untagged.columns
+    assert untagged.count() > 0
+    assert untagged.exceptAll(daily.select(*cols)).count() == 0 and daily.select(*cols).exceptAll(untagged).count() == 0
