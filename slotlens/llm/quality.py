@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from slotlens.llm.minhash import ODD, mix
 from slotlens.llm.storage import saved
-from slotlens.llm.words import Ragged, WordIndex, bpe_coder, slices, utf8
+from slotlens.llm.words import Ragged, WordIndex, bpe_coder, end_to_end, slices, utf8
 
 WINDOW_WORDS = 8
 SYMBOLS = b"#*$%&|<>"
@@ -58,14 +58,14 @@ class Fertility:
 
     def __call__(self, texts: list[bytes], chars: np.ndarray) -> tuple[np.ndarray, np.ndarray, dict[str, np.ndarray]]:
         """Word ids in a row, words per text, and the four measures; empty texts measure 0."""
-        ids, counts, fresh, anew = self.index.ids(texts)
-        if anew:
-            self.pieces.clear()
-            self.sizes = self.sizes[:0]
+        ids, counts, fresh, stayed = self.index.ids(texts)
+        self.pieces.keep(stayed)
+        if stayed is not None:
+            self.sizes = self.sizes[stayed]
         if fresh:
             strings = [w.decode("utf-8", "replace") for w in fresh]
-            self.pieces.append(self.model.encode(strings, num_threads=1))
-            self.sizes = np.concatenate([self.sizes, list(map(len, self.encode_words(strings)))])
+            self.pieces.append(*end_to_end(self.model.encode(strings, num_threads=1)))
+            self.sizes = np.concatenate([self.sizes, self.encode_words(strings)[1]])
         tokens, lengths = self.pieces.gather(ids)
         n, word = len(texts), np.repeat(np.arange(len(texts)), counts)
         owner = np.repeat(word, lengths)

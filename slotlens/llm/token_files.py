@@ -27,6 +27,7 @@ from slotlens.llm.words import bpe_coder, slices, utf8
 
 END_ID = 2
 SEGMENT_TOKENS = 1 << 20
+RUN = 1 << 15
 SEGMENTS = (
     "part int, first long, n_tokens long, doc_ids array<long>, doc_tokens array<long>, "
     "chunks array<binary>, marks array<binary>, ranks array<binary>"
@@ -123,7 +124,9 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for row in range(batch.num_rows):
                 s = batch.slice(row, 1).to_pylist()[0]
-                ids = ids_at(s["chunks"], s["marks"], s["ranks"], np.arange(s["n_tokens"])).astype("<u4")
+                # Runs of places small enough for the processor's cache.
+                runs = np.split(np.arange(s["n_tokens"]), np.arange(RUN, s["n_tokens"], RUN))
+                ids = np.concatenate([ids_at(s["chunks"], s["marks"], s["ranks"], r) for r in runs]).astype("<u4")
                 sizes = np.array(s["doc_tokens"], np.int64)
                 ends = np.cumsum(sizes)
                 sums = [zlib.crc32(ids[a:b]) for a, b in zip(ends - sizes, ends, strict=True)]

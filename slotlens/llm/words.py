@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 CHUNK_BYTES = 4 << 20
-MAX_CACHED_WORDS = 400_000
+MAX_CACHED_WORDS = 800_000
+MARK = "\ue000"  # a private-use character
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 
@@ -51,7 +52,8 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[
 class _Index(dict):
     """Numbers each new key in order of appearance."""
 
-    def __init__(self) -> None:
+    def __init__(self, words: Iterable[tuple[bytes, int]] = ()) -> None:
+        super().__init__(words)
         self.fresh: list[bytes] = []
 
     def __missing__(self, word: bytes) -> int:
@@ -61,38 +63,58 @@ class _Index(dict):
 
 
 class WordIndex:
-    """Dense ids of distinct words; forgets all words once more than ``limit`` are held."""
+    """Dense ids of distinct words.
+
+    Most distinct words occur once. When more than ``limit`` are held, those
+    used most stay, at most half of the limit, and are numbered anew.
+    """
 
     def __init__(self, limit: int = MAX_CACHED_WORDS) -> None:
         self.limit = limit
         self.index = _Index()
+        self.uses = np.zeros(0, np.int64)
 
-    def ids(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[bytes], bool]:
-        """Word ids of all texts in a row, words per text, words first seen now, and whether ids start anew."""
-        anew = len(self.index) > self.limit
-        if anew:
-            self.index = _Index()
+    def ids(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[bytes], np.ndarray | None]:
+        """Word ids of all texts in a row, words per text, words first seen now.
+
+        The last value is None, or the former ids of the words that stayed, in
+        the order of their new ids; whatever is held per word has to follow.
+        """
+        stayed = self._shrink() if len(self.index) > self.limit else None
         split = [t.split() for t in texts]
         counts = np.fromiter(map(len, split), np.int64, len(split))
         ids = np.fromiter(map(self.index.__getitem__, chain.from_iterable(split)), np.int64, int(counts.sum()))
         fresh, self.index.fresh = self.index.fresh, []
-        return ids, counts, fresh, anew
+        now = np.bincount(ids, minlength=len(self.index))
+        now[: len(self.uses)] += self.uses
+        self.uses = now
+        return ids, counts, fresh, stayed
+
+    def _shrink(self) -> np.ndarray:
+        least = max(2, np.partition(self.uses, -(self.limit // 2))[-(self.limit // 2)] + 1)
+        stayed = np.flatnonzero(self.uses >= least)
+        words = list(self.index)
+        self.index = _Index((words[i], at) for at, i in enumerate(stayed.tolist()))
+        self.uses = self.uses[stayed] // 2
+        return stayed
 
 
 class Ragged:
     """Variable-length arrays of ids, one per word, gathered for whole texts at once."""
 
     def __init__(self) -> None:
-        self.clear()
-
-    def clear(self) -> None:
         self.flat = np.empty(0, np.uint32)
         self.starts = np.empty(0, np.int64)
         self.sizes = np.empty(0, np.int64)
 
-    def append(self, lists: list[list[int]]) -> None:
-        sizes = np.fromiter(map(len, lists), np.int64, len(lists))
-        flat = np.fromiter(chain.from_iterable(lists), np.uint32, int(sizes.sum()))
+    def keep(self, words: np.ndarray | None) -> None:
+        """Hold only the arrays of ``words``, in that order; None keeps all."""
+        if words is not None:
+            self.flat, self.sizes = self.gather(words)
+            self.starts = np.cumsum(self.sizes) - self.sizes
+
+    def append(self, flat: np.ndarray, sizes: np.ndarray) -> None:
+        """Add new words: their arrays end to end, and the length of each."""
         self.starts = np.concatenate([self.starts, len(self.flat) + np.cumsum(sizes) - sizes])
         self.sizes = np.concatenate([self.sizes, sizes])
         self.flat = np.concatenate([self.flat, flat])
@@ -104,24 +126,33 @@ class Ragged:
         return self.flat[np.repeat(shift, sizes) + np.arange(int(sizes.sum()))], sizes
 
 
+def end_to_end(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """Lists of ids as one array, and the length of each."""
+    sizes = np.fromiter(map(len, lists), np.int64, len(lists))
+    return np.fromiter(chain.from_iterable(lists), np.uint32, int(sizes.sum())), sizes
+
+
 class TokenCoder:
     """Token ids of whole texts, encoding each distinct word once.
 
     Right for every tokenizer that never joins characters across white space.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]]) -> None:
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], lower_case: bool = False) -> None:
         self.encode = encode
+        self.lower_case = lower_case
         self.words = WordIndex()
         self.tokens = Ragged()
 
     def __call__(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row (uint32) and the number of ids of each text."""
-        ids, counts, fresh, anew = self.words.ids(texts)
-        if anew:
-            self.tokens.clear()
+        if self.lower_case:
+            # The names of special tokens, which hold "<|", do depend on case.
+            texts = [t if b"<|" in t else t.lower() for t in texts]
+        ids, counts, fresh, stayed = self.words.ids(texts)
+        self.tokens.keep(stayed)
         if fresh:
-            self.tokens.append(self.encode([w.decode("utf-8", "replace") for w in fresh]))
+            self.tokens.append(*self.encode([w.decode("utf-8", "replace") for w in fresh]))
         flat, sizes = self.tokens.gather(ids)
         ends = np.concatenate([[0], np.cumsum(sizes)])[np.cumsum(counts)]
         return flat, np.diff(ends, prepend=0)
@@ -129,16 +160,29 @@ class TokenCoder:
 
 @lru_cache(maxsize=2)
 def bpe_coder(path: str) -> TokenCoder:
-    """One coder per Python worker for a vocabulary file of the tokenizers library."""
+    """One coder per Python worker for a vocabulary file of the tokenizers library that lower-cases."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
 
-    def encode(words: list[str]) -> list[list[int]]:
-        return [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-
-    return TokenCoder(encode)
+    mark = np.array(tokenizer.encode(MARK, add_special_tokens=False).ids, np.uint32)
+
+    def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        if any(MARK in w for w in words):
+            return end_to_end([e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
+        # One long text costs much less than its words do one by one; a mark after each tells them apart.
+        texts = [f" {MARK} ".join([*words[i : i + 1000], ""]) for i in range(0, len(words), 1000)]
+        found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids = np.concatenate([np.array(e.ids, np.uint32) for e in found])
+        at = np.ones(len(ids) - len(mark) + 1, bool)
+        for k, part in enumerate(mark):
+            at &= ids[k : k + len(at)] == part
+        ends, keep = np.flatnonzero(at), np.ones(len(ids), bool)
+        keep[(ends[:, None] + np.arange(len(mark))).reshape(-1)] = False
+        return ids[keep], np.diff(ends, prepend=-len(mark)) - len(mark)
+
+    return TokenCoder(encode, lower_case=True)
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
