@@ -165,7 +165,8 @@ def near_links(docs: DataFrame, families: DataFrame) -> DataFrame:
     """Edges (a, b) that connect the documents of each family as all its similar pairs do."""
     tasks = block_pairs(families, ["family"], "node", BLOCK_ROWS)
     texts = docs.select("doc_id", utf8())
-    rows = texts.join(tasks, F.col("doc_id") == F.col("node")).select("family", "_low", "_high", "node", "text")
+    # Sent by key at every size: a plan that broadcasts small families says nothing about large ones.
+    rows = texts.join(tasks.hint("merge"), F.col("doc_id") == F.col("node")).select("family", "_low", "_high", "node", "text")
     rows = rows.repartition("family", "_low", "_high").sortWithinPartitions("family", "_low", "_high", "node")
 
     def link(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,7 +194,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     bands = texts.select("id", F.explode("bands").alias("band"))
     shared = bands.groupBy("band").agg(F.min("id").alias("b"), F.count(F.lit(1)).alias("n")).where("n > 1")
     shared = saved(spark, shared.select("band", "b"), "bands")
-    families = components(spark, bands.join(shared, "band").select(F.col("id").alias("a"), "b"))
+    families = components(spark, bands.join(shared.hint("merge"), "band").select(F.col("id").alias("a"), "b"))
     families = families.withColumnRenamed("component", "family")
     classes = components(spark, near_links(docs, families)).withColumnRenamed("node", "first")
     found = signed.join(first, "copy", "left").join(classes, "first", "left")
