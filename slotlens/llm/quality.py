@@ -31,6 +31,7 @@ LEAST_ROOM = {
     "piece_chars": (-0.4, None),
     "word_chars_per_token": (-0.4, None),
     "byte_share": (None, 0.15),
+    "sign_share": (None, 0.16),
     "evenness": (0.4, None),
 }
 # First code point of each range and the script written there; between them, none.
@@ -41,23 +42,25 @@ SCRIPTS = {
 }
 MEASURES = (
     "doc_id long, language string, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
-    "n_repeat_words long, piece_chars double, word_chars_per_token double, byte_share double, evenness double"
+    "n_repeat_words long, piece_chars double, word_chars_per_token double, byte_share double, sign_share double, evenness double"
 )
 
 
 class Fertility:
-    """Per text: characters per token in two vocabularies, byte-fallback share and token evenness."""
+    """Per text: characters per token in two vocabularies, shares of raw bytes and of signs, and token evenness."""
 
     def __init__(self, pieces: str, words: str) -> None:
         import sentencepiece
 
         self.model = sentencepiece.SentencePieceProcessor(model_file=pieces)
         self.is_byte = np.array([self.model.IsByte(i) for i in range(self.model.GetPieceSize())])
+        names = [self.model.IdToPiece(i) for i in range(self.model.GetPieceSize())]
+        self.is_sign = np.array([not any(c.isalnum() for c in x) for x in names]) & ~self.is_byte
         self.encode_words = bpe_coder(words).encode
         self.index, self.pieces, self.sizes = WordIndex(), Ragged(), np.empty(0, np.int64)
 
     def __call__(self, texts: list[bytes], chars: np.ndarray) -> tuple[np.ndarray, np.ndarray, dict[str, np.ndarray]]:
-        """Word ids in a row, words per text, and the four measures; empty texts measure 0."""
+        """Word ids in a row, words per text, and the measures; empty texts measure 0."""
         ids, counts, fresh, stayed = self.index.ids(texts)
         self.pieces.keep(stayed)
         if stayed is not None:
@@ -84,6 +87,7 @@ class Fertility:
             "piece_chars": share(chars, total),
             "word_chars_per_token": share(chars, np.bincount(word, self.sizes[ids], n)),
             "byte_share": share(np.bincount(owner, self.is_byte[tokens], n), total),
+            "sign_share": share(np.bincount(owner, self.is_sign[tokens], n), total),
             "evenness": np.where(total > 1, share(entropy, np.log2(np.maximum(total, 1))), 1.0),
         }
 
