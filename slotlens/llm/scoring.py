@@ -36,7 +36,7 @@ CONTEXT = 16
 BATCH = 64
 STEPS = 1500
 SAMPLE_DOCS = 1000
-BUNDLE_WORDS = 1 << 21
+BUNDLE_WORDS = 1 << 20
 FOLDS, HELD_OUT = 7, 2
 END = b"\n"  # no word can be this
 BUNDLES = (
@@ -156,6 +156,15 @@ def last_pieces(vocabulary: str, words: list[bytes]) -> np.ndarray:
     return np.array([x[-1] if x and w != END else 0 for x, w in zip(encoded, words, strict=True)], np.int32)
 
 
+def to_planes(ids: np.ndarray) -> bytes:
+    """32-bit ids as their lowest bytes, then the next bytes and so on; the higher ones compress to little."""
+    return ids.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def from_planes(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4")[:, 0]
+
+
 def _one_list(values: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
 
@@ -185,7 +194,7 @@ def bundle_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
                 _one_list(pa.concat_arrays([h[0] for h in held])),
                 _one_list(pa.array(outside)),
                 _one_list(pa.array(sizes)),
-                pa.array([ids.astype("<u4").tobytes()], pa.binary()),
+                pa.array([to_planes(ids)], pa.binary()),
                 _one_list(entries),
             ]
             return pa.RecordBatch.from_arrays(
@@ -260,7 +269,7 @@ def score_documents(spark: SparkSession, docs: DataFrame, vocabulary: str) -> Da
                 known = np.zeros(len(at), np.int64)
                 known[at] = times
                 kinds = kind_of[one["entries"].flatten().field("piece").to_numpy()]
-                ids = np.frombuffer(one["words"][0].as_py(), "<u4")
+                ids = from_planes(one["words"][0].as_py())
                 sizes = one["sizes"].flatten().to_numpy()
                 owner, n = np.repeat(np.arange(len(sizes)), sizes), len(sizes)
                 base = np.log10((known + 1) / (total + types + 1))[ids]
