@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-CHUNK_BYTES = 4 << 20
-MAX_CACHED_WORDS = 800_000
+CHUNK_BYTES = 2 << 20
+MAX_CACHED_WORDS = 500_000
 MARK = "\ue000"  # a private-use character
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
