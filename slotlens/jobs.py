@@ -10,19 +10,24 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 import datetime as dt
 import hashlib
 
 from slotlens.config import Config
 from slotlens.plans import booking, drilldown, events, hours, metrics, publishing, risk, slots, therapy
-from slotlens.sources.snapshot import output_root
+from slotlens.sources.snapshot import output_root, read_report, write_snapshot
 from slotlens.sources.tables import TableSet, load_tables, stage_tables
 from slotlens.streaming import counts as streaming
 
 Plan = Callable[[TableSet, Config], DataFrame]
 
 
+def _source_key(source) -> str:
+    return hashlib.sha1(str(source).encode()).hexdigest()[:12]
+
+
 def _job(plan: Plan) -> Callable[..., DataFrame]:
     def run(spark: SparkSession, source, config: Config | None = None) -> DataFrame:
         return plan(load_tables(spark, source), config or Config())
@@ -78,7 +83,22 @@ capacity_by_hour = _job(hours.capacity_by_hour)
 capacity_by_weekday = _job(hours.capacity_by_weekday)
 
 # Slot utilization.
-doctor_slot_utilization = _job(slots.doctor_slot_utilization)
+def _written(plan: Plan) -> Callable[..., DataFrame]:
+    """A report that is kept as a table, each row stamped with as_of; returns the written rows."""
+
+    def run(spark: SparkSession, source, config: Config | None = None) -> DataFrame:
+        cfg, name = config or Config(), plan.__name__
+        out = output_root(spark, f"{name}/{_source_key(source)}")
+        report = plan(load_tables(spark, source), cfg).withColumn("as_of", F.lit(cfg.as_of))
+        write_snapshot(spark, {name: report}, out, name, cfg.as_of)
+        return read_report(spark, out, name, name).drop("as_of")
+
+    run.__name__ = run.__qualname__ = plan.__name__
+    run.__doc__ = plan.__doc__
+    return run
+
+
+doctor_slot_utilization = _written(slots.doctor_slot_utilization)
 doctor_slot_utilization_by_id = _job(slots.doctor_slot_utilization_by_id)
 appointment_slot_attribution = _job(slots.appointment_slot_attribution)
 doctor_weekly_utilization = _job(slots.doctor_weekly_utilization)
@@ -88,7 +108,7 @@ therapist_program = _job(therapy.therapist_program)
 tile_therapy_slots = _job(therapy.tile_therapy_slots)
 credit_therapy_appointments = _job(therapy.credit_therapy_appointments)
 therapy_tiling_audit = _job(therapy.therapy_tiling_audit)
-therapist_slot_utilization = _job(therapy.therapist_slot_utilization)
+therapist_slot_utilization = _written(therapy.therapist_slot_utilization)
 
 # Day and week drill-downs (every provider; pass providers=[...] to narrow).
 def _drill(plan: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
@@ -118,16 +138,16 @@ provider_dictionary = _job(publishing.provider_dictionary)
 provider_payloads = _job(publishing.provider_payloads)
 
 
-def _source_key(source) -> str:
-    return hashlib.sha1(str(source).encode()).hexdigest()[:12]
-
-
 # Published bundles. ``out`` defaults to a folder under slotlens.output.dir
-# (or the session's checkpoint folder); each run writes a fresh version.
-def _publish(plan: Callable[..., DataFrame], purpose: str) -> Callable[..., DataFrame]:
+# (or the warehouse); each run writes a fresh version.
+# Bundles read copies of the tables written first, so all their reports see one input version.
+def _publish(plan: Callable[..., DataFrame], purpose: str, staged: bool = True) -> Callable[..., DataFrame]:
     def run(spark: SparkSession, source, config: Config | None = None, out: str | None = None) -> DataFrame:
         out = out or output_root(spark, f"{purpose}/{_source_key(source)}")
-        return plan(load_tables(spark, source), config or Config(), out)
+        tables = load_tables(spark, source)
+        if staged:
+            tables = stage_tables(spark, tables, f"{out}/inputs")
+        return plan(tables, config or Config(), out)
 
     run.__name__ = run.__qualname__ = purpose
     run.__doc__ = plan.__doc__
@@ -142,8 +162,8 @@ therapy_booking_bundle = _publish(publishing.therapy_booking_bundle, "therapy_bo
 day_drilldown = _publish(publishing.day_drilldown, "day_drilldown")
 week_drilldown = _publish(publishing.week_drilldown, "week_drilldown")
 publish_snapshot = _publish(publishing.publish_snapshot, "publish_snapshot")
-hourly_refresh = _publish(publishing.hourly_refresh, "hourly_refresh")
-publish_if_changed = _publish(publishing.publish_doctor_utilization_if_changed, "publish_if_changed")
+hourly_refresh = _publish(publishing.hourly_refresh, "hourly_refresh", staged=False)
+publish_if_changed = _publish(publishing.publish_doctor_utilization_if_changed, "publish_if_changed", staged=False)
 
 
 def load_clinic_tables(spark: SparkSession, source, config: Config | None = None, out: str | None = None) -> DataFrame:

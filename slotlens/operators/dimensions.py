@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotlens.config import Config
-from slotlens.sources.schemas import FIXED_DIMENSIONS
 from slotlens.sources.tables import TableSet
 
 
@@ -34,13 +33,7 @@ def estimated_bytes(df: DataFrame, rows: int) -> int:
 
 def sized(t: TableSet, name: str, df: DataFrame, cfg: Config) -> DataFrame:
     """Mark ``df`` (derived from table ``name``) for broadcast if the table is proven small."""
-    if name in FIXED_DIMENSIONS:
-        return F.broadcast(df)
     rows = t.rows(name)
     if rows <= cfg.broadcast_row_limit and estimated_bytes(df, rows) <= cfg.broadcast_max_bytes:
         return F.broadcast(df)
     return df
-
-
-def with_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "inner") -> DataFrame:
-    return fact.join(dim, on, how)

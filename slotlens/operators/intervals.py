@@ -144,7 +144,16 @@ def capped_overlap(
     any extra columns, which are kept. Blocks without a blocker have no row.
     Overlapping blockers each count: this is a capped sum, not a union.
     """
-    b = blockers.select(*keys, F.col("start_time").alias("_bs"), F.col("end_time").alias("_be"))
+    low, high = F.least("start_time", "end_time"), F.greatest("start_time", "end_time")
+    spans = blocks.groupBy(*keys).agg(F.min(low).alias("_low"), F.max(high).alias("_high"))
+    # A blocker counts only where there are blocks, however far it reaches.
+    forward = F.col("end_time") > F.col("start_time")
+    b = blockers.join(spans, keys).where((F.col("start_time") < F.col("_high")) & (F.col("end_time") > F.col("_low")))
+    b = b.select(
+        *keys,
+        F.when(forward, F.greatest("start_time", "_low")).otherwise(F.col("start_time")).alias("_bs"),
+        F.when(forward, F.least("end_time", "_high")).otherwise(F.col("end_time")).alias("_be"),
+    )
     pairs = overlap_pairs(blocks, b, keys, "start_time", "end_time", "_bs", "_be", bin_minutes)
     extra = [c for c in blocks.columns if c not in keys]
     per_block = pairs.groupBy(*keys, *extra).agg(

@@ -84,66 +84,55 @@ def successor_links(released_rows: DataFrame, appointments: DataFrame, cfg: Conf
     )
 
 
-def count_later(
-    probes: DataFrame,
-    events: DataFrame,
-    keys: list[str],
-    measures: dict[str, Column],
-    rows_per_task: int = 200_000,
-) -> DataFrame:
+def count_later(probes: DataFrame, events: DataFrame, keys: list[str], measures: dict[str, Column]) -> DataFrame:
     """For each probe, sum ``measures`` over events of its key created strictly after ``t``.
 
     ``probes`` carry ``_pid`` (unique), the keys and ``t``; ``events`` carry the
     keys, ``_eid`` and ``t``. Measures are int Columns over event rows.
 
-    One sorted pass per (key, salt): probes and events are unioned and ordered
-    by time descending, probes before events at equal times, and running sums
-    are read off at the probes. Keys with more than ``rows_per_task`` events
-    are split into salts by event id, each probe visiting every salt of its
-    key, so a hot key is spread over several tasks; all other keys keep a
-    single salt. The result is exact.
+    Rows are ordered by time within a key's day, probes before events at equal
+    times, and running sums are read off at the probes; the totals of the
+    key's later days are added from one row per day. A hot key is thus spread
+    over its days.
     """
-    sizes = events.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    sizes = sizes.withColumn("_salts", F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(rows_per_task)).cast("int")))
-    ev = events.join(sizes.select(*keys, "_salts"), keys).withColumn(
-        "_salt", F.pmod(F.xxhash64("_eid"), F.col("_salts")).cast("int")
-    )
-    pr = probes.join(sizes.select(*keys, "_salts"), keys, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1))
-    )
     names = list(measures)
-    ev_rows = ev.select(
-        *keys, "_salt", "t", F.lit(1).alias("_is_ev"), F.lit(None).cast("long").alias("_pid"),
+    ev_rows = events.select(
+        *keys, "t", F.lit(1).alias("_is_ev"), F.lit(None).cast("long").alias("_pid"),
         *[measures[m].cast("long").alias(m) for m in names],
     )
-    pr_rows = pr.select(
-        *keys, "_salt", "t", F.lit(0).alias("_is_ev"), F.col("_pid").cast("long"),
-        *[F.lit(0).cast("long").alias(m) for m in names],
+    pr_rows = probes.select(
+        *keys, "t", F.lit(0).alias("_is_ev"), F.col("_pid").cast("long"), *[F.lit(0).cast("long").alias(m) for m in names]
     )
-    w = (
-        Window.partitionBy(*keys, "_salt")
-        .orderBy(F.col("t").desc(), F.col("_is_ev").asc())
-        .rowsBetween(Window.unboundedPreceding, 0)
-    )
-    u = ev_rows.unionByName(pr_rows)
-    u = u.select("_pid", "_is_ev", *[F.sum(m).over(w).alias(m) for m in names])
-    return u.where(F.col("_is_ev") == 0).groupBy("_pid").agg(*[F.sum(m).alias(m) for m in names])
+    u = ev_rows.unionByName(pr_rows).withColumn("_day", F.to_date("t"))
+    later = Window.partitionBy(*keys).orderBy(F.col("_day").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    days = u.groupBy(*keys, "_day").agg(*[F.sum(m).alias(m) for m in names])
+    days = days.select(*keys, "_day", *[F.coalesce(F.sum(m).over(later), F.lit(0)).alias(f"_later_{m}") for m in names])
+    upto = Window.partitionBy(*keys, "_day").orderBy(F.col("t").desc(), F.col("_is_ev").asc())
+    upto = upto.rowsBetween(Window.unboundedPreceding, 0)
+    u = u.select(*keys, "_day", "_pid", "_is_ev", *[F.sum(m).over(upto).alias(m) for m in names])
+    found = u.where(F.col("_is_ev") == 0).join(days, [*keys, "_day"])
+    return found.select("_pid", *[(F.col(m) + F.col(f"_later_{m}")).alias(m) for m in names])
 
 
 def refill_counts(
-    released_rows: DataFrame, appointments: DataFrame, kept_statuses: tuple[str, ...] = ("COMPLETED", "MISSED")
+    released_rows: DataFrame,
+    appointments: DataFrame,
+    since: Column | None = None,
+    kept_statuses: tuple[str, ...] = ("COMPLETED", "MISSED"),
 ) -> DataFrame:
     """Per released booking: later bookings on the same provider and exact start.
 
     A later booking is another live appointment (different id) with equal
     provider_id and start_time and created_at strictly after the release.
     Returns id, n_later (any status) and n_kept (status in ``kept_statuses``).
-    ``released_rows`` needs id, provider_id, start_time, created_at, moved.
+    ``released_rows`` needs id, provider_id, start_time, created_at, moved. A
+    refill starts when the released booking did, so the range of start times
+    that ``released_rows`` was taken from may be given as ``since``.
     """
     probes = released_rows.select(
         F.col("id").alias("_pid"), "provider_id", "start_time", F.col("moved").alias("t"), "created_at"
     )
-    events = appointments.where(live()).select(
+    events = appointments.where(live() if since is None else live() & since).select(
         "provider_id", "start_time", F.col("id").alias("_eid"), F.col("created_at").alias("t"), "status"
     )
     counts = count_later(
@@ -161,22 +150,30 @@ def refill_counts(
     )
 
 
+def first_created(appointments: DataFrame) -> DataFrame:
+    """When each known patient's earliest live booking was created."""
+    rows = appointments.where(live() & F.col("patient_id").isNotNull())
+    return rows.groupBy("patient_id").agg(F.min("created_at").alias("first_created"))
+
+
+def is_first(cfg: Config) -> Column:
+    """1 when a booking was created within the grace period of the patient's first."""
+    grace = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(cfg.first_booking_grace_seconds))
+    return F.when(F.col("created_at") <= F.col("first_created") + grace, 1).otherwise(0).alias("is_first")
+
+
 def first_booking_flags(appointments: DataFrame, cfg: Config) -> DataFrame:
     """Each live booking of a known patient against the patient's first creation.
 
-    ``is_first`` is 1 when created within the grace period of the patient's
-    earliest live booking. The per-patient minimum is a partial aggregate;
-    the join back is many-to-one, which adaptive execution splits when one
-    patient is hot.
+    The per-patient minimum is a partial aggregate; the join back is
+    many-to-one, which adaptive execution splits when one patient is hot.
     """
     rows = appointments.where(live() & F.col("patient_id").isNotNull())
-    firsts = rows.groupBy("patient_id").agg(F.min("created_at").alias("first_created"))
-    grace = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(cfg.first_booking_grace_seconds))
-    return rows.join(firsts, "patient_id").select(
+    return rows.join(first_created(appointments), "patient_id").select(
         F.col("id").alias("appt_id"),
         "patient_id",
         "first_created",
-        F.when(F.col("created_at") <= F.col("first_created") + grace, 1).otherwise(0).alias("is_first"),
+        is_first(cfg),
         *[c for c in rows.columns if c not in ("id", "patient_id")],
     )
 
@@ -187,39 +184,57 @@ def cut_lineage(spark: SparkSession, df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def follow_chains(spark: SparkSession, links: DataFrame, max_hops: int = 10_000) -> DataFrame:
+def follow_chains(spark: SparkSession, links: DataFrame) -> DataFrame:
     """Follow successor edges from each chain start to the booking that ended it.
 
     A start is a linked booking that is nobody's successor. The walk stops at
     a booking without a successor, or before revisiting a booking of the same
-    chain. One hop per iteration; each iteration is a join of the open chains
-    with the edges, and lineage is cut every few hops. The edge list is
-    materialised once, so the hops do not recompute the links.
+    chain. Every round doubles the hops that each booking looks ahead, so the
+    number of rounds is the logarithm of the longest chain.
     Returns appt_id, hops, last_id.
     """
-    edges = cut_lineage(spark, links.select(F.col("appt_id").alias("_from"), F.col("successor_id").alias("_to")))
-    starts = edges.join(edges.select(F.col("_to").alias("_from")), "_from", "left_anti")
-    open_ = starts.select(
-        F.col("_from").alias("appt_id"),
-        F.col("_to").alias("cur"),
-        F.lit(1).alias("hops"),
-        F.array(F.col("_from"), F.col("_to")).alias("seen"),
-    )
-    done = None
-    for i in range(max_hops):
-        step = open_.join(edges, open_["cur"] == edges["_from"], "left")
-        ends = step.where(F.col("_to").isNull() | F.array_contains("seen", F.col("_to")))
-        ends = ends.select("appt_id", "hops", F.col("cur").alias("last_id"))
-        done = ends if done is None else done.unionByName(ends)
-        open_ = step.where(F.col("_to").isNotNull() & ~F.array_contains("seen", F.col("_to"))).select(
-            "appt_id",
-            F.col("_to").alias("cur"),
-            (F.col("hops") + 1).alias("hops"),
-            F.array_append("seen", F.col("_to")).alias("seen"),
+    edges = links.select(F.col("appt_id").alias("node"), F.col("successor_id").alias("to"))
+    edges = cut_lineage(spark, edges)
+    starts = edges.join(edges.select(F.col("to").alias("node")), "node", "left_anti").select("node")
+    ahead, endless = _look_ahead(spark, edges)
+    ended = ahead.where(~F.col("open")).join(starts, "node", "left_semi")
+    ended = ended.select(F.col("node").alias("appt_id"), "hops", F.col("to").alias("last_id"))
+    if not endless:
+        return ended
+    # What is still open leads into a circle, and so many hops ahead lie only bookings of circles.
+    around = ahead.where("open").select(F.col("to").alias("node")).distinct()
+    circle = ahead.join(around, "node", "left_semi").select("node", F.col("least").alias("circle"))
+    circle = cut_lineage(spark, circle)
+    sizes = circle.groupBy("circle").agg(F.count(F.lit(1)).alias("size"))
+    before = edges.join(circle.select("node"), "node", "left_semi").select(F.col("node").alias("last_id"), F.col("to").alias("entry"))
+    entries = circle.join(sizes, "circle").select(F.col("node").alias("entry"), "size").join(before, "entry")
+    tails, _ = _look_ahead(spark, edges.join(circle, "node", "left_anti"))
+    turned = tails.join(starts, "node", "left_semi").join(entries, F.col("to") == F.col("entry"))
+    turned = turned.select(F.col("node").alias("appt_id"), (F.col("hops") + F.col("size") - 1).alias("hops"), "last_id")
+    return ended.unionByName(turned)
+
+
+def _look_ahead(spark: SparkSession, edges: DataFrame) -> tuple[DataFrame, bool]:
+    """Each node's end (``to``) over edges (node, to), one per node, with the hops to it
+    and the least node passed; ``open`` marks nodes that never come to an end.
+    The second value says whether there are any."""
+    ahead = edges.select("node", "to", F.lit(1).cast("long").alias("hops"), F.col("node").alias("least"), F.lit(True).alias("open"))
+    ahead, reach, nodes = cut_lineage(spark, ahead), 1, edges.count()
+    while True:
+        on = ahead.select(
+            F.col("node").alias("_at"), F.col("to").alias("_to"), F.col("hops").alias("_hops"),
+            F.col("least").alias("_least"), F.col("open").alias("_open"),
         )
-        if i % 4 == 3:
-            open_ = cut_lineage(spark, open_)
-            done = cut_lineage(spark, done)
-        if open_.isEmpty():
-            break
-    return done
+        step = ahead.join(on, F.col("open") & (F.col("to") == F.col("_at")), "left")
+        ahead = cut_lineage(spark, step.select(
+            "node",
+            F.coalesce("_to", "to").alias("to"),
+            (F.col("hops") + F.coalesce("_hops", F.lit(0))).alias("hops"),
+            F.least("least", F.coalesce("_least", "least")).alias("least"),
+            F.coalesce("_open", F.lit(False)).alias("open"),
+        ))
+        reach *= 2
+        if ahead.where("open").isEmpty():
+            return ahead, False
+        if reach > nodes:
+            return ahead, True

@@ -14,13 +14,11 @@ everything before it has ended. So:
    of its key (a prefix over per-bin maxima, one row per bin).
 2. Islands are numbered by counting heads the same way: a running count in
    the bin plus a prefix sum over per-bin head counts.
-3. Each island is folded in rank order, tracking the last kept end. Islands
-   up to ``max_island_rows`` are folded in the JVM with ``aggregate`` over
-   their sorted rows; larger ones are swept in a streaming pass over rows
-   sorted within their partition, holding one running end, never the island.
+3. Each island is swept in rank order as a stream of sorted rows. Only the last
+   kept end is held, so memory does not depend on the island's size.
 
 No step gathers a whole key: the windows see one key's slice of one bin, and
-only an island (a chain of mutually overlapping intervals) is folded in one
+only an island (a chain of mutually overlapping intervals) is swept in one
 place, so a key holding a large share of rows is spread over many tasks.
 """
 
@@ -36,9 +34,6 @@ from pyspark.sql import functions as F
 from slotlens.functions.timefns import epoch_micros
 from slotlens.operators.intervals import time_bin
 
-# Islands with more rows than this are swept as a sorted stream instead of folded in memory.
-MAX_ISLAND_ROWS = 50_000
-
 
 def number_islands(df: DataFrame, keys: list[str], start: str, end: str, rank: Column, bin_minutes: int) -> DataFrame:
     """Add ``_rank``, ``_su``/``_eu`` (epoch micros) and ``_island``, numbered from 1 per key in rank order."""
@@ -68,31 +63,6 @@ def number_islands(df: DataFrame, keys: list[str], start: str, end: str, rank: C
     )
 
 
-def _fold_islands(rows: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
-    """Kept rows of islands folded in the JVM over their rank-sorted rows."""
-    item = F.struct(
-        F.col("_rank").alias("_rank"),
-        F.col("_su").alias("_su"),
-        F.col("_eu").alias("_eu"),
-        F.struct(*[F.col(c) for c in cols]).alias("_row"),
-    )
-    islands = rows.groupBy(*keys, "_island").agg(F.array_sort(F.collect_list(item)).alias("_items"))
-    init = F.struct(F.lit(None).cast("long").alias("last"), F.array().cast("array<boolean>").alias("keep"))
-
-    def step(acc: Column, x: Column) -> Column:
-        take = acc["last"].isNull() | (x["_su"] >= acc["last"])
-        return F.struct(
-            F.when(take, x["_eu"]).otherwise(acc["last"]).alias("last"),
-            F.array_append(acc["keep"], take).alias("keep"),
-        )
-
-    flags = F.aggregate("_items", init, step)["keep"]
-    kept = islands.select(
-        F.explode(F.filter(F.arrays_zip(F.col("_items").alias("item"), flags.alias("flag")), lambda z: z["flag"])).alias("_z")
-    )
-    return kept.select(*[F.col(f"_z.item._row.{c}").alias(c) for c in cols])
-
-
 def _sweep_sorted(group_cols: list[str], cols: list[str]):
     """A mapInPandas function sweeping rank-sorted rows, one running end per group."""
 
@@ -116,11 +86,7 @@ def _sweep_sorted(group_cols: list[str], cols: list[str]):
 
 
 def _sweep_islands(rows: DataFrame, keys: list[str], cols: list[str], schema) -> DataFrame:
-    """Kept rows of large islands, streamed in rank order within their partition.
-
-    The exchange in front lets adaptive execution see at run time that no
-    island is large and drop this branch, so no Python task starts for it.
-    """
+    """Kept rows of all islands, streamed in rank order within their partition."""
     group_cols = [*keys, "_island"]
     ordered = rows.repartition(*group_cols).sortWithinPartitions(*group_cols, "_rank").select(
         *cols, "_island", "_su", "_eu"
@@ -135,7 +101,6 @@ def greedy_tile(
     end: str,
     tiebreak: list[Column],
     bin_minutes: int = 24 * 60,
-    max_island_rows: int = MAX_ISLAND_ROWS,
 ) -> DataFrame:
     """Rows of ``df`` kept by the greedy sweep, with all their columns.
 
@@ -145,19 +110,4 @@ def greedy_tile(
     cols = df.columns
     rank = F.struct(F.col(start).alias("_s"), *[t.alias(f"_t{i}") for i, t in enumerate(tiebreak)])
     numbered = number_islands(df, keys, start, end, rank, bin_minutes)
-    sized = numbered.withColumn("_isz", F.count(F.lit(1)).over(Window.partitionBy(*keys, "_island")))
-    small = _fold_islands(sized.where(F.col("_isz") <= max_island_rows), keys, cols)
-    large = _sweep_islands(sized.where(F.col("_isz") > max_island_rows), keys, cols, df.schema)
-    return small.unionByName(large)
-
-
-def tile_loop(rows: list[tuple], key=lambda r: r[0], start=lambda r: r[1], end=lambda r: r[2], order=None):
-    """Plain-Python sweep over small lists, used to check ``greedy_tile``."""
-    order = order or (lambda r: (start(r),))
-    out, last = [], {}
-    for r in sorted(rows, key=lambda r: (key(r), order(r))):
-        k = key(r)
-        if k not in last or start(r) >= last[k]:
-            out.append(r)
-            last[k] = end(r)
-    return out
+    return _sweep_islands(numbered, keys, cols, df.schema)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from slotlens.config import Config
 from slotlens.functions import rules as R
-from slotlens.functions.timefns import clamp, local_date, local_dow, local_hour, week_start
+from slotlens.functions.timefns import clamp, local_date, local_dow, local_hour, since_local_day, week_start
 from slotlens.operators import lifecycle as LC
 from slotlens.plans.base import PHYSICIAN, THERAPIST, booking_base
 from slotlens.sources.tables import TableSet
@@ -119,9 +119,9 @@ def first_vs_returning(t: TableSet, cfg: Config) -> DataFrame:
     The patient's first booking is looked up over all live appointments, not
     only the report range.
     """
-    flags = LC.first_booking_flags(t.appointments, cfg).select(F.col("appt_id").alias("id"), "is_first")
-    b = _touched_base(t, cfg).where(F.col("patient_id").isNotNull()).join(flags, "id")
-    b = b.select("provider_id", "is_first", R.lead_group(cfg).alias("lead_grp"), "typ", "outcome")
+    first = LC.first_created(t.appointments)
+    b = _touched_base(t, cfg).where(F.col("patient_id").isNotNull()).join(first, "patient_id")
+    b = b.select("provider_id", LC.is_first(cfg), R.lead_group(cfg).alias("lead_grp"), "typ", "outcome")
     return _count(b, "provider_id", "is_first", "lead_grp", "typ", "outcome")
 
 
@@ -165,7 +165,8 @@ def reschedule_recovery(t: TableSet, cfg: Config) -> DataFrame:
     links = LC.successor_links(r, t.appointments, cfg).select(
         F.col("appt_id").alias("id"), "gap_days", "successor_status"
     )
-    refill = LC.refill_counts(r, t.appointments).select("id", "n_later")
+    since = since_local_day("start_time", cfg.booking_start, cfg.utc_offset_minutes)
+    refill = LC.refill_counts(r, t.appointments, since).select("id", "n_later")
     rows = r.join(links, "id", "left").join(refill, "id", "left")
     rows = rows.select(
         "provider_id",

@@ -74,6 +74,7 @@ def hours_utilization(t: TableSet, cfg: Config) -> DataFrame:
     Booked minutes count bookings that were attended or missed (outcome c or
     n), each at the provider's configured duration for its type code and
     program, falling back to the code's 'any' program and then to a default.
+    Days with bookings but no bookable block are listed too.
     Rows: role, provider_id, dt, block_mins, shrink_mins, net_mins,
     booked_mins, utilization (NULL when net_mins is not positive).
     """
@@ -101,8 +102,8 @@ def hours_utilization(t: TableSet, cfg: Config) -> DataFrame:
         )
         blk = blocks(t, cfg).select("provider_id", "dt", F.col("mins").alias("block_mins"))
         sh = shrink(t, cfg).select("provider_id", "dt", F.col("mins").alias("shrink_mins"))
-        day = blk.join(sh, ["provider_id", "dt"], "left").join(booked, ["provider_id", "dt"], "left")
-        day = day.fillna(0, ["shrink_mins", "booked_mins"]).withColumn("role", F.lit(role.removeprefix("is_")))
+        day = blk.join(sh, ["provider_id", "dt"], "left").join(booked, ["provider_id", "dt"], "full")
+        day = day.fillna(0, ["block_mins", "shrink_mins", "booked_mins"]).withColumn("role", F.lit(role.removeprefix("is_")))
         parts.append(day)
     out = parts[0].unionByName(parts[1])
     net = F.col("block_mins") - F.col("shrink_mins")

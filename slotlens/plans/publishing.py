@@ -8,7 +8,7 @@ position encode providers with a dense dictionary written alongside.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slotlens.config import Config
@@ -69,6 +69,7 @@ def _counts(manifest: DataFrame) -> DataFrame:
 
 
 def _restricted(anchor_name: str, anchor: DataFrame, others: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    anchor = cut_lineage(anchor.sparkSession, anchor)
     out = {anchor_name: anchor}
     out.update({name: restrict_to(df, anchor) for name, df in others.items()})
     return out
@@ -145,7 +146,7 @@ def therapy_booking_reports(t: TableSet, cfg: Config) -> dict[str, DataFrame]:
 
 def _publish_plain(t: TableSet, cfg: Config, out: str, name: str, reports: dict[str, DataFrame]) -> DataFrame:
     spark = t.providers.sparkSession
-    return _counts(write_snapshot(spark, reports, out, name, cfg.as_of))
+    return _counts(write_snapshot(spark, reports, out, name, cfg.as_of, t.version))
 
 
 def _publish_encoded(t: TableSet, cfg: Config, out: str, name: str, reports: dict[str, DataFrame]) -> DataFrame:
@@ -159,7 +160,7 @@ def _publish_encoded(t: TableSet, cfg: Config, out: str, name: str, reports: dic
     dictionary = provider_dictionary(t, cfg, anchor)
     encoded = {k: _encode(v, dictionary) for k, v in reports.items()}
     encoded["provider_dictionary"] = dictionary
-    manifest = write_snapshot(spark, encoded, out, name, cfg.as_of)
+    manifest = write_snapshot(spark, encoded, out, name, cfg.as_of, t.version)
     return _counts(manifest).where(F.col("report") != "provider_dictionary")
 
 
@@ -206,28 +207,28 @@ def week_reports(t: TableSet, cfg: Config, providers=None) -> dict[str, DataFram
 def provider_documents(reports: dict[str, DataFrame]) -> DataFrame:
     """One JSON document per provider: {report: [row objects]} over the given reports.
 
-    Rows are grouped per (provider, report) and then per provider, so only one
-    provider's drill-down rows are gathered in one place.
+    Every document has all reports, an empty one as ``[]``; NULL fields are kept.
+    Only one provider's drill-down rows are gathered in one place.
     """
     parts = None
     for name, df in reports.items():
-        cols = [c for c in df.columns if c != "provider_id"]
-        rows = df.select("provider_id", F.lit(name).alias("report"), F.to_json(F.struct(*cols)).alias("row"))
+        item = F.to_json(F.struct(*[c for c in df.columns if c != "provider_id"]), {"ignoreNullFields": "false"})
+        rows = df.select("provider_id", F.lit(name).alias("report"), item.alias("row"))
         parts = rows if parts is None else parts.unionByName(rows)
-    per_report = parts.groupBy("provider_id", "report").agg(
-        F.concat(F.lit('"'), F.col("report"), F.lit('":['), F.concat_ws(",", F.array_sort(F.collect_list("row"))),
-                 F.lit("]")).alias("piece")
-    )
-    return per_report.groupBy("provider_id").agg(
-        F.concat(F.lit("{"), F.concat_ws(",", F.array_sort(F.collect_list("piece"))), F.lit("}")).alias("doc")
-    )
+
+    def report_json(name: str) -> Column:
+        rows = F.array_sort(F.collect_list(F.when(F.col("report") == name, F.col("row"))))
+        return F.concat(F.lit(f'"{name}":['), F.concat_ws(",", rows), F.lit("]"))
+
+    members = F.concat_ws(",", *[report_json(name) for name in reports])
+    return parts.groupBy("provider_id").agg(F.concat(F.lit("{"), members, F.lit("}")).alias("doc"))
 
 
 def _publish_drilldown(t: TableSet, cfg: Config, out: str, name: str, reports: dict[str, DataFrame]) -> DataFrame:
     spark = t.providers.sparkSession
     tables = dict(reports)
     tables["documents"] = provider_documents(reports)
-    manifest = write_snapshot(spark, tables, out, name, cfg.as_of)
+    manifest = write_snapshot(spark, tables, out, name, cfg.as_of, t.version)
     return _counts(manifest).where(F.col("report") != "documents")
 
 
@@ -267,7 +268,7 @@ def all_reports(t: TableSet, cfg: Config) -> dict[str, DataFrame]:
 def publish_snapshot(t: TableSet, cfg: Config, out: str) -> DataFrame:
     """Write all 44 reports as one snapshot and return its manifest (report, rows, as_of)."""
     spark = t.providers.sparkSession
-    return write_snapshot(spark, all_reports(t, cfg), out, "snapshot", cfg.as_of)
+    return write_snapshot(spark, all_reports(t, cfg), out, "snapshot", cfg.as_of, t.version)
 
 
 def hourly_refresh(t: TableSet, cfg: Config, out: str) -> DataFrame:

@@ -28,7 +28,6 @@ RESTATED_SQL: dict[str, str] = {
     "first_vs_returning": "booking_first_vs_returning.sql",
     "slot_competition": "booking_slot_competition.sql",
     "serial_reschedulers": "booking_serial_reschedulers.sql",
-    "reschedule_recovery": "booking_reschedule_recovery.sql",
     "successor_links": "lifecycle_successor_links.sql",
     "reschedule_chains": "lifecycle_reschedule_chains.sql",
     "refill_flags": "lifecycle_refill_flags.sql",
@@ -42,27 +41,16 @@ RESTATED_SQL: dict[str, str] = {
     "release_refill": "risk_release_refill.sql",
     "doctor_block_minutes": "hours_doctor_block_minutes.sql",
     "therapist_block_minutes": "hours_therapist_block_minutes.sql",
-    "doctor_shrinkage": "hours_doctor_shrinkage.sql",
-    "therapist_shrinkage": "hours_therapist_shrinkage.sql",
     "doctor_slot_durations": "hours_doctor_slot_durations.sql",
     "therapist_slot_durations": "hours_therapist_slot_durations.sql",
     "doctor_channel_capability": "hours_doctor_channel_capability.sql",
     "therapist_channel_capability": "hours_therapist_channel_capability.sql",
     "capacity_by_hour": "hours_capacity_by_hour.sql",
     "capacity_by_weekday": "hours_capacity_by_weekday.sql",
-    "appointment_slot_attribution": "slots_appointment_slot_attribution.sql",
-    "doctor_slot_utilization": "slots_doctor_slot_utilization.sql",
-    "doctor_slot_utilization_by_id": "slots_doctor_slot_utilization_by_id.sql",
-    "therapy_slot_candidates": "therapy_slot_candidates.sql",
-    "tile_therapy_slots": "therapy_tile_therapy_slots.sql",
     "therapy_creditable_appointments": "therapy_creditable_appointments.sql",
-    "credit_therapy_appointments": "therapy_credit_therapy_appointments.sql",
     "therapist_program": "therapy_therapist_program.sql",
-    "therapy_tiling_audit": "therapy_tiling_audit.sql",
-    "therapist_slot_utilization": "therapy_therapist_slot_utilization.sql",
     "provider_lookup": "drilldown_provider_lookup.sql",
     "provider_configs": "drilldown_provider_configs.sql",
-    "day_slot_supply": "drilldown_day_slot_supply.sql",
     "day_preferred_windows": "drilldown_day_preferred_windows.sql",
     "day_appointment_mix": "drilldown_day_appointment_mix.sql",
     "week_appointments": "drilldown_week_appointments.sql",
@@ -72,25 +60,16 @@ RESTATED_SQL: dict[str, str] = {
     "provider_dictionary": "publishing_provider_dictionary.sql",
     "fill_curve": "metrics_fill_curve.sql",
     "cohort_risk_rates": "metrics_cohort_risk_rates.sql",
-    "utilization_rates": "metrics_utilization_rates.sql",
     "event_interval_tiling": "events_interval_tiling.sql",
     "event_hour_split": "events_hour_split.sql",
     "snapshot_diff": "risk_cohorts_diff.sql",
     "streaming_daily_outcomes": "booking_doctor_daily_outcomes.sql",
     "streaming_risk_cohorts": "risk_cohorts.sql",
     "load_clinic_tables": "publishing_table_counts.sql",
-    "hourly_refresh": "publishing_refresh_counts.sql",
-    "hours_utilization_bundle": "publishing_hours_bundle_counts.sql",
-    "therapist_hours_bundle": "publishing_therapist_hours_bundle_counts.sql",
-    "booking_analysis_bundle": "publishing_booking_bundle_counts.sql",
     "overbooking_bundle": "publishing_overbooking_bundle_counts.sql",
     "therapy_booking_bundle": "publishing_therapy_booking_bundle_counts.sql",
-    "day_drilldown": "publishing_day_drilldown_counts.sql",
     "week_drilldown": "publishing_week_drilldown_counts.sql",
-    "publish_snapshot": "publishing_snapshot_manifest.sql",
     "refill_lag": "risk_refill_lag.sql",
-    "hours_utilization": "metrics_hours_utilization.sql",
-    "doctor_weekly_utilization": "slots_doctor_weekly_utilization.sql",
 }
 
 _INCLUDE = re.compile(r"@(\w+)@")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from slotlens.config import Config
 from slotlens.functions import rules as R
-from slotlens.functions.timefns import epoch_micros, floor_div, local_dow, local_hour
+from slotlens.functions.timefns import epoch_micros, floor_div, local_dow, local_hour, since_local_day
 from slotlens.operators import lifecycle as LC
 from slotlens.plans.base import PHYSICIAN, THERAPIST, booking_base
 from slotlens.sources.tables import TableSet
@@ -58,7 +58,8 @@ def release_refill(t: TableSet, cfg: Config) -> DataFrame:
     """Released bookings per cohort, and how many of their exact slots were
     later booked (and attended or missed) by another appointment."""
     rel = risk_base(t, cfg).where(F.col("status").isin(*LC.RELEASED))
-    counts = LC.refill_counts(rel, t.appointments).select("id", "n_kept")
+    since = since_local_day("start_time", cfg.risk_start, cfg.utc_offset_minutes)
+    counts = LC.refill_counts(rel, t.appointments, since).select("id", "n_kept")
     rows = rel.join(counts, "id", "left").select(
         "provider_id", "typ", "channel", F.col("program_label").alias("program"), "bucket",
         F.when(F.coalesce(F.col("n_kept"), F.lit(0)) > 0, 1).otherwise(0).alias("_refilled"),

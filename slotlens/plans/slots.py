@@ -3,9 +3,8 @@ offered per day, clinic and doctor, and how many were used, by slot channel.
 
 Plan: qualifying slots are mapped to their block's locations (one shuffle on
 block), then de-duplicated per (provider, type, start) with two windows that
-share one shuffle. Appointments are attributed from the booking side with a
-time-binned range join and an aggregate pick, so empty slots never pile up in
-one window partition; per-slot use is joined back to the slots.
+share one shuffle. Slots are left-joined to the appointments that they contain
+by time bins, and a window per appointment picks the slot that it is credited to.
 """
 
 from __future__ import annotations
@@ -83,12 +82,11 @@ def doctor_slots(t: TableSet, cfg: Config) -> DataFrame:
 
 
 def doctor_appointments(t: TableSet, cfg: Config) -> DataFrame:
-    """Creditable doctor appointments: live, of a live provider, location and type.
+    """Creditable doctor appointments of any date: live, of a live provider, location and type.
 
     Columns: appt_id, provider_id, typ, credit, start_time.
     """
-    off = cfg.utc_offset_minutes
-    a = t.appointments.where(R.live() & since_local_day("start_time", cfg.slot_start, off))
+    a = t.appointments.where(R.live())
     a = a.withColumn("credit", R.credit_outcome()).where(F.col("credit").isNotNull())
     prov = sized(t, "providers", t.providers.where(R.live()).select(F.col("id").alias("provider_id")), cfg)
     locs = sized(t, "locations", t.locations.where(R.live()).select(F.col("id").alias("location_id")), cfg)
@@ -142,9 +140,9 @@ def slot_use(t: TableSet, cfg: Config) -> DataFrame:
         "provider_id", "typ", "location_id", F.col("start_time").alias("slot_start"),
         F.col("end_time").alias("slot_end"), "channel",
     )
-    appts = doctor_appointments(t, cfg).select(
-        "appt_id", "provider_id", "typ", "credit", F.col("start_time").alias("appt_start")
-    )
+    # No slot starts before the range, so no earlier appointment can lie in one.
+    appts = doctor_appointments(t, cfg).where(since_local_day("start_time", cfg.slot_start, cfg.utc_offset_minutes))
+    appts = appts.select("appt_id", "provider_id", "typ", "credit", F.col("start_time").alias("appt_start"))
     pairs = intervals_with_points(
         slots, appts, ["provider_id", "typ"], "appt_start", "slot_start", "slot_end", cfg.range_bin_minutes
     )

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import SparkSession
 
 RECOMMENDED = {
@@ -32,8 +30,7 @@ def build_session(master: str | None = None, app: str = "slotlens", **conf: str)
 def checkpoint_root(spark: SparkSession) -> str:
     """The folder lineage is cut in: the session's ``spark.checkpoint.dir``.
 
-    On a cluster it must be set to storage every executor shares. Only a
-    local-mode session without one gets a fresh folder on this machine.
+    Without one, a folder in the warehouse, which a cluster shares as well.
     """
     sc = spark.sparkContext
     found = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
@@ -41,7 +38,5 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(found)
         return found
-    if sc.master.startswith("local"):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="slotlens-checkpoints-"))
-        return sc.getCheckpointDir()
-    raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+    sc.setCheckpointDir(spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/slotlens-checkpoints")
+    return sc.getCheckpointDir()

@@ -89,6 +89,3 @@ SCHEMAS: dict[str, StructType] = {
 }
 
 TABLE_NAMES: tuple[str, ...] = tuple(SCHEMAS)
-
-# Tables whose size does not grow with the data; they are always broadcast.
-FIXED_DIMENSIONS = ("locations", "consult_types")

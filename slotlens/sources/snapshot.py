@@ -21,12 +21,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
+from slotlens.operators.lifecycle import cut_lineage
+
 MANIFEST = StructType(
     [
         StructField("report", StringType()),
         StructField("rows", LongType()),
         StructField("as_of", DateType()),
         StructField("version", LongType()),
+        StructField("inputs", StringType()),
     ]
 )
 # Manifest rows as read across runs: the run id comes from the folder name.
@@ -73,10 +76,11 @@ def read_manifest(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def write_snapshot(
-    spark: SparkSession, reports: dict[str, DataFrame], root: str, name: str, as_of: dt.date
+    spark: SparkSession, reports: dict[str, DataFrame], root: str, name: str, as_of: dt.date, inputs: str = ""
 ) -> DataFrame:
     """Write every report to a fresh run folder, then commit the manifest.
 
+    ``inputs`` names the input version that the reports were computed from.
     Returns the manifest rows (report, rows, as_of). Row counts are read back
     from the written files, so they describe exactly what was published.
     If any report fails, no manifest is written and the snapshot is unchanged.
@@ -88,7 +92,7 @@ def write_snapshot(
     for report, df in reports.items():
         path = _join(root, name, f"run={run}", report)
         df.write.mode("errorifexists").parquet(path)
-        rows.append((report, spark.read.parquet(path).count(), as_of, version))
+        rows.append((report, spark.read.parquet(path).count(), as_of, version, inputs))
     manifest = spark.createDataFrame(rows, MANIFEST)
     manifest.coalesce(1).write.mode("errorifexists").parquet(_join(root, name, "_manifest", f"run={run}"))
     return spark.createDataFrame([r[:3] for r in rows], "report string, rows bigint, as_of date")
@@ -120,13 +124,16 @@ def publish_if_changed(
     Returns one row: report, added, removed, published. When nothing changed
     the previous version stays the published one and nothing is written.
     """
+    df = cut_lineage(spark, df)  # what is compared is what is published
     last = latest_run(spark, root, name)
     if last is None:
         added, removed, changed = df.count(), 0, True
     else:
-        diff = snapshot_diff(read_report(spark, root, name, name), df, ignore)
-        counts = {r["side"]: r["n"] for r in diff.groupBy("side").agg(F.count(F.lit(1)).alias("n")).collect()}
-        added, removed = counts.get("added", 0), counts.get("removed", 0)
+        cols = [c for c in df.columns if c not in ignore]
+        old = read_report(spark, root, name, name).select(*cols, F.lit(-1).alias("_n"))
+        signed = df.select(*cols, F.lit(1).alias("_n")).unionByName(old).groupBy(*cols).agg(F.sum("_n").alias("_n"))
+        more, less = F.greatest(F.col("_n"), F.lit(0)), F.greatest(-F.col("_n"), F.lit(0))
+        added, removed = signed.agg(F.coalesce(F.sum(more), F.lit(0)), F.coalesce(F.sum(less), F.lit(0))).first()
         changed = added + removed > 0
     if changed:
         write_snapshot(spark, {name: df}, root, name, as_of)
@@ -137,10 +144,6 @@ def publish_if_changed(
 
 
 def output_root(spark: SparkSession, purpose: str) -> str:
-    """Default publish folder: ``slotlens.output.dir``, else under the checkpoint folder."""
-    base = spark.conf.get("slotlens.output.dir", None)
-    if not base:
-        from slotlens.session import checkpoint_root
-
-        base = _join(checkpoint_root(spark), "slotlens-output")
+    """Default publish folder: ``slotlens.output.dir``, else in the warehouse, which outlasts the session."""
+    base = spark.conf.get("slotlens.output.dir", None) or _join(spark.conf.get("spark.sql.warehouse.dir"), "slotlens")
     return _join(base, purpose)

@@ -110,6 +110,8 @@ def stage_tables(spark: SparkSession, tables: TableSet, root: str, version: str
     frames = {}
     for name, df in tables.frames.items():
         path = f"{base}/{name}"
+        if "start_time" in df.columns:  # files of adjoining dates, so that a report's range skips the others
+            df = df.repartitionByRange("start_time").sortWithinPartitions("start_time")
         df.write.mode("errorifexists").parquet(path)
         frames[name] = spark.read.schema(SCHEMAS[name]).parquet(path)
     return TableSet(frames, version)

@@ -1,7 +1,7 @@
 """Operators checked against plain-Python versions on small rows built here.
 
-Narrow time bins force intervals across several bins, and a tiny per-task
-row limit forces the hot-key split, so the distributed paths are exercised.
+Narrow time bins force intervals across several bins, so the distributed
+paths are exercised.
 """
 
 from __future__ import annotations
@@ -19,8 +19,9 @@ from slotlens.operators.intervals import (
     split_by_hour,
 )
 from slotlens.operators.lifecycle import count_later, follow_chains
-from slotlens.operators.tiling import greedy_tile, tile_loop
+from slotlens.operators.tiling import greedy_tile
 from slotlens.plans.publishing import dense_index
+from tests.builders import tile_loop
 
 T0 = dt.datetime(2024, 3, 10, 11, 0)
 
@@ -60,16 +61,15 @@ def test_tiling_matches_loop_random(spark):
         assert got == want, seed
 
 
-def test_tiling_streams_large_islands_exactly(spark):
+def test_tiling_sweeps_long_islands_exactly(spark):
     # One long chain of mutually overlapping intervals forms a single island.
-    chain = [(5, 1000 + i, at(i * 7), at(i * 7 + 10)) for i in range(200)]
+    chain = [(5, 1000 + i, at(i * 7), at(i * 7 + 10)) for i in range(20_000)]
     rows = [r for r in _intervals(4) if r[3] >= r[2]] + chain
     df = spark.createDataFrame(rows, "k long, id long, s timestamp_ntz, e timestamp_ntz").repartition(4)
     want = sorted(r[1] for r in tile_loop(rows, order=lambda r: (r[2], r[1]), start=lambda r: r[2],
                                                end=lambda r: r[3]))
-    for limit in (1, 3, 50):
-        kept = greedy_tile(df, ["k"], "s", "e", [F.col("id")], bin_minutes=60, max_island_rows=limit)
-        assert sorted(r["id"] for r in kept.collect()) == want, limit
+    kept = greedy_tile(df, ["k"], "s", "e", [F.col("id")], bin_minutes=60)
+    assert sorted(r["id"] for r in kept.collect()) == want
 
 
 def test_tiling_is_idempotent_and_non_overlapping(spark):
@@ -150,12 +150,12 @@ def test_split_by_hour_drops_time_past_midnight(spark):
 
 def test_count_later_splits_hot_keys_exactly(spark):
     rng = random.Random(9)
-    events = [(rng.choice([1, 1, 1, 2]), i, rng.randrange(100), rng.choice([0, 1])) for i in range(300)]
-    probes = [(rng.choice([1, 2, 3]), 10_000 + i, rng.randrange(100)) for i in range(60)]
-    ev = spark.createDataFrame(events, "k long, _eid long, t long, good int")
-    pr = spark.createDataFrame(probes, "k long, _pid long, t long")
+    events = [(rng.choice([1, 1, 1, 2]), i, at(60 * rng.randrange(100)), rng.choice([0, 1])) for i in range(300)]
+    probes = [(rng.choice([1, 2, 3]), 10_000 + i, at(60 * rng.randrange(100))) for i in range(60)]
+    ev = spark.createDataFrame(events, "k long, _eid long, t timestamp_ntz, good int")
+    pr = spark.createDataFrame(probes, "k long, _pid long, t timestamp_ntz")
     got = {r["_pid"]: (r["_any"], r["_good"])
-           for r in count_later(pr, ev, ["k"], {"_any": F.lit(1), "_good": F.col("good")}, rows_per_task=7).collect()}
+           for r in count_later(pr, ev, ["k"], {"_any": F.lit(1), "_good": F.col("good")}).collect()}
     for k, pid, t in probes:
         later = [e for e in events if e[0] == k and e[2] > t]
         want = (len(later), sum(e[3] for e in later))
@@ -206,3 +206,10 @@ def test_time_arithmetic_ignores_session_zone(spark):
     want = [(dt.datetime.fromisoformat(v) - dt.datetime(1970, 1, 1)) // dt.timedelta(microseconds=1) for v in values]
     assert [r["us"] for r in rows] == want
     assert [r["m"] for r in rows] == [90, 90, 90, 90]
+
+
+def test_follow_chains_over_many_hops_and_into_a_circle(spark):
+    links = [(i, i + 1) for i in range(700)] + [(1000 + i, 1001 + i) for i in range(50)] + [(1050, 1030)]
+    df = spark.createDataFrame(links, "appt_id long, successor_id long")
+    got = sorted(tuple(r) for r in follow_chains(spark, df).select("appt_id", "hops", "last_id").collect())
+    assert got == [(0, 700, 700), (1000, 50, 1050)]

@@ -124,9 +124,10 @@ def test_day_drilldown_writes_one_document_per_provider(spark):
     assert {d["provider_id"] for d in docs} == providers and len(docs) == len(providers)
     rows_in_docs = {}
     for d in docs:
+        assert set(json.loads(d["doc"])) == set(counts)
         for report, rows in json.loads(d["doc"]).items():
             rows_in_docs[report] = rows_in_docs.get(report, 0) + len(rows)
-    assert rows_in_docs == {k: v for k, v in counts.items() if v}
+    assert rows_in_docs == counts
 
 
 def test_booking_bundle_encodes_providers_through_its_dictionary(spark):
