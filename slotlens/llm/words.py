@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 CHUNK_BYTES = 2 << 20
 MAX_CACHED_WORDS = 500_000
+PARTS = 64
 MARK = "\ue000"  # a private-use character
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
@@ -206,8 +207,11 @@ def text_slices(texts: pd.Series) -> Iterator[list[str]]:
 def first_per_group(rows: DataFrame, group: str, key: str, most: int) -> DataFrame:
     """At most ``most`` rows of each group, the same ones every run: those whose hashed key is lowest.
 
-    Spark keeps only ``most`` rows of a group per input task before it shuffles
-    them, so a hot group does not meet in one task.
+    They are first sought in PARTS parts of each group, so that a hot group
+    does not meet in one task.
     """
-    order = Window.partitionBy(group).orderBy(F.xxhash64(key), key)
-    return rows.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= most)
+    order = F.xxhash64(key)
+    for parts in ([group, F.pmod(order, F.lit(PARTS))], [group]):
+        rank = F.row_number().over(Window.partitionBy(*parts).orderBy(order, key))
+        rows = rows.withColumn("_rank", rank).where(F.col("_rank") <= most)
+    return rows
