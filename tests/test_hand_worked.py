@@ -143,9 +143,11 @@ def test_reschedule_recovery_finds_new_booking_and_refill(spark):
 
 
 def test_day_slot_supply_counts_the_local_day(spark):
-    day = CFG.as_of
+    day = CFG.drilldown_day
     t = doctor_tables(spark, [slot(at(5, day=day), 10), slot(at(6, day=day), 10, is_booked=1), slot(at(20, day=day), 10)])
-    assert all(r["provider_id"] == 1 for r in drilldown.day_slot_supply(t, CFG).collect())
+    # The last one starts at 01:30 on the next local day.
+    found = drilldown.day_slot_supply(t, Config(), None).collect()
+    assert sum(r["n"] for r in found) == 2 and {r["typ"] for r in found} == {"SC"}
 
 
 def test_therapy_slots_tile_without_overlap(spark):
