@@ -15,6 +15,7 @@ from itertools import chain
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -82,9 +83,18 @@ class WordIndex:
         the order of their new ids; whatever is held per word has to follow.
         """
         stayed = self._shrink() if len(self.index) > self.limit else None
-        split = [t.split() for t in texts]
-        counts = np.fromiter(map(len, split), np.int64, len(split))
-        ids = np.fromiter(map(self.index.__getitem__, chain.from_iterable(split)), np.int64, int(counts.sum()))
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
+        counts = pc.list_value_length(split).to_numpy(zero_copy_only=False).astype(np.int64)
+        # Only the distinct words of these texts are looked up one by one.
+        coded = split.flatten().dictionary_encode()
+        distinct, ids = coded.dictionary.view(pa.binary()).to_pylist(), coded.indices.to_numpy()
+        if b"" in distinct:  # what stands before leading and after trailing white space is no word
+            empty = distinct.index(b"")
+            solid = ids != empty
+            counts = np.diff(np.concatenate([[0], np.cumsum(solid)])[np.cumsum(counts)], prepend=0)
+            ids = ids[solid] - (ids[solid] > empty)
+            del distinct[empty]
+        ids = np.fromiter(map(self.index.__getitem__, distinct), np.int64, len(distinct))[ids]
         fresh, self.index.fresh = self.index.fresh, []
         now = np.bincount(ids, minlength=len(self.index))
         now[: len(self.uses)] += self.uses
