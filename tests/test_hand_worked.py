@@ -147,7 +147,7 @@ def test_day_slot_supply_counts_the_local_day(spark):
     t = doctor_tables(spark, [slot(at(5, day=day), 10), slot(at(6, day=day), 10, is_booked=1), slot(at(20, day=day), 10)])
     # The last one starts at 01:30 on the next local day.
     found = drilldown.day_slot_supply(t, Config(), None).collect()
-    assert sum(r["n"] for r in found) == 2 and {r["typ"] for r in found} == {"SC"}
+    assert sum(r["slots"] for r in found) == 2 and sum(r["booked"] for r in found) == 1 and {r["typ"] for r in found} == {"SC"}
 
 
 def test_therapy_slots_tile_without_overlap(spark):
