@@ -28,6 +28,7 @@ from slotlens.llm.words import bpe_coder, slices, utf8
 END_ID = 2
 SEGMENT_TOKENS = 1 << 20
 RUN = 1 << 15
+CACHED_WORDS = 1_000_000
 SEGMENTS = (
     "part int, first long, n_tokens long, doc_ids array<long>, doc_tokens array<long>, "
     "chunks array<binary>, marks array<binary>, ranks array<binary>"
@@ -83,7 +84,7 @@ def token_segments(docs: DataFrame, vocabulary: str, end_id: int = END_ID) -> Da
     """
 
     def segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder, part, first = bpe_coder(vocabulary), TaskContext.get().partitionId(), 0
+        coder, part, first = bpe_coder(vocabulary, CACHED_WORDS), TaskContext.get().partitionId(), 0
         end = np.array([end_id], np.uint32)
         docs, arrays, held = [], [], 0
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 CHUNK_BYTES = 2 << 20
-MAX_CACHED_WORDS = 500_000
+MAX_CACHED_WORDS = 600_000
 PARTS = 64
 MARK = "\ue000"  # a private-use character
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
@@ -149,10 +149,12 @@ class TokenCoder:
     Right for every tokenizer that never joins characters across white space.
     """
 
-    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], lower_case: bool = False) -> None:
+    def __init__(
+        self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], lower_case: bool = False, limit: int = MAX_CACHED_WORDS
+    ) -> None:
         self.encode = encode
         self.lower_case = lower_case
-        self.words = WordIndex()
+        self.words = WordIndex(limit)
         self.tokens = Ragged()
 
     def __call__(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -170,8 +172,11 @@ class TokenCoder:
 
 
 @lru_cache(maxsize=2)
-def bpe_coder(path: str) -> TokenCoder:
-    """One coder per Python worker for a vocabulary file of the tokenizers library that lower-cases."""
+def bpe_coder(path: str, limit: int = MAX_CACHED_WORDS) -> TokenCoder:
+    """One coder per Python worker for a vocabulary file of the tokenizers library that lower-cases.
+
+    A higher ``limit`` of cached words saves time and costs about 200 bytes a word.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
@@ -193,7 +198,7 @@ def bpe_coder(path: str) -> TokenCoder:
         keep[(ends[:, None] + np.arange(len(mark))).reshape(-1)] = False
         return ids[keep], np.diff(ends, prepend=-len(mark)) - len(mark)
 
-    return TokenCoder(encode, lower_case=True)
+    return TokenCoder(encode, lower_case=True, limit=limit)
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
