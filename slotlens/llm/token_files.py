@@ -29,6 +29,7 @@ END_ID = 2
 SEGMENT_TOKENS = 1 << 20
 RUN = 1 << 15
 CACHED_WORDS = 1_000_000
+SLICE_BYTES = 8 << 20
 SEGMENTS = (
     "part int, first long, n_tokens long, doc_ids array<long>, doc_tokens array<long>, "
     "chunks array<binary>, marks array<binary>, ranks array<binary>"
@@ -93,7 +94,7 @@ def token_segments(docs: DataFrame, vocabulary: str, end_id: int = END_ID) -> Da
             row = (part, first, held, docs, sizes, *encode_ids(np.concatenate(arrays)))
             return pa.RecordBatch.from_pylist([dict(zip(ARROW.names, row, strict=True))], schema=ARROW)
 
-        for batch in slices(batches):
+        for batch in slices(batches, size=SLICE_BYTES):
             flat, sizes = coder(batch.column("text").to_pylist())
             for doc, ids in zip(batch.column("doc_id").to_pylist(), np.split(flat, np.cumsum(sizes)[:-1]), strict=True):
                 docs.append(doc)

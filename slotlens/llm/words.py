@@ -36,16 +36,16 @@ def utf8(text: str = "text") -> Column:
     return F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text")
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of rows of about CHUNK_BYTES, so memory follows bytes and not rows."""
+def slices(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches into runs of rows of about ``size`` bytes, so memory follows bytes and not rows."""
     for batch in batches:
         if batch.num_rows == 0:
             continue
-        if batch.column(column).nbytes <= CHUNK_BYTES:
+        if batch.column(column).nbytes <= size:
             yield batch
             continue
         offsets = np.cumsum([len(x or "") for x in batch.column(column).to_pylist()])
-        cuts = np.unique(np.searchsorted(offsets, np.arange(0, offsets[-1] + CHUNK_BYTES, CHUNK_BYTES)))
+        cuts = np.unique(np.searchsorted(offsets, np.arange(0, offsets[-1] + size, size)))
         for a, b in zip([0, *cuts[cuts > 0]], [*cuts[cuts > 0], batch.num_rows], strict=True):
             if b > a:
                 yield batch.slice(a, b - a)
