@@ -7,6 +7,8 @@ from dataclasses import dataclass, field, replace
 
 # Reporting date used when a caller does not pass one.
 DEFAULT_AS_OF = dt.date(2024, 5, 5)
+# Forecasts look a week further: they start where the bookings of the reported weeks end.
+FORECAST_AS_OF = DEFAULT_AS_OF + dt.timedelta(days=7)
 
 
 @dataclass(frozen=True)

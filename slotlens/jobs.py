@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 import datetime as dt
 import hashlib
 
-from slotlens.config import Config
-from slotlens.plans import booking, drilldown, events, hours, metrics, publishing, risk, slots, therapy
+from slotlens.config import FORECAST_AS_OF, Config
+from slotlens.plans import booking, drilldown, events, forecast, hours, idle, metrics, publishing, risk, slots, therapy
 from slotlens.sources.snapshot import output_root, read_report, write_snapshot
-from slotlens.sources.tables import TableSet, load_tables, stage_tables
+from slotlens.sources.tables import TableSet, load_prior_tables, load_tables, stage_tables
 from slotlens.streaming import counts as streaming
 
 Plan = Callable[[TableSet, Config], DataFrame]
@@ -28,9 +28,9 @@ def _source_key(source) -> str:
     return hashlib.sha1(str(source).encode()).hexdigest()[:12]
 
 
-def _job(plan: Plan) -> Callable[..., DataFrame]:
+def _job(plan: Plan, default: Config = Config()) -> Callable[..., DataFrame]:
     def run(spark: SparkSession, source, config: Config | None = None) -> DataFrame:
-        return plan(load_tables(spark, source), config or Config())
+        return plan(load_tables(spark, source), config or default)
 
     run.__name__ = plan.__name__
     run.__qualname__ = plan.__name__
@@ -69,6 +69,8 @@ risk_by_hour = _job(risk.risk_by_hour)
 therapy_risk_cohorts = _job(risk.therapy_risk_cohorts)
 therapy_reschedule_matrix = _job(risk.therapy_reschedule_matrix)
 refill_lag = _job(risk.refill_lag)
+overbooking_forecast = _job(forecast.overbooking_forecast, Config(FORECAST_AS_OF))
+overbooking_backtest = _job(forecast.overbooking_backtest, Config(FORECAST_AS_OF))
 
 # Roster hours.
 doctor_block_minutes = _job(hours.doctor_block_minutes)
@@ -81,6 +83,7 @@ doctor_channel_capability = _job(hours.doctor_channel_capability)
 therapist_channel_capability = _job(hours.therapist_channel_capability)
 capacity_by_hour = _job(hours.capacity_by_hour)
 capacity_by_weekday = _job(hours.capacity_by_weekday)
+roster_idle_time = _job(idle.roster_idle_time)
 
 # Slot utilization.
 def _written(plan: Plan) -> Callable[..., DataFrame]:
@@ -163,6 +166,7 @@ day_drilldown = _publish(publishing.day_drilldown, "day_drilldown")
 week_drilldown = _publish(publishing.week_drilldown, "week_drilldown")
 publish_snapshot = _publish(publishing.publish_snapshot, "publish_snapshot")
 hourly_refresh = _publish(publishing.hourly_refresh, "hourly_refresh", staged=False)
+clinic_data_audit = _publish(publishing.clinic_data_audit, "clinic_data_audit", staged=False)
 publish_if_changed = _publish(publishing.publish_doctor_utilization_if_changed, "publish_if_changed", staged=False)
 
 
@@ -182,6 +186,15 @@ def snapshot_diff(spark: SparkSession, source, config: Config | None = None, lat
     return publishing.risk_cohorts_diff(load_tables(spark, source), cfg, later_cfg)
 
 
+def provider_week_payload_diff(spark: SparkSession, source, config: Config | None = None) -> DataFrame:
+    """Rows of each provider's week drill-down that changed since the last publish.
+
+    ``source`` also holds the tables as that publish saw them, as ``prior_<table>``.
+    """
+    tables = load_tables(spark, source)
+    return publishing.week_drilldown_changes(tables, load_prior_tables(spark, source, tables), config or Config())
+
+
 # Streaming counts over the appointments table of ``source`` (or ``stream_source``).
 def _stream(plan: Plan, purpose: str) -> Callable[..., DataFrame]:
     def run(

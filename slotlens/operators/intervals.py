@@ -132,6 +132,24 @@ def clipped_minutes(a_start: str | Column, a_end: str | Column, b_start: str | C
     )
 
 
+def clip_to_reach(blockers: DataFrame, blocks: DataFrame, keys: list[str]) -> DataFrame:
+    """Blockers as ``keys, _bs, _be``, cut to the time from the key's first block to its last.
+
+    One that reaches far into the future then touches no more bins than the blocks do.
+    A microsecond is left on both sides, so that empty blocks at either end keep their blockers.
+    """
+    instant = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(0.000001))
+    low, high = F.least("start_time", "end_time"), F.greatest("start_time", "end_time")
+    spans = blocks.groupBy(*keys).agg((F.min(low) - instant).alias("_low"), (F.max(high) + instant).alias("_high"))
+    near = blockers.join(spans, keys).where((F.col("start_time") < F.col("_high")) & (F.col("end_time") > F.col("_low")))
+    forward = F.col("end_time") > F.col("start_time")
+    return near.select(
+        *keys,
+        F.when(forward, F.greatest("start_time", "_low")).otherwise(F.col("start_time")).alias("_bs"),
+        F.when(forward, F.least("end_time", "_high")).otherwise(F.col("end_time")).alias("_be"),
+    )
+
+
 def capped_overlap(
     blocks: DataFrame,
     blockers: DataFrame,
@@ -144,16 +162,7 @@ def capped_overlap(
     any extra columns, which are kept. Blocks without a blocker have no row.
     Overlapping blockers each count: this is a capped sum, not a union.
     """
-    low, high = F.least("start_time", "end_time"), F.greatest("start_time", "end_time")
-    spans = blocks.groupBy(*keys).agg(F.min(low).alias("_low"), F.max(high).alias("_high"))
-    # A blocker counts only where there are blocks, however far it reaches.
-    forward = F.col("end_time") > F.col("start_time")
-    b = blockers.join(spans, keys).where((F.col("start_time") < F.col("_high")) & (F.col("end_time") > F.col("_low")))
-    b = b.select(
-        *keys,
-        F.when(forward, F.greatest("start_time", "_low")).otherwise(F.col("start_time")).alias("_bs"),
-        F.when(forward, F.least("end_time", "_high")).otherwise(F.col("end_time")).alias("_be"),
-    )
+    b = clip_to_reach(blockers, blocks, keys)
     pairs = overlap_pairs(blocks, b, keys, "start_time", "end_time", "_bs", "_be", bin_minutes)
     extra = [c for c in blocks.columns if c not in keys]
     per_block = pairs.groupBy(*keys, *extra).agg(

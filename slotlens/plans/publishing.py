@@ -8,14 +8,16 @@ position encode providers with a dense dictionary written alongside.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slotlens.config import Config
 from slotlens.operators.lifecycle import cut_lineage
-from slotlens.plans import booking, drilldown, hours, risk, slots, therapy
+from slotlens.plans import audit, booking, drilldown, hours, risk, slots, therapy
 from slotlens.plans.base import restrict_to
-from slotlens.sources.snapshot import publish_if_changed, read_manifest, snapshot_diff, write_snapshot
+from slotlens.sources.snapshot import publish_if_changed, read_manifest, read_report, snapshot_diff, write_snapshot
 from slotlens.sources.tables import TableSet, table_counts
 
 POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
@@ -240,6 +242,36 @@ def week_drilldown(t: TableSet, cfg: Config, out: str, providers=None) -> DataFr
     return _publish_drilldown(t, cfg, out, "week_drilldown", week_reports(t, cfg, providers))
 
 
+# Columns of the week drill-down reports, side by side.
+WEEK_COLUMNS = {
+    "name": "string", "code": "string", "program": "string", "status": "string", "dt": "date", "hr": "int",
+    "typ": "string", "dur": "bigint", "mins": "bigint", "n": "bigint", "slots": "bigint", "booked": "bigint",
+    "locality": "string", "city": "string", "label": "string",
+}
+
+
+def week_rows(t: TableSet, cfg: Config) -> DataFrame:
+    """All rows of the week drill-down reports in one table; columns that a report lacks are NULL."""
+    parts = []
+    for report, df in week_reports(t, cfg).items():
+        own = [(F.col(c) if c in df.columns else F.lit(None)).cast(kind).alias(c) for c, kind in WEEK_COLUMNS.items()]
+        parts.append(df.select("provider_id", F.lit(report).alias("report"), *own))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def week_drilldown_changes(t: TableSet, before: TableSet, cfg: Config) -> DataFrame:
+    """Rows added to and removed from each provider's week drill-down since ``before``; a changed row shows as both."""
+    changes = snapshot_diff(week_rows(before, cfg), week_rows(t, cfg))
+    return changes.select("provider_id", "report", "side", *WEEK_COLUMNS)
+
+
+def clinic_data_audit(t: TableSet, cfg: Config, out: str) -> DataFrame:
+    """Write faulty source rows to a quarantine table and return their number per table and fault."""
+    spark = t.providers.sparkSession
+    write_snapshot(spark, {"quarantine": audit.faulty_rows(t, cfg)}, out, "clinic_data_audit", cfg.as_of, t.version)
+    return audit.fault_counts(read_report(spark, out, "clinic_data_audit", "quarantine"))
+
+
 def provider_payloads(t: TableSet, cfg: Config) -> DataFrame:
     """Each provider's week appointment rows as one JSON array, sorted by dt, hr, code, program, status."""
     w = drilldown.week_appointments(t, cfg)

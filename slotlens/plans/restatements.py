@@ -70,6 +70,9 @@ RESTATED_SQL: dict[str, str] = {
     "therapy_booking_bundle": "publishing_therapy_booking_bundle_counts.sql",
     "week_drilldown": "publishing_week_drilldown_counts.sql",
     "refill_lag": "risk_refill_lag.sql",
+    "overbooking_forecast": "forecast_overbooking_forecast.sql",
+    "overbooking_backtest": "forecast_overbooking_backtest.sql",
+    "clinic_data_audit": "audit_clinic_data_audit.sql",
 }
 
 _INCLUDE = re.compile(r"@(\w+)@")

@@ -17,7 +17,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
@@ -105,10 +105,23 @@ def snapshot_diff(old: DataFrame, new: DataFrame, ignore: tuple[str, ...] = ())
     ``ignore`` (such as an update stamp) take no part.
     """
     cols = [c for c in new.columns if c not in ignore]
-    o, n = old.select(*cols), new.select(*cols)
-    added = n.exceptAll(o).select(F.lit("added").alias("side"), *cols)
-    removed = o.exceptAll(n).select(F.lit("removed").alias("side"), *cols)
-    return added.unionByName(removed)
+    changed = _signed_counts(old, new, cols).where(F.col("_n") != 0)
+    side = F.when(F.col("_n") > 0, "added").otherwise("removed")
+    return _repeated(changed, F.abs("_n")).select(side.alias("side"), *cols)
+
+
+def _signed_counts(old: DataFrame, new: DataFrame, cols: list[str]) -> DataFrame:
+    """Each distinct row with ``_n``: its copies in ``new`` less those in ``old``."""
+    both = new.select(*cols, F.lit(1).alias("_n")).unionByName(old.select(*cols, F.lit(-1).alias("_n")))
+    return both.groupBy(*cols).agg(F.sum("_n").alias("_n"))
+
+
+def _repeated(df: DataFrame, times: Column, chunk: int = 10_000) -> DataFrame:
+    """Each row ``times`` times, made in chunks so that no long array is held."""
+    chunks = df.withColumn("_left", F.explode(F.sequence(times, F.lit(1).cast("long"), F.lit(-chunk).cast("long"))))
+    return chunks.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.least("_left", F.lit(chunk))))).drop(
+        "_left", "_copy"
+    )
 
 
 def publish_if_changed(
@@ -130,8 +143,7 @@ def publish_if_changed(
         added, removed, changed = df.count(), 0, True
     else:
         cols = [c for c in df.columns if c not in ignore]
-        old = read_report(spark, root, name, name).select(*cols, F.lit(-1).alias("_n"))
-        signed = df.select(*cols, F.lit(1).alias("_n")).unionByName(old).groupBy(*cols).agg(F.sum("_n").alias("_n"))
+        signed = _signed_counts(read_report(spark, root, name, name), df, cols)
         more, less = F.greatest(F.col("_n"), F.lit(0)), F.greatest(-F.col("_n"), F.lit(0))
         added, removed = signed.agg(F.coalesce(F.sum(more), F.lit(0)), F.coalesce(F.sum(less), F.lit(0))).first()
         changed = added + removed > 0

@@ -98,6 +98,18 @@ def load_tables(
     return TableSet(frames, version)
 
 
+# Tables kept as the last publish saw them, each as ``prior_<name>``.
+PRIOR_TABLES = ("providers", "type_configs", "block_type_maps", "roster_slots", "appointments")
+
+
+def load_prior_tables(spark: SparkSession, source: str | dict[str, DataFrame], current: TableSet) -> TableSet:
+    """``current`` with the prior tables in place of those they are named after."""
+    if isinstance(source, dict):
+        source = {name: source[f"prior_{name}"] for name in PRIOR_TABLES}
+        return current.replace(**load_tables(spark, source, names=PRIOR_TABLES).frames)
+    return current.replace(**{name: read_table(spark, _path(source, f"prior_{name}"), name) for name in PRIOR_TABLES})
+
+
 def stage_tables(spark: SparkSession, tables: TableSet, root: str, version: str | None = None) -> TableSet:
     """Write typed copies under ``root/<version>/<table>`` and reopen them.
 
