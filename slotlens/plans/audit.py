@@ -58,7 +58,7 @@ def _with_blocks(t: TableSet, slots: DataFrame) -> DataFrame:
 def _with_shrunk(t: TableSet, slots: DataFrame, cfg: Config) -> DataFrame:
     """Add whether a live non-bookable block of the provider overlaps the slot."""
     span = ["provider_id", "start_time", "end_time"]
-    spans = slots.select(*span).distinct()
+    spans = t.roster_slots.select(*span).distinct()
     closed = t.appointment_blocks.where(R.live() & (F.col("is_bookable") == 0)).select(*span).distinct()
     closed = clip_to_reach(closed, spans, ["provider_id"]).distinct()
     pairs = overlap_pairs(spans, closed, ["provider_id"], "start_time", "end_time", "_bs", "_be", cfg.range_bin_minutes)
