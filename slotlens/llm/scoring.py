@@ -1,10 +1,15 @@
 """Language-model scores of whole documents.
 
-A word's probability is that of its kind, predicted from the words before it,
-times its share of that kind in the training documents. The kind is the word's
-last subword, which tells function words, endings and so languages apart. A
-small causal self-attention model predicts it; its windows overlap, so every
-word is scored once and, but for a document's first words, with context.
+A document is the row of its words' subwords and an end. A small causal
+self-attention model predicts each subword from those before it; its windows
+overlap, so every subword is scored once and, but for a document's first ones,
+with context. Frequent subwords are predicted outright, others by their group
+and then within it, which costs little and still gives every subword its own
+probability.
+
+The model learns from all training documents. In each pass every task trains
+the model on its own documents, and the mean of these models, weighted by
+subwords, starts the next pass. Only that mean leaves the executors.
 
 Word counts come from the whole corpus and no part of them has to fit in one
 place. Documents are read in bundles, and each bundle numbers its own distinct
@@ -27,21 +32,23 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from slotlens.llm.storage import saved
-from slotlens.llm.words import WordIndex, slices, utf8
+from slotlens.llm.words import Ragged, WordIndex, end_to_end, slices, utf8
 
-KINDS = 128
+COMMON, GROUP = 64, 256  # subwords predicted outright, and in each group of the others
 WIDTH = 16
 WINDOW = 64
 CONTEXT = 16
-BATCH = 64
-STEPS = 1500
-SAMPLE_DOCS = 1000
+BATCH, SCORED = 64, 16  # windows learned from and scored at a time
+RATES = (0.01, 0.003)  # learning rate of each pass
+LEAST_STEPS = 750  # in a pass; fewer documents are gone through more often
+TASK_PIECES = 1 << 22  # subwords that a task learns from before models are averaged
+PART = 1 << 12
 BUNDLE_WORDS = 1 << 20
 FOLDS, HELD_OUT = 7, 2
 END = b"\n"  # no word can be this
 BUNDLES = (
     "bundle long, doc_ids array<long>, held_out array<boolean>, sizes array<long>, words binary, "
-    "entries array<struct<word: long, times: long, piece: int>>"
+    "pieces binary, lengths binary, entries array<struct<word: long, times: long>>"
 )
 SCORES = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
@@ -50,53 +57,91 @@ SCORES = (
 
 @dataclass(frozen=True)
 class AttentionModel:
-    """Parameters by name; see ``forward``."""
+    """Parameters by name; see ``forward`` and ``choices``."""
 
     p: dict[str, np.ndarray]
 
-    def log_probabilities(self, before: np.ndarray, target: np.ndarray) -> np.ndarray:
-        """Natural log probability of each target kind given the kinds before it in its window."""
-        logits = forward(self.p, before)[-1]
-        picked = np.take_along_axis(logits, target[..., None], 2)[..., 0]
-        return picked - np.log(np.exp(logits).sum(axis=2))
+    def log_probabilities(self, before: np.ndarray, target: np.ndarray, used: np.ndarray | None = None) -> np.ndarray:
+        """Natural log probability of each target given what is before it in its window; of the ``used`` ones in a row, if given."""
+        hidden = forward(self.p, before)[-1]
+        if used is not None:
+            return choices(self.p, hidden[used], target[used])[0]
+        return choices(self.p, hidden.reshape(-1, WIDTH), target.reshape(-1))[0].reshape(target.shape)
 
 
 def forward(p: dict[str, np.ndarray], before: np.ndarray) -> tuple[np.ndarray, ...]:
-    """One causal self-attention layer over windows of kinds; all steps, logits last."""
+    """One causal self-attention layer over windows of subwords; all steps, the hidden state last."""
     length = before.shape[1]
     x = p["kind"][before] + p["place"][:length]
     q, k, v = x @ p["q"], x @ p["k"], x @ p["v"]
-    seen = np.exp(np.minimum(q @ k.transpose(0, 2, 1), 30)) * np.tri(length, dtype=np.float32)
+    seen = q @ k.transpose(0, 2, 1)
+    np.exp(np.minimum(seen, 30, out=seen), out=seen)
+    seen *= np.tri(length, dtype=np.float32)
     seen /= seen.sum(axis=2, keepdims=True)
     drawn = seen @ v
-    hidden = np.tanh(x + drawn @ p["o"])
-    return x, q, k, v, seen, drawn, hidden, hidden @ p["out"] + p["bias"]
+    return x, q, k, v, seen, drawn, np.tanh(x + drawn @ p["o"])
+
+
+def choices(
+    p: dict[str, np.ndarray], hidden: np.ndarray, target: np.ndarray, learn: bool = False
+) -> tuple[np.ndarray, np.ndarray, dict[str, np.ndarray]]:
+    """Log probability of each target; to learn, also the gradients of their negative sum by hidden state and parameters."""
+    found, back, g = np.zeros(len(target), hidden.dtype), np.zeros_like(hidden) if learn else hidden, {}
+    if learn:
+        g = {name: np.zeros_like(p[name]) for name in ("out", "bias", "rare", "rare_bias")}
+
+    def choose(rows: np.ndarray | slice, at: np.ndarray, out: np.ndarray, bias: np.ndarray) -> tuple[np.ndarray, np.ndarray] | None:
+        h = hidden[rows]
+        odds, each = h @ out, np.arange(len(at))
+        odds += bias
+        picked = odds[each, at]
+        np.exp(odds, out=odds)
+        total = odds.sum(axis=1)
+        found[rows] += picked - np.log(total)
+        if not learn:
+            return None
+        odds /= total[:, None]
+        odds[each, at] -= 1
+        back[rows] += odds @ out.T
+        return h.T @ odds, odds.sum(axis=0)
+
+    group, member = np.divmod(target - COMMON, GROUP)
+    if d := choose(slice(None), np.where(group < 0, target, COMMON + group), p["out"], p["bias"]):
+        g["out"], g["bias"] = d
+    for i in np.unique(group[group >= 0]):
+        rows = np.flatnonzero(group == i)
+        if d := choose(rows, member[rows], p["rare"][i], p["rare_bias"][i]):
+            g["rare"][i], g["rare_bias"][i] = d
+    return found, back, g
 
 
 def gradients(p: dict[str, np.ndarray], before: np.ndarray, target: np.ndarray, used: np.ndarray) -> dict[str, np.ndarray]:
     """Gradient of the mean negative log probability over the ``used`` places."""
-    x, q, k, v, seen, drawn, hidden, logits = forward(p, before)
-    d = np.exp(logits)
-    d /= d.sum(axis=2, keepdims=True)
-    np.put_along_axis(d, target[..., None], np.take_along_axis(d, target[..., None], 2) - 1, 2)
-    d *= used[..., None] / max(used.sum(), 1)
+    x, q, k, v, seen, drawn, hidden = forward(p, before)
+    used, d_hidden = used > 0, np.zeros_like(hidden)
+    _, back, g = choices(p, hidden[used], target[used], learn=True)
+    n = max(len(back), 1)
+    d_hidden[used] = back / n
+    g = {name: d / n for name, d in g.items()}
 
     def outer(a: np.ndarray, b: np.ndarray) -> np.ndarray:
         return a.reshape(-1, a.shape[-1]).T @ b.reshape(-1, b.shape[-1])
 
-    g = {"out": outer(hidden, d), "bias": d.sum(axis=(0, 1))}
-    d_sum = (d @ p["out"].T) * (1 - hidden * hidden)
+    d_sum = d_hidden * (1 - hidden * hidden)
     g["o"] = outer(drawn, d_sum)
     d_drawn = d_sum @ p["o"].T
     d_seen = d_drawn @ v.transpose(0, 2, 1)
-    d_fit = seen * (d_seen - (d_seen * seen).sum(axis=2, keepdims=True))
+    d_seen -= (d_drawn * drawn).sum(axis=2, keepdims=True)
+    d_fit = np.multiply(d_seen, seen, out=d_seen)
     d_q, d_k, d_v = d_fit @ k, d_fit.transpose(0, 2, 1) @ q, seen.transpose(0, 2, 1) @ d_drawn
     g |= {"q": outer(x, d_q), "k": outer(x, d_k), "v": outer(x, d_v)}
     d_x = d_sum + d_q @ p["q"].T + d_k @ p["k"].T + d_v @ p["v"].T
     g["place"] = np.zeros_like(p["place"])
     g["place"][: before.shape[1]] = d_x.sum(axis=0)
     g["kind"] = np.zeros_like(p["kind"])
-    np.add.at(g["kind"], before.reshape(-1), d_x.reshape(-1, d_x.shape[-1]))
+    order = np.argsort(before, axis=None, kind="stable")
+    kinds, first = np.unique(before.reshape(-1)[order], return_index=True)
+    g["kind"][kinds] = np.add.reduceat(d_x.reshape(-1, WIDTH)[order], first, axis=0)
     return g
 
 
@@ -115,34 +160,55 @@ def windows(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, scored
 
 
-def kinds_before(kinds: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The kind before each place; KINDS stands before a document."""
-    before = np.concatenate([[KINDS], kinds[:-1]])
-    before[np.cumsum(sizes) - sizes] = KINDS
+def kinds_before(kinds: np.ndarray, sizes: np.ndarray, start: int) -> np.ndarray:
+    """The kind before each place; ``start`` stands before a document."""
+    before = np.concatenate([[start], kinds[:-1]])
+    before[np.cumsum(sizes) - sizes] = start
     return before
 
 
-def train_attention(kinds: np.ndarray, sizes: np.ndarray, steps: int = STEPS) -> AttentionModel:
-    """Fit by Adam on random windows of documents given as kinds in a row; every size is at least 1."""
-    rng = np.random.default_rng(0)
-    shapes = {"kind": (KINDS + 1, WIDTH), "place": (WINDOW, WIDTH), "out": (WIDTH, KINDS)}
+def first_model(times: np.ndarray) -> dict[str, np.ndarray]:
+    """Parameters to start from: every kind is as likely as its count in ``times``, most frequent first, has it."""
+    rng, groups = np.random.default_rng(0), max(-(-(len(times) - COMMON) // GROUP), 0)
+    shapes = {"kind": (len(times) + 1, WIDTH), "place": (WINDOW, WIDTH), "out": (WIDTH, COMMON + groups), "rare": (groups, WIDTH, GROUP)}
     shapes |= {name: (WIDTH, WIDTH) for name in "qkvo"}
     p = {name: rng.normal(0, 0.3, shape).astype(np.float32) for name, shape in shapes.items()}
-    common = np.bincount(kinds, minlength=KINDS) + 0.1
+    held = np.full(COMMON + groups * GROUP, 1e-9)
+    held[: len(times)] = times
+    rare = held[COMMON:].reshape(groups, GROUP)
+    common = np.concatenate([held[:COMMON], rare.sum(axis=1)])
     p["bias"] = np.log(common / common.sum()).astype(np.float32)
-    mean = {name: np.zeros_like(v) for name, v in p.items()}
-    square = {name: np.zeros_like(v) for name, v in p.items()}
-    before, (starts, scored) = kinds_before(kinds, sizes), windows(sizes)
-    for step in range(1, steps + 1 if len(kinds) else 1):
-        pick = rng.integers(0, len(starts), BATCH)
-        at = np.minimum(starts[pick, None] + np.arange(WINDOW), len(kinds) - 1)
-        rate = 0.01 * (1 - step / (steps + 1))
-        for name, g in gradients(p, before[at], kinds[at], scored[pick].astype(np.float32)).items():
-            mean[name] += 0.1 * (g - mean[name])
-            square[name] += 0.01 * (g * g - square[name])
-            size = np.sqrt(square[name] / (1 - 0.99**step)) + 1e-8
-            p[name] = (p[name] - rate * mean[name] / (1 - 0.9**step) / size).astype(np.float32)
-    return AttentionModel(p)
+    p["rare_bias"] = np.log(rare / rare.sum(axis=1, keepdims=True)).astype(np.float32)
+    return p
+
+
+class Trainer:
+    """Adam on windows of documents."""
+
+    def __init__(self, p: dict[str, np.ndarray], rate: float) -> None:
+        self.p, self.rate, self.steps = dict(p), rate, 0
+        self.mean = {name: np.zeros_like(v) for name, v in p.items()}
+        self.square = {name: np.zeros_like(v) for name, v in p.items()}
+        self.rng = np.random.default_rng(0)
+
+    def learn(self, kinds: np.ndarray, sizes: np.ndarray, times: int = 1) -> None:
+        """Go ``times`` times through all windows of documents given as kinds in a row; every size is at least 1."""
+        before, (starts, scored) = kinds_before(kinds, sizes, len(self.p["kind"]) - 1), windows(sizes)
+        for _ in range(times):
+            order = self.rng.permutation(len(starts))
+            for first in range(0, len(order), BATCH):
+                pick = order[first : first + BATCH]
+                at = np.minimum(starts[pick, None] + np.arange(WINDOW), len(kinds) - 1)
+                self.step(gradients(self.p, before[at], kinds[at], scored[pick]))
+
+    def step(self, g: dict[str, np.ndarray]) -> None:
+        self.steps += 1
+        for name, d in g.items():
+            mean, square = self.mean[name], self.square[name]
+            mean += 0.1 * (d - mean)
+            square += 0.01 * (d * d - square)
+            size = np.sqrt(square / (1 - 0.99**self.steps)) + 1e-5
+            self.p[name] = (self.p[name] - self.rate / (1 - 0.9**self.steps) * mean / size).astype(np.float32)
 
 
 @lru_cache(maxsize=1)
@@ -150,10 +216,16 @@ def _pieces(vocabulary: str) -> SentencePieceProcessor:
     return SentencePieceProcessor(model_file=vocabulary)
 
 
-def last_pieces(vocabulary: str, words: list[bytes]) -> np.ndarray:
-    """The last subword id of each word; END has 0, as has a word that the vocabulary drops."""
-    encoded = _pieces(vocabulary).encode([w.decode("utf-8", "replace") for w in words], num_threads=1)
-    return np.array([x[-1] if x and w != END else 0 for x, w in zip(encoded, words, strict=True)], np.int32)
+def word_pieces(vocabulary: str, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Subword ids of all words in a row and their number per word.
+
+    END has an id of its own, the size of the vocabulary; a word that the
+    vocabulary drops counts as one unknown subword.
+    """
+    pieces = _pieces(vocabulary)
+    end, unknown = [pieces.GetPieceSize()], [pieces.unk_id()]
+    encoded = pieces.encode([w.decode("utf-8", "replace") for w in words], num_threads=1)
+    return end_to_end([end if w == END else x or unknown for x, w in zip(encoded, words, strict=True)])
 
 
 def to_planes(ids: np.ndarray) -> bytes:
@@ -185,20 +257,19 @@ def bundle_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
                 [
                     pa.array(np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)).view(np.int64)),
                     pa.array(times.astype(np.int64)),
-                    pa.array(last_pieces(vocabulary, words)),
                 ],
-                names=["word", "times", "piece"],
+                names=["word", "times"],
             )
             columns = [
                 pa.array([number]),
                 _one_list(pa.concat_arrays([h[0] for h in held])),
                 _one_list(pa.array(outside)),
                 _one_list(pa.array(sizes)),
-                pa.array([to_planes(ids)], pa.binary()),
+                *[pa.array([to_planes(x)], pa.binary()) for x in (ids, *word_pieces(vocabulary, words))],
                 _one_list(entries),
             ]
             return pa.RecordBatch.from_arrays(
-                columns, names=["bundle", "doc_ids", "held_out", "sizes", "words", "entries"]
+                columns, names=["bundle", "doc_ids", "held_out", "sizes", "words", "pieces", "lengths", "entries"]
             )
 
         for batch in slices(batches):
@@ -218,17 +289,94 @@ def bundle_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     return docs.select("doc_id", outside.alias("held_out"), utf8()).mapInArrow(bundle, BUNDLES)
 
 
-def learn_attention(docs: DataFrame, vocabulary: str, kind_of: np.ndarray) -> AttentionModel:
-    """Train on SAMPLE_DOCS training documents, the same ones every run."""
-    key = F.col("doc_id").cast("string").cast("binary")
-    rows = docs.where(F.crc32(key) % FOLDS != HELD_OUT).select(F.col("doc_id").alias("key"))
-    chosen = rows.orderBy(F.xxhash64("key"), "key").limit(SAMPLE_DOCS)
-    texts = docs.select("doc_id", utf8()).join(F.broadcast(chosen), F.col("doc_id") == F.col("key")).collect()
-    texts = [bytes(r["text"]).lower().split() + [END] for r in sorted(texts, key=lambda r: (r["doc_id"], r["text"]))]
-    distinct = list({w: None for t in texts for w in t})
-    kind = dict(zip(distinct, kind_of[last_pieces(vocabulary, distinct)], strict=True)) | {END: 0}
-    kinds = np.array([kind[w] for t in texts for w in t], np.int64)
-    return train_attention(kinds, np.array([len(t) for t in texts], np.int64))
+def bundle_pieces(row: dict[str, pa.Array], used: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The subwords of a bundle's documents, or of the ``used`` ones, in a row, and their number per document."""
+    ids, sizes = from_planes(row["words"][0].as_py()), row["sizes"].flatten().to_numpy()
+    if used is not None:
+        ids, sizes = ids[np.repeat(used, sizes)], sizes[used]
+    held = Ragged()
+    held.append(from_planes(row["pieces"][0].as_py()), from_planes(row["lengths"][0].as_py()).astype(np.int64))
+    pieces, lengths = held.gather(ids)
+    return pieces, np.add.reduceat(lengths, np.cumsum(sizes) - sizes) if len(sizes) else sizes
+
+
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict[str, pa.Array]]:
+    for batch in batches:
+        for row in range(batch.num_rows):
+            yield {name: batch.column(name).slice(row, 1) for name in batch.schema.names}
+
+
+def training_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The subwords of training documents and their number per document, small bundles together."""
+    held, total = [], 0
+    for row in _rows(batches):
+        used = ~np.array(row["held_out"][0].as_py(), bool)
+        held.append(bundle_pieces(row, used))
+        total += len(held[-1][0])
+        if total >= BUNDLE_WORDS:
+            yield tuple(map(np.concatenate, zip(*held, strict=True)))
+            held, total = [], 0
+    if total:
+        yield tuple(map(np.concatenate, zip(*held, strict=True)))
+
+
+def count_pieces(bundles: DataFrame, size: int) -> np.ndarray:
+    """How often each of ``size`` subwords occurs in the training documents."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        times = np.zeros(size, np.int64)
+        for pieces, _ in training_pieces(batches):
+            times += np.bincount(pieces, minlength=size)
+        some = np.flatnonzero(times)
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(times[some])], names=["piece", "times"])
+
+    found, times = bundles.mapInArrow(count, "piece long, times long"), np.zeros(size, np.int64)
+    for r in found.groupBy("piece").agg(F.sum("times").alias("times")).collect():
+        times[r["piece"]] = r["times"]
+    return times
+
+
+def learn_attention(bundles: DataFrame, kind_of: np.ndarray, times: np.ndarray) -> AttentionModel:
+    """Train on all training documents; ``times`` has the count of each kind."""
+    p, bundles = first_model(times), bundles.coalesce(int(times.sum()) // TASK_PIECES + 1)
+    again = max(1, round(LEAST_STEPS * BATCH * (WINDOW - CONTEXT) / times.sum()))
+    for rate in RATES:
+        p = _one_pass(bundles, kind_of, p, rate, min(again, LEAST_STEPS))
+    return AttentionModel(p)
+
+
+def _one_pass(bundles: DataFrame, kind_of: np.ndarray, p: dict[str, np.ndarray], rate: float, again: int) -> dict[str, np.ndarray]:
+    """The mean of the models that the tasks make of ``p``, weighted by their subwords."""
+
+    def train(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trainer, weight = Trainer(p, rate), 0
+        for pieces, sizes in training_pieces(batches):
+            trainer.learn(kind_of[pieces], sizes, again)
+            weight += len(pieces)
+        if weight:
+            flat = np.concatenate([trainer.p[name].reshape(-1) for name in p])
+            parts = [flat[i : i + PART].tobytes() for i in range(0, len(flat), PART)]
+            columns = [np.arange(len(parts)), np.full(len(parts), TaskContext.get().partitionId()), np.full(len(parts), weight)]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(parts)], names=["part", "task", "weight", "numbers"])
+
+    def mean(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[int, np.ndarray] = {}
+        weights: dict[int, int] = {}
+        for batch in batches:
+            for part, weight, numbers in zip(*(batch.column(c).to_pylist() for c in ("part", "weight", "numbers")), strict=True):
+                total[part] = total.get(part, 0) + weight * np.frombuffer(numbers, np.float32).astype(float)
+                weights[part] = weights.get(part, 0) + weight
+        found = [(x / weights[part]).astype(np.float32).tobytes() for part, x in total.items()]
+        yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int64()), pa.array(found, pa.binary())], names=["part", "numbers"])
+
+    models = bundles.mapInArrow(train, "part long, task long, weight long, numbers binary")
+    models = models.repartition("part").sortWithinPartitions("part", "task")
+    found = sorted(models.mapInArrow(mean, "part long, numbers binary").collect())
+    if not found:
+        return p
+    flat = np.frombuffer(b"".join(bytes(r["numbers"]) for r in found), np.float32)
+    ends = np.cumsum([v.size for v in p.values()])
+    return {name: x.reshape(v.shape) for (name, v), x in zip(p.items(), np.split(flat, ends[:-1]), strict=True)}
 
 
 def score_documents(spark: SparkSession, docs: DataFrame, vocabulary: str) -> DataFrame:
@@ -236,70 +384,64 @@ def score_documents(spark: SparkSession, docs: DataFrame, vocabulary: str) -> Da
 
     Documents whose crc32(doc_id) mod 7 is 2 are held out, all others are
     learned from. Tokens are lower-cased words and one end. ``base_score`` is
-    the log10 probability under add-one word frequencies, ``score`` that under
-    the attention model. Null and empty texts hold just the end. Distinct words
+    the log10 probability under add-one word frequencies, ``score`` that of all
+    subwords under the attention model. Null and empty texts hold just the end. Distinct words
     are told apart by a 64-bit hash.
     """
     bundles = saved(spark, bundle_documents(docs, vocabulary), "bundles")
     entries = bundles.select("bundle", F.posexplode("entries").alias("at", "entry")).select("bundle", "at", "entry.*")
-    counts = entries.groupBy("word").agg(F.sum("times").alias("times"), F.max("piece").alias("piece"))
+    counts = entries.groupBy("word").agg(F.sum("times").alias("times"))
     counts = saved(spark, counts, "word-counts")
-    # One row per subword of the vocabulary, whatever the size of the corpus.
-    by_piece = counts.groupBy("piece").agg(
-        F.sum("times").alias("times"), F.sum((F.col("times") > 0).cast("long")).alias("types")
-    )
-    rows = by_piece.orderBy(F.col("times").desc(), "piece").collect()
-    total, types = sum(r["times"] for r in rows), sum(r["types"] for r in rows)
-    kind_of = np.full(_pieces(vocabulary).GetPieceSize(), KINDS - 1, np.int64)
-    kind_of[0] = 0
-    for kind, r in enumerate([r for r in rows if r["piece"] != 0][: KINDS - 2]):
-        kind_of[r["piece"]] = kind + 1
-    # Add-one counts within a kind, with one unseen word to each kind.
-    mass = np.ones(KINDS)
-    for r in rows:
-        mass[kind_of[r["piece"]]] += r["times"] + r["types"]
-    model = learn_attention(docs, vocabulary, kind_of)
+    seen = counts.agg(F.sum("times").alias("times"), F.sum((F.col("times") > 0).cast("long")).alias("types")).first()
+    total, types = seen["times"] or 0, seen["types"] or 0
+    size = _pieces(vocabulary).GetPieceSize() + 1
+    learned = bundles.select("held_out", "sizes", "words", "pieces", "lengths")
+    times = count_pieces(learned, size)
+    # Kinds are subwords by falling count; those never seen are told apart by nothing and share the last kind evenly.
+    order, n_seen = np.argsort(-times, kind="stable"), int((times > 0).sum())
+    kind_of = np.full(size, n_seen, np.int64)
+    kind_of[order[:n_seen]] = np.arange(n_seen)
+    model = learn_attention(learned, kind_of, np.append(times[order[:n_seen]], 1))
+    share = np.log(max(size - n_seen, 1))
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                one = {name: batch.column(name).slice(row, 1) for name in batch.schema.names}
-                times = one["times"].flatten().to_numpy()
-                at, times = times >> 42, times & ((1 << 42) - 1)
-                known = np.zeros(len(at), np.int64)
-                known[at] = times
-                kinds = kind_of[one["entries"].flatten().field("piece").to_numpy()]
-                ids = from_planes(one["words"][0].as_py())
-                sizes = one["sizes"].flatten().to_numpy()
-                owner, n = np.repeat(np.arange(len(sizes)), sizes), len(sizes)
-                base = np.log10((known + 1) / (total + types + 1))[ids]
-                within = np.log10((known + 1) / mass[kinds])[ids]
-                ahead = score_kinds(model, kinds[ids], sizes)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        one["doc_ids"].flatten(),
-                        one["held_out"].flatten(),
-                        pa.array(sizes),
-                        pa.array(np.bincount(owner, known[ids] > 0, n).astype(np.int64)),
-                        pa.array(np.full(n, total)),
-                        pa.array(np.bincount(owner, base, n)),
-                        pa.array(np.bincount(owner, within + ahead / np.log(10), n)),
-                    ],
-                    names=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
-                )
+        for one in _rows(batches):
+            times = one["times"].flatten().to_numpy()
+            at, times = times >> 42, times & ((1 << 42) - 1)
+            known = np.zeros(len(at), np.int64)
+            known[at] = times
+            ids = from_planes(one["words"][0].as_py())
+            sizes = one["sizes"].flatten().to_numpy()
+            owner, n = np.repeat(np.arange(len(sizes)), sizes), len(sizes)
+            base = np.log10((known + 1) / (total + types + 1))[ids]
+            pieces, lengths = bundle_pieces(one)
+            kinds = kind_of[pieces]
+            ahead = score_kinds(model, kinds, lengths) - share * (kinds == n_seen)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    one["doc_ids"].flatten(),
+                    one["held_out"].flatten(),
+                    pa.array(sizes),
+                    pa.array(np.bincount(owner, known[ids] > 0, n).astype(np.int64)),
+                    pa.array(np.full(n, total)),
+                    pa.array(np.bincount(owner, base, n)),
+                    pa.array(np.bincount(np.repeat(np.arange(n), lengths), ahead, n) / np.log(10)),
+                ],
+                names=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
+            )
 
     packed = F.shiftleft(F.col("at").cast("long"), 42) + F.col("times")
     back = entries.select("bundle", "at", "word").join(counts.select("word", "times"), "word")
     back = back.groupBy("bundle").agg(F.collect_list(packed).alias("times"))
-    return bundles.join(back, "bundle").drop("bundle").mapInArrow(score, SCORES)
+    return bundles.drop("entries").join(back, "bundle").drop("bundle").mapInArrow(score, SCORES)
 
 
 def score_kinds(model: AttentionModel, kinds: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Natural log probability of every kind given those before it in its document."""
     out = np.zeros(len(kinds), np.float32)
-    before, (starts, scored) = kinds_before(kinds, sizes), windows(sizes)
-    for first in range(0, len(starts), BATCH):
-        places = starts[first : first + BATCH, None] + np.arange(WINDOW)
-        used, at = scored[first : first + BATCH], np.minimum(places, len(kinds) - 1)
-        out[places[used]] = model.log_probabilities(before[at], kinds[at])[used]
+    before, (starts, scored) = kinds_before(kinds, sizes, len(model.p["kind"]) - 1), windows(sizes)
+    for first in range(0, len(starts), SCORED):
+        places = starts[first : first + SCORED, None] + np.arange(WINDOW)
+        used, at = scored[first : first + SCORED], np.minimum(places, len(kinds) - 1)
+        out[places[used]] = model.log_probabilities(before[at], kinds[at], used)
     return out

@@ -243,9 +243,8 @@ def test_scores_follow_word_counts(spark, docs, rows):
 
 def test_attention_gradients():
     rng = np.random.default_rng(0)
-    w, k = scoring.WIDTH, scoring.KINDS
-    shapes = {"kind": (k + 1, w), "place": (scoring.WINDOW, w), "out": (w, k), "bias": (k,)} | {n: (w, w) for n in "qkvo"}
-    p = {n: rng.normal(0, 0.3, s) for n, s in shapes.items()}
+    k = scoring.COMMON + scoring.GROUP + 9
+    p = {n: rng.normal(0, 0.3, v.shape) for n, v in scoring.first_model(np.ones(k)).items()}
     before, target = rng.integers(0, k, (2, 2, scoring.WINDOW))
     used = rng.random(before.shape) < 0.7
     gradient = scoring.gradients(p, before, target, used.astype(float))
@@ -260,6 +259,24 @@ def test_attention_gradients():
         assert g[at] == pytest.approx((loss(name, at, 1e-5) - loss(name, at, -1e-5)) / 2e-5, rel=1e-4)
 
 
+def test_subword_probabilities_add_up_to_one():
+    k = scoring.COMMON + 2 * scoring.GROUP - 7
+    model = scoring.AttentionModel(scoring.first_model(np.arange(k, 0, -1)))
+    before = np.tile(np.array([k, 3, 200, 500]), (k, 1))
+    found = np.exp(model.log_probabilities(before, np.tile(np.arange(k)[:, None], 4)).astype(float))
+    assert found.sum(axis=0) == pytest.approx(np.ones(4), abs=1e-3)
+
+
+def test_scores_learn_from_every_training_document(spark):
+    rng = random.Random(23)
+    ids = [r[0] for r in spark.range(1500).where("crc32(string(id)) % 7 != 2").orderBy(F.xxhash64("id").desc()).collect()]
+    # A few documents, the last in any order by hashed id, are of another kind: each word follows from the one before it.
+    rows = [(i, "alpha beta gamma delta " * 100, "de", "b", None) for i in ids[:4]]
+    rows += [(i, sentence(rng, "en", 8), "en", "a", None) for i in ids[4:]]
+    found = scoring.score_documents(spark, spark.createDataFrame(rows, DOCS), vocabulary_file(PIECES)).collect()
+    assert all(r["score"] > 0.5 * r["base_score"] for r in found if r["doc_id"] in ids[:4])
+
+
 def test_every_place_is_scored_once():
     sizes = np.array([1, 16, 63, 64, 65, 112, 113, 500])
     starts, scored = scoring.windows(sizes)
