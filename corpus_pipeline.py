@@ -15,7 +15,7 @@ from slotlens.llm.words import vocabulary_file
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in a language that the model knows; texts without letters go."""
+    """Documents with any letter; those in a language never learned stay, taken for the learned one most like it."""
     return language.keep_known_languages(docs)
 
 

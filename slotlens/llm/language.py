@@ -156,5 +156,5 @@ def identify_languages(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(docs: DataFrame) -> DataFrame:
-    """Documents whose language is recognised, with their columns as they were."""
+    """Documents with any letter, with their columns as they were; a language never learned is taken for a learned one."""
     return docs.where(language_of(learn_languages(docs))("text")["lang_pred"] != UNKNOWN)
