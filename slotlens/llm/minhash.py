@@ -19,7 +19,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotlens.llm.components import block_pairs, components, task_rows
@@ -203,9 +203,13 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """One document of each class, with its columns as they were; of repeated rows one stays."""
-    kept = near_duplicates(spark, docs).where("kept").select(F.col("doc_id").alias("_id")).distinct()
-    rows = docs.select("doc_id", F.struct(*[docs[c] for c in docs.columns]).alias("row"))
-    rows = rows.join(kept, F.col("doc_id").eqNullSafe(F.col("_id"))).drop("_id")
-    again = Window.partitionBy("doc_id").orderBy(F.xxhash64("row.text"))
-    return rows.withColumn("_again", F.row_number().over(again)).where("_again = 1").select("row.*")
+    """One document of each class, with its columns as they were.
+
+    Rows are told apart by a number of their own, as a doc_id may be null or
+    stand for several texts. They are written with it, so that it stays the same.
+    """
+    row = F.struct(*[docs[c] for c in docs.columns]).alias("row")
+    rows = saved(spark, docs.select(F.monotonically_increasing_id().alias("_id"), row), "numbered")
+    found = near_duplicates(spark, rows.select(F.col("_id").alias("doc_id"), "row.text"))
+    kept = found.where("kept").select(F.col("doc_id").alias("_id"))
+    return rows.join(kept, "_id").select("row.*")

@@ -164,6 +164,14 @@ def test_near_duplicates_equal_all_pairs(spark, rows):
     assert sorted(r[0] for r in kept) == sorted(set(label.values()))
 
 
+def test_different_texts_stay_whatever_their_ids(spark):
+    rng = random.Random(29)
+    texts = [sentence(rng, "en", 40) for _ in range(4)]
+    rows = [(i, t, "en", "a", None) for i, t in zip([None, None, 7, 7, None], [*texts, texts[0]], strict=True)]
+    kept = minhash.keep_one_of_each(spark, spark.createDataFrame(rows, DOCS)).collect()
+    assert sorted(r["text"] for r in kept) == sorted(texts)
+
+
 def test_signatures_estimate_weighted_jaccard():
     texts = ["a b c d e f g h " * 9 + "tail of the first one", "a b c d e f g h " * 5 + "another end here for it"]
     found = minhash.signatures(*minhash.shingles([t.encode() for t in texts]), 2, slots=8000)
