@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slotlens.llm import embeddings, language, minhash, mixing, packing, pages, quality, scoring, token_files, toxicity
+from slotlens.llm import embeddings, language, minhash, mixing, packing, pages, quality, scoring, token_files, toxicity, urls
 from slotlens.llm.storage import fresh_path
 from slotlens.llm.words import vocabulary_file
 
@@ -67,3 +67,8 @@ def vector_links(spark: SparkSession, folder: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity verdict and category probabilities of every document."""
     return toxicity.score_toxicity(spark, _table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the URL filter keeps every page, by a written rule or by mined ones."""
+    return urls.filter_urls(spark, _table(spark, folder, "pages"))
