@@ -45,10 +45,9 @@ class Config:
     # Dimension tables are broadcast only within both bounds; larger ones are shuffled.
     broadcast_row_limit: int = 1_000_000
     broadcast_max_bytes: int = 64 * 1024 * 1024
-    # Width of the time bins used by the range joins and the tiling windows, in
-    # minutes. Work for one key is split per bin, so a narrow bin keeps even a
-    # very active provider's slice small; intervals longer than a bin are
-    # copied into each bin they touch.
+    # Length of the shortest time bins used by the range joins, and of the tiling
+    # windows, in minutes. Work for one key is split per bin, so a narrow bin keeps
+    # even a very active provider's slice small; longer intervals use longer bins.
     range_bin_minutes: int = 60
     extra: dict = field(default_factory=dict, compare=False)
 

@@ -62,7 +62,7 @@ def epoch_micros(ts: str | Column) -> Column:
 
 def floor_div(x: Column, m: int) -> Column:
     """Exact floor division of a long by a positive constant."""
-    return ((x - F.pmod(x, F.lit(m))) / F.lit(m)).cast("long")
+    return F.call_function("div", x - F.pmod(x, F.lit(m)), F.lit(m))
 
 
 def epoch_units(ts: str | Column, unit: str) -> Column:

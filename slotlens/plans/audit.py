@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from slotlens.config import Config
 from slotlens.functions import rules as R
 from slotlens.operators.dimensions import sized
-from slotlens.operators.intervals import clip_to_reach, overlap_pairs
+from slotlens.operators.intervals import overlap_pairs
 from slotlens.sources.tables import TableSet
 
 WITH_INTERVALS = ("appointment_blocks", "roster_slots", "appointments", "preferred_windows")
@@ -59,8 +59,9 @@ def _with_shrunk(t: TableSet, slots: DataFrame, cfg: Config) -> DataFrame:
     """Add whether a live non-bookable block of the provider overlaps the slot."""
     span = ["provider_id", "start_time", "end_time"]
     spans = t.roster_slots.select(*span).distinct()
-    closed = t.appointment_blocks.where(R.live() & (F.col("is_bookable") == 0)).select(*span).distinct()
-    closed = clip_to_reach(closed, spans, ["provider_id"]).distinct()
+    closed = t.appointment_blocks.where(R.live() & (F.col("is_bookable") == 0)).select(
+        "provider_id", F.col("start_time").alias("_bs"), F.col("end_time").alias("_be")
+    ).distinct()
     pairs = overlap_pairs(spans, closed, ["provider_id"], "start_time", "end_time", "_bs", "_be", cfg.range_bin_minutes)
     return slots.join(pairs.select(*span).distinct().withColumn("_shrunk", F.lit(True)), span, "left")
 

@@ -97,6 +97,12 @@ def doctor_appointments(t: TableSet, cfg: Config) -> DataFrame:
     return a.select(F.col("id").alias("appt_id"), "provider_id", "typ", "credit", "start_time")
 
 
+def _slot_lengths(t: TableSet, cfg: Config) -> DataFrame:
+    """Start and end of all slots of the range, straight from the table."""
+    slots = t.roster_slots.where(since_local_day("start_time", cfg.slot_start, cfg.utc_offset_minutes))
+    return slots.select(F.col("start_time").alias("slot_start"), F.col("end_time").alias("slot_end"))
+
+
 def attribute(t: TableSet, cfg: Config, slots: DataFrame | None = None, keep_unmatched: bool = False) -> DataFrame:
     """Each creditable appointment and the one slot it is credited to.
 
@@ -110,7 +116,7 @@ def attribute(t: TableSet, cfg: Config, slots: DataFrame | None = None, keep_unm
     )
     pairs = point_in_interval(
         appts, sl, ["provider_id", "typ"], "start_time", "slot_start", "slot_end", cfg.range_bin_minutes,
-        "left" if keep_unmatched else "inner",
+        "left" if keep_unmatched else "inner", _slot_lengths(t, cfg),
     )
     rank = [
         -epoch_micros("slot_start"),
@@ -144,7 +150,8 @@ def slot_use(t: TableSet, cfg: Config) -> DataFrame:
     appts = doctor_appointments(t, cfg).where(since_local_day("start_time", cfg.slot_start, cfg.utc_offset_minutes))
     appts = appts.select("appt_id", "provider_id", "typ", "credit", F.col("start_time").alias("appt_start"))
     pairs = intervals_with_points(
-        slots, appts, ["provider_id", "typ"], "appt_start", "slot_start", "slot_end", cfg.range_bin_minutes
+        slots, appts, ["provider_id", "typ"], "appt_start", "slot_start", "slot_end", cfg.range_bin_minutes,
+        _slot_lengths(t, cfg),
     )
     matched = F.col("appt_id").isNotNull()
     own = F.when(~matched, F.xxhash64("provider_id", "typ", "slot_start"))

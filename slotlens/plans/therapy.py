@@ -113,11 +113,11 @@ def therapist_program(t: TableSet, cfg: Config) -> DataFrame:
     return votes.withColumn("label", F.when(F.col("mh_appts") > F.col("sh_appts"), "MH").otherwise("SH"))
 
 
-def credit(kept: DataFrame, creditable: DataFrame, cfg: Config) -> DataFrame:
-    """Each creditable appointment against the kept slot containing its start."""
+def credit(kept: DataFrame, creditable: DataFrame, candidates: DataFrame, cfg: Config) -> DataFrame:
+    """Each creditable appointment against the slot kept of ``candidates`` that contains its start."""
     sl = kept.select("provider_id", "slot_start", "slot_end", "shrunk")
     pairs = point_in_interval(
-        creditable, sl, ["provider_id"], "appt_start", "slot_start", "slot_end", cfg.range_bin_minutes, "left"
+        creditable, sl, ["provider_id"], "appt_start", "slot_start", "slot_end", cfg.range_bin_minutes, "left", candidates
     )
     result = (
         F.when(F.col("slot_start").isNull(), "unmatched").when(F.col("shrunk") == 1, "in_shrunk").otherwise("credited")
@@ -127,14 +127,15 @@ def credit(kept: DataFrame, creditable: DataFrame, cfg: Config) -> DataFrame:
 
 
 def credit_therapy_appointments(t: TableSet, cfg: Config) -> DataFrame:
-    return credit(tile_therapy_slots(t, cfg), therapy_creditable_appointments(t, cfg), cfg)
+    candidates = materialized_candidates(t, cfg)
+    return credit(tile_candidates(candidates, cfg), therapy_creditable_appointments(t, cfg), candidates, cfg)
 
 
 def therapy_tiling_audit(t: TableSet, cfg: Config) -> DataFrame:
     """Per therapist: candidates, kept, dropped, available, shrunk, and appointment results."""
     cand = materialized_candidates(t, cfg)
     kept = tile_candidates(cand, cfg)
-    credited = credit(kept, therapy_creditable_appointments(t, cfg), cfg)
+    credited = credit(kept, therapy_creditable_appointments(t, cfg), cand, cfg)
     zero = F.lit(0).cast("long")
     parts = [
         cand.select("provider_id", F.lit(1).cast("long").alias("candidates"), zero.alias("kept"), zero.alias("shrunk"),
@@ -167,12 +168,13 @@ def therapist_slot_utilization(t: TableSet, cfg: Config) -> DataFrame:
     # left join from the slots gives every slot with its appointments in one
     # pass, without crediting in a second branch. Appointments in a shrunk
     # slot are not credited, so only available slots take use flags.
-    kept = tile_therapy_slots(t, cfg)
+    candidates = materialized_candidates(t, cfg)
+    kept = tile_candidates(candidates, cfg)
     appts = therapy_creditable_appointments(t, cfg).select(
         "provider_id", "appt_start", "appt_channel", "appt_final_status"
     )
     pairs = intervals_with_points(
-        kept, appts, ["provider_id"], "appt_start", "slot_start", "slot_end", cfg.range_bin_minutes
+        kept, appts, ["provider_id"], "appt_start", "slot_start", "slot_end", cfg.range_bin_minutes, candidates
     )
     off_ch, on_ch = F.col("appt_channel") == "Offline", F.col("appt_channel") == "Online"
     done = F.col("appt_final_status") == "COMPLETED"

@@ -12,7 +12,10 @@ import random
 from pyspark.sql import functions as F
 
 from slotlens.operators.intervals import (
+    _filed,
+    _met,
     capped_overlap,
+    flag_in_window,
     intervals_with_points,
     overlap_pairs,
     point_in_interval,
@@ -122,6 +125,51 @@ def test_overlap_pairs_each_once(spark):
     assert got == want
 
 
+def _mixed_lengths(seed: int, n: int):
+    """From empty to open-ended, several of each length."""
+    rng = random.Random(seed)
+    rows = []
+    for i in range(n):
+        start = at(rng.randrange(-5_000_000, 5_000_000) if rng.random() < 0.3 else rng.randrange(-300, 300))
+        length = dt.timedelta(minutes=rng.choice([0, 1, 15, 16, 30, 61, 240, 5_000, 90_000, 3_000_000]), microseconds=rng.choice([0, 1]))
+        rows.append((rng.randrange(2), i, start, dt.datetime(9999, 12, 31, 23, 59, 59, 999999) if i % 9 == 0 else start + length))
+    return rows
+
+
+def test_joins_over_very_mixed_lengths_match_loops(spark):
+    a, rng = _mixed_lengths(1, 150), random.Random(3)
+    b = [(k, 500 + i, s, e) for k, i, s, e in _mixed_lengths(2, 150)]
+    b += [(k, 900 + i, e, s) for k, i, s, e in a[:10]]
+    times = [t for r in a for t in (r[2], r[3] - dt.timedelta(microseconds=1), r[3])]
+    points = [(rng.randrange(3), 2000 + i, t) for i, t in enumerate(times)] + [(1, 1, None), (None, 2, at(0)), (1, 2000, times[0])]
+    adf = spark.createDataFrame(a, "k long, aid long, s timestamp_ntz, e timestamp_ntz")
+    bdf = spark.createDataFrame(b, "k long, bid long, bs timestamp_ntz, be timestamp_ntz")
+    pdf = spark.createDataFrame(points, "k long, pid long, t timestamp_ntz")
+
+    pairs = overlap_pairs(adf, bdf, ["k"], "s", "e", "bs", "be", 15)
+    want = sorted((x[1], y[1]) for x in a for y in b if x[0] == y[0] and y[2] < x[3] and y[3] > x[2])
+    assert sorted((r["aid"], r["bid"]) for r in pairs.collect()) == want
+
+    hits = {i: [x[1] for x in a if x[0] == p[0] and p[2] and x[2] <= p[2] < x[3]] for i, p in enumerate(points)}
+    want = sorted((points[i][1], aid) for i, found in hits.items() for aid in found)
+    assert sorted((r["pid"], r["aid"]) for r in point_in_interval(pdf, adf, ["k"], "t", "s", "e", 15).collect()) == want
+    want += [(points[i][1], -1) for i, found in hits.items() if not found]
+    left = point_in_interval(pdf, adf, ["k"], "t", "s", "e", 15, "left").fillna(-1, ["aid"])
+    assert sorted((r["pid"], r["aid"]) for r in left.collect()) == sorted(want)
+    flagged = flag_in_window(pdf, adf, ["k"], "t", "s", "e", 15).collect()
+    assert sorted((r["pid"], r["in_win"]) for r in flagged) == sorted((points[i][1], int(bool(found))) for i, found in hits.items())
+
+
+def test_an_open_ended_interval_costs_few_rows(spark):
+    endless = (1, at(3), dt.datetime(9999, 12, 31))
+    df = spark.createDataFrame([endless], "k long, s timestamp_ntz, e timestamp_ntz")
+    assert _filed(df, "s", "e", 1).count() <= 2
+    every_size = F.lit([-1, *range(40)])
+    assert _met(df, "s", "e", every_size, 1, 1).count() <= 2 * 12
+    short = spark.createDataFrame([(1, at(3), at(8))], df.schema)
+    assert _met(short, "s", "e", every_size, 1, 1).count() <= 2 * 41
+
+
 def test_capped_overlap_counts_repeats_and_caps(spark):
     schema = "k long, start_time timestamp_ntz, end_time timestamp_ntz"
     blocks = spark.createDataFrame([(1, at(-60), at(60)), (2, at(-60), at(60))], schema)
