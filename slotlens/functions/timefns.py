@@ -131,3 +131,8 @@ def clamp(x: Column, lo: int, hi: int) -> Column:
 def overlap_minutes(a_start: Column, a_end: Column, b_start: Column, b_end: Column) -> Column:
     """Minute boundaries from the later start to the earlier end, floored at 0."""
     return F.greatest(boundary_diff("minute", F.greatest(a_start, b_start), F.least(a_end, b_end)), F.lit(0))
+
+
+def clock_text(ts: str | Column) -> Column:
+    """The time of day as HH:MM."""
+    return F.date_format(ts, "HH:mm")

@@ -18,7 +18,7 @@ import hashlib
 from slotlens.config import FORECAST_AS_OF, Config
 from slotlens.plans import booking, drilldown, events, forecast, hours, idle, metrics, publishing, risk, slots, therapy
 from slotlens.sources.snapshot import output_root, read_report, write_snapshot
-from slotlens.sources.tables import TableSet, load_prior_tables, load_tables, stage_tables
+from slotlens.sources.tables import TableSet, load_prior_tables, load_tables, record_tables, stage_tables
 from slotlens.streaming import counts as streaming
 
 Plan = Callable[[TableSet, Config], DataFrame]
@@ -143,14 +143,11 @@ provider_payloads = _job(publishing.provider_payloads)
 
 # Published bundles. ``out`` defaults to a folder under slotlens.output.dir
 # (or the warehouse); each run writes a fresh version.
-# Bundles read copies of the tables written first, so all their reports see one input version.
-def _publish(plan: Callable[..., DataFrame], purpose: str, staged: bool = True) -> Callable[..., DataFrame]:
+# Their reports all come from one input version: a run fails if a file changed under it.
+def _publish(plan: Callable[..., DataFrame], purpose: str) -> Callable[..., DataFrame]:
     def run(spark: SparkSession, source, config: Config | None = None, out: str | None = None) -> DataFrame:
         out = out or output_root(spark, f"{purpose}/{_source_key(source)}")
-        tables = load_tables(spark, source)
-        if staged:
-            tables = stage_tables(spark, tables, f"{out}/inputs")
-        return plan(tables, config or Config(), out)
+        return plan(record_tables(spark, source, f"{out}/inputs"), config or Config(), out)
 
     run.__name__ = run.__qualname__ = purpose
     run.__doc__ = plan.__doc__
@@ -164,10 +161,11 @@ overbooking_bundle = _publish(publishing.overbooking_bundle, "overbooking_bundle
 therapy_booking_bundle = _publish(publishing.therapy_booking_bundle, "therapy_booking_bundle")
 day_drilldown = _publish(publishing.day_drilldown, "day_drilldown")
 week_drilldown = _publish(publishing.week_drilldown, "week_drilldown")
+dashboard_files = _publish(publishing.dashboard_files, "dashboard_files")
 publish_snapshot = _publish(publishing.publish_snapshot, "publish_snapshot")
-hourly_refresh = _publish(publishing.hourly_refresh, "hourly_refresh", staged=False)
-clinic_data_audit = _publish(publishing.clinic_data_audit, "clinic_data_audit", staged=False)
-publish_if_changed = _publish(publishing.publish_doctor_utilization_if_changed, "publish_if_changed", staged=False)
+hourly_refresh = _publish(publishing.hourly_refresh, "hourly_refresh")
+clinic_data_audit = _publish(publishing.clinic_data_audit, "clinic_data_audit")
+publish_if_changed = _publish(publishing.publish_doctor_utilization_if_changed, "publish_if_changed")
 
 
 def load_clinic_tables(spark: SparkSession, source, config: Config | None = None, out: str | None = None) -> DataFrame:
@@ -205,11 +203,11 @@ def _stream(plan: Plan, purpose: str) -> Callable[..., DataFrame]:
         out: str | None = None,
         max_files_per_trigger: int | None = None,
     ) -> DataFrame:
-        path = stream_source or f"{str(source).rstrip('/')}/appointments.parquet"
-        root = out or output_root(spark, f"{purpose}/{_source_key(path)}")
+        path, cfg = stream_source or f"{str(source).rstrip('/')}/appointments.parquet", config or Config()
+        # Progress counts only for the settings it was made with, such as the reporting date.
+        root = f"{out or output_root(spark, purpose)}/{_source_key((path, cfg))}"
         return streaming.run_counts(
-            spark, load_tables(spark, source), plan, config or Config(), path, f"{root}/counts", f"{root}/checkpoint",
-            max_files_per_trigger,
+            spark, load_tables(spark, source), plan, cfg, path, f"{root}/counts", f"{root}/checkpoint", max_files_per_trigger
         )
 
     run.__name__ = run.__qualname__ = purpose

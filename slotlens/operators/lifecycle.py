@@ -198,7 +198,7 @@ def follow_chains(spark: SparkSession, links: DataFrame) -> DataFrame:
     starts = edges.join(edges.select(F.col("to").alias("node")), "node", "left_anti").select("node")
     ahead, endless = _look_ahead(spark, edges)
     ended = ahead.where(~F.col("open")).join(starts, "node", "left_semi")
-    ended = ended.select(F.col("node").alias("appt_id"), "hops", F.col("to").alias("last_id"))
+    ended = ended.select(F.col("node").alias("appt_id"), F.col("hops").cast("int").alias("hops"), F.col("to").alias("last_id"))
     if not endless:
         return ended
     # What is still open leads into a circle, and so many hops ahead lie only bookings of circles.
@@ -210,7 +210,7 @@ def follow_chains(spark: SparkSession, links: DataFrame) -> DataFrame:
     entries = circle.join(sizes, "circle").select(F.col("node").alias("entry"), "size").join(before, "entry")
     tails, _ = _look_ahead(spark, edges.join(circle, "node", "left_anti"))
     turned = tails.join(starts, "node", "left_semi").join(entries, F.col("to") == F.col("entry"))
-    turned = turned.select(F.col("node").alias("appt_id"), (F.col("hops") + F.col("size") - 1).alias("hops"), "last_id")
+    turned = turned.select(F.col("node").alias("appt_id"), (F.col("hops") + F.col("size") - 1).cast("int").alias("hops"), "last_id")
     return ended.unionByName(turned)
 
 

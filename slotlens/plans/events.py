@@ -16,6 +16,7 @@ from slotlens.operators.tiling import greedy_tile
 
 def event_intervals(events: DataFrame) -> DataFrame:
     e = events.where(F.col("ts").isNotNull() & F.col("user_id").isNotNull() & (F.col("value") > 0))
+    e = e.where(F.col("value") < float("inf"))  # NaN counts as larger than infinity
     length = (F.col("value") * F.lit(MICROS["minute"])).cast("long")
     return e.select(
         "event_id", "user_id", F.col("ts").alias("start_ts"),

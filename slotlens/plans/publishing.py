@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slotlens.config import Config
+from slotlens.functions.timefns import clock_text
 from slotlens.operators.lifecycle import cut_lineage
 from slotlens.plans import audit, booking, drilldown, hours, risk, slots, therapy
 from slotlens.plans.base import restrict_to
@@ -45,6 +46,53 @@ def dense_index(df: DataFrame, key: str) -> DataFrame:
     return ids.join(F.broadcast(offsets), "_part").select(key, (F.col("_off") + F.col("_pos")).cast("int").alias("idx"))
 
 
+# The reports that the dashboard loads as files, each with its order.
+DASHBOARD_ORDER = {
+    "doctor_slot_utilization": ("dt", "city", "locality", "doctor_name"),
+    "therapist_slot_utilization": ("dt", "therapist", "channel"),
+    "day_preferred_windows": ("provider_id", "win_start"),
+}
+
+
+def json_line(df: DataFrame) -> Column:
+    """A row's values as one JSON array; dates as YYYY-MM-DD, times as HH:MM."""
+
+    def value(name: str, kind: str) -> Column:
+        shown = clock_text(name) if kind.startswith("timestamp") else F.col(name)
+        text = F.to_json(F.array(shown))  # an array of one, whose brackets go
+        return F.substring(text, F.lit(2), F.length(text) - 2)
+
+    return F.concat(F.lit("["), F.concat_ws(",", *[value(*column) for column in df.dtypes]), F.lit("]"))
+
+
+def sorted_lines(df: DataFrame, order: tuple[str, ...]) -> DataFrame:
+    """Each row as ``line``, with ``pos``: how many rows sort before it, nulls last.
+
+    Rows are dealt to ranges of the order and ranked there, so no task sees them all.
+    """
+    keys = [F.col(c).asc_nulls_last() for c in order]
+    rows = df.select(*order, json_line(df).alias("line")).repartitionByRange(*keys).withColumn("_part", F.spark_partition_id())
+    rows = cut_lineage(df.sparkSession, rows)
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    parts = parts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    rank = F.rank().over(Window.partitionBy("_part").orderBy(*keys)) - 1
+    return rows.withColumn("_rank", rank).join(parts, "_part").select((F.col("_before") + F.col("_rank")).alias("pos"), "line")
+
+
+def dashboard_files(t: TableSet, cfg: Config, out: str) -> DataFrame:
+    """Publish the dashboard's reports as text files of JSON lines, sorted within and across files.
+
+    Returns report, pos (rows of the report that sort before; ties share one) and line.
+    """
+    spark = t.providers.sparkSession
+    plans = (slots.doctor_slot_utilization, therapy.therapist_slot_utilization, drilldown.day_preferred_windows)
+    reports = {plan.__name__: cut_lineage(spark, sorted_lines(plan(t, cfg), DASHBOARD_ORDER[plan.__name__])) for plan in plans}
+    files = {name: lines.orderBy("pos", "line").select("line") for name, lines in reports.items()}
+    _write(t, cfg, out, "dashboard_files", files, file_format="text")
+    return reduce(DataFrame.unionByName, [lines.select(F.lit(name).alias("report"), "pos", "line") for name, lines in reports.items()])
+
+
 def provider_dictionary(t: TableSet, cfg: Config, anchor: DataFrame | None = None) -> DataFrame:
     """Dense index and display label of the providers of an anchor report.
 
@@ -146,9 +194,17 @@ def therapy_booking_reports(t: TableSet, cfg: Config) -> dict[str, DataFrame]:
     )
 
 
+def _options(t: TableSet, cfg: Config) -> dict:
+    """What every publishing step records and checks besides the reports."""
+    return {"inputs": t.version, "check": t.check_unchanged, "utc_offset_minutes": cfg.utc_offset_minutes}
+
+
+def _write(t: TableSet, cfg: Config, out: str, name: str, reports: dict[str, DataFrame], **options) -> DataFrame:
+    return write_snapshot(t.providers.sparkSession, reports, out, name, cfg.as_of, **_options(t, cfg), **options)
+
+
 def _publish_plain(t: TableSet, cfg: Config, out: str, name: str, reports: dict[str, DataFrame]) -> DataFrame:
-    spark = t.providers.sparkSession
-    return _counts(write_snapshot(spark, reports, out, name, cfg.as_of, t.version))
+    return _counts(_write(t, cfg, out, name, reports))
 
 
 def _publish_encoded(t: TableSet, cfg: Config, out: str, name: str, reports: dict[str, DataFrame]) -> DataFrame:
@@ -157,12 +213,11 @@ def _publish_encoded(t: TableSet, cfg: Config, out: str, name: str, reports: dic
     Counts are those of the restricted reports; the dictionary is written
     beside them as ``provider_dictionary`` and not counted.
     """
-    spark = t.providers.sparkSession
     anchor = next(iter(reports.values()))
     dictionary = provider_dictionary(t, cfg, anchor)
     encoded = {k: _encode(v, dictionary) for k, v in reports.items()}
     encoded["provider_dictionary"] = dictionary
-    manifest = write_snapshot(spark, encoded, out, name, cfg.as_of, t.version)
+    manifest = _write(t, cfg, out, name, encoded)
     return _counts(manifest).where(F.col("report") != "provider_dictionary")
 
 
@@ -227,10 +282,9 @@ def provider_documents(reports: dict[str, DataFrame]) -> DataFrame:
 
 
 def _publish_drilldown(t: TableSet, cfg: Config, out: str, name: str, reports: dict[str, DataFrame]) -> DataFrame:
-    spark = t.providers.sparkSession
     tables = dict(reports)
     tables["documents"] = provider_documents(reports)
-    manifest = write_snapshot(spark, tables, out, name, cfg.as_of, t.version)
+    manifest = _write(t, cfg, out, name, tables)
     return _counts(manifest).where(F.col("report") != "documents")
 
 
@@ -268,7 +322,7 @@ def week_drilldown_changes(t: TableSet, before: TableSet, cfg: Config) -> DataFr
 def clinic_data_audit(t: TableSet, cfg: Config, out: str) -> DataFrame:
     """Write faulty source rows to a quarantine table and return their number per table and fault."""
     spark = t.providers.sparkSession
-    write_snapshot(spark, {"quarantine": audit.faulty_rows(t, cfg)}, out, "clinic_data_audit", cfg.as_of, t.version)
+    _write(t, cfg, out, "clinic_data_audit", {"quarantine": audit.faulty_rows(t, cfg)})
     return audit.fault_counts(read_report(spark, out, "clinic_data_audit", "quarantine"))
 
 
@@ -299,8 +353,7 @@ def all_reports(t: TableSet, cfg: Config) -> dict[str, DataFrame]:
 
 def publish_snapshot(t: TableSet, cfg: Config, out: str) -> DataFrame:
     """Write all 44 reports as one snapshot and return its manifest (report, rows, as_of)."""
-    spark = t.providers.sparkSession
-    return write_snapshot(spark, all_reports(t, cfg), out, "snapshot", cfg.as_of, t.version)
+    return _write(t, cfg, out, "snapshot", all_reports(t, cfg))
 
 
 def hourly_refresh(t: TableSet, cfg: Config, out: str) -> DataFrame:
@@ -314,7 +367,7 @@ def hourly_refresh(t: TableSet, cfg: Config, out: str) -> DataFrame:
         ("doctor_slot_utilization", slots.doctor_slot_utilization(t, cfg)),
         ("therapist_slot_utilization", therapy.therapist_slot_utilization(t, cfg)),
     ):
-        publish_if_changed(spark, df, out, name, cfg.as_of)
+        publish_if_changed(spark, df, out, name, cfg.as_of, **_options(t, cfg))
         m = read_manifest(spark, out, name).where(F.col("report") == name).select("rows").first()
         rows.append((name, int(m["rows"])))
     return spark.createDataFrame(rows, "report string, rows bigint")
@@ -323,7 +376,8 @@ def hourly_refresh(t: TableSet, cfg: Config, out: str) -> DataFrame:
 def publish_doctor_utilization_if_changed(t: TableSet, cfg: Config, out: str) -> DataFrame:
     """Publish the doctor slot utilization report only if its rows changed."""
     spark = t.providers.sparkSession
-    return publish_if_changed(spark, slots.doctor_slot_utilization(t, cfg), out, "doctor_slot_utilization", cfg.as_of)
+    report = slots.doctor_slot_utilization(t, cfg)
+    return publish_if_changed(spark, report, out, "doctor_slot_utilization", cfg.as_of, **_options(t, cfg))
 
 
 def risk_cohorts_diff(t: TableSet, cfg: Config, later: Config) -> DataFrame:

@@ -3,7 +3,7 @@
 Layout under a publish root::
 
     <root>/<name>/run=<run_id>/<report>/     report rows (Parquet), one folder per run
-    <root>/<name>/_manifest/run=<run_id>/    one row per report: report, rows, as_of, version
+    <root>/<name>/_manifest/run=<run_id>/    one row per report: report, rows, as_of, version, inputs, published
 
 Every run writes to a fresh folder and nothing is ever overwritten or
 deleted. A version becomes visible only when its manifest is written, after
@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,7 @@ MANIFEST = StructType(
         StructField("as_of", DateType()),
         StructField("version", LongType()),
         StructField("inputs", StringType()),
+        StructField("published", StringType()),
     ]
 )
 # Manifest rows as read across runs: the run id comes from the folder name.
@@ -72,18 +74,28 @@ def read_manifest(spark: SparkSession, root: str, name: str) -> DataFrame:
     if last is None:
         raise FileNotFoundError(f"nothing published under {name}")
     path = _join(root, name, "_manifest", f"run={last[1]}")
-    return spark.read.schema(MANIFEST).parquet(path).select("report", "rows", "as_of")
+    return spark.read.schema(MANIFEST).parquet(path).select("report", "rows", "as_of", "published")
 
 
 def write_snapshot(
-    spark: SparkSession, reports: dict[str, DataFrame], root: str, name: str, as_of: dt.date, inputs: str = ""
+    spark: SparkSession,
+    reports: dict[str, DataFrame],
+    root: str,
+    name: str,
+    as_of: dt.date,
+    inputs: str = "",
+    check: Callable[[], None] | None = None,
+    utc_offset_minutes: int = 0,
+    file_format: str = "parquet",
 ) -> DataFrame:
     """Write every report to a fresh run folder, then commit the manifest.
 
-    ``inputs`` names the input version that the reports were computed from.
-    Returns the manifest rows (report, rows, as_of). Row counts are read back
-    from the written files, so they describe exactly what was published.
-    If any report fails, no manifest is written and the snapshot is unchanged.
+    ``inputs`` names the input version that the reports were computed from, and
+    ``check`` may raise an error if that version changed since. Returns the
+    manifest rows (report, rows, as_of). Row counts are read back from the
+    written files, so they describe exactly what was published. The manifest
+    also holds the local time of publishing, to the minute. If any report or the
+    check fails, no manifest is written and the snapshot is unchanged.
     """
     last = latest_run(spark, root, name)
     version = 0 if last is None else last[0] + 1
@@ -91,8 +103,13 @@ def write_snapshot(
     rows = []
     for report, df in reports.items():
         path = _join(root, name, f"run={run}", report)
-        df.write.mode("errorifexists").parquet(path)
-        rows.append((report, spark.read.parquet(path).count(), as_of, version, inputs))
+        df.write.mode("errorifexists").format(file_format).save(path)
+        rows.append((report, spark.read.format(file_format).load(path).count(), as_of, version, inputs))
+    if check is not None:
+        check()
+    zone = dt.timezone(dt.timedelta(minutes=utc_offset_minutes))
+    published = dt.datetime.now(zone).strftime("%Y-%m-%d %H:%M")
+    rows = [(*row, published) for row in rows]
     manifest = spark.createDataFrame(rows, MANIFEST)
     manifest.coalesce(1).write.mode("errorifexists").parquet(_join(root, name, "_manifest", f"run={run}"))
     return spark.createDataFrame([r[:3] for r in rows], "report string, rows bigint, as_of date")
@@ -131,11 +148,13 @@ def publish_if_changed(
     name: str,
     as_of: dt.date,
     ignore: tuple[str, ...] = (),
+    **options,
 ) -> DataFrame:
     """Publish ``df`` as a new version of ``name`` only if its rows changed.
 
     Returns one row: report, added, removed, published. When nothing changed
     the previous version stays the published one and nothing is written.
+    ``options`` are those of write_snapshot.
     """
     df = cut_lineage(spark, df)  # what is compared is what is published
     last = latest_run(spark, root, name)
@@ -148,7 +167,7 @@ def publish_if_changed(
         added, removed = signed.agg(F.coalesce(F.sum(more), F.lit(0)), F.coalesce(F.sum(less), F.lit(0))).first()
         changed = added + removed > 0
     if changed:
-        write_snapshot(spark, {name: df}, root, name, as_of)
+        write_snapshot(spark, {name: df}, root, name, as_of, **options)
     return spark.createDataFrame(
         [(name, int(added), int(removed), bool(changed))],
         "report string, added bigint, removed bigint, published boolean",

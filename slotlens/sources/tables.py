@@ -1,8 +1,9 @@
 """Loading the clinic tables with their declared schemas.
 
 ``load_tables`` opens each table lazily; nothing is read until a report runs.
-``stage_tables`` writes typed copies once so that every report of a run reads
-the same input version, even if the source files change meanwhile.
+``record_tables`` also records the files, so that reports published together
+can be checked to come from one input version. ``stage_tables`` writes typed
+copies, for tables that are not files or have to be kept as they are now.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from slotlens.sources.files import RecordedFiles
 from slotlens.sources.schemas import SCHEMAS, TABLE_NAMES
 
 
@@ -54,6 +56,7 @@ class TableSet:
 
     frames: dict[str, DataFrame]
     version: str = ""
+    files: RecordedFiles | None = None
     _counts: dict[str, int] = field(default_factory=dict, repr=False)
 
     def __getattr__(self, name: str) -> DataFrame:
@@ -74,7 +77,12 @@ class TableSet:
     def replace(self, **frames: DataFrame) -> "TableSet":
         merged = dict(self.frames)
         merged.update(frames)
-        return TableSet(merged, self.version)
+        return TableSet(merged, self.version, self.files)
+
+    def check_unchanged(self) -> None:
+        """Raise InputChanged if recorded files changed since the tables were opened."""
+        if self.files is not None:
+            self.files.check()
 
 
 def load_tables(
@@ -98,6 +106,18 @@ def load_tables(
     return TableSet(frames, version)
 
 
+def record_tables(spark: SparkSession, source: str | dict[str, DataFrame], root: str) -> TableSet:
+    """Open the clinic tables as one input version.
+
+    The files of a folder are recorded and read in place. DataFrames have no
+    files that could be checked, so typed copies are written under ``root``.
+    """
+    if isinstance(source, dict):
+        return stage_tables(spark, load_tables(spark, source), root)
+    files = RecordedFiles(spark, {name: _path(source, name) for name in TABLE_NAMES})
+    return TableSet(load_tables(spark, source).frames, files.version, files)
+
+
 # Tables kept as the last publish saw them, each as ``prior_<name>``.
 PRIOR_TABLES = ("providers", "type_configs", "block_type_maps", "roster_slots", "appointments")
 
