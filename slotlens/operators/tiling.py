@@ -14,25 +14,27 @@ everything before it has ended. So:
    of its key (a prefix over per-bin maxima, one row per bin).
 2. Islands are numbered by counting heads the same way: a running count in
    the bin plus a prefix sum over per-bin head counts.
-3. Each island is swept in rank order as a stream of sorted rows. Only the last
-   kept end is held, so memory does not depend on the island's size.
-
-No step gathers a whole key: the windows see one key's slice of one bin, and
-only an island (a chain of mutually overlapping intervals) is swept in one
-place, so a key holding a large share of rows is spread over many tasks.
+3. Islands of up to FOLD_ROWS rows are folded in rank order, remembering the last
+   kept end.
+4. In a longer island every interval is linked to the one that would follow it,
+   the first that starts at or after its end. What the island's first interval
+   reaches over these links is kept. Links are doubled each round, so a chain of
+   a million intervals takes some twenty rounds.
+
+No step gathers a whole key or a long island: windows see one key's slice of one
+bin, and links are joined on single intervals.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from slotlens.functions.timefns import epoch_micros
+from slotlens.functions.timefns import MICROS, epoch_micros, floor_div
 from slotlens.operators.intervals import time_bin
+from slotlens.operators.lifecycle import cut_lineage
+
+FOLD_ROWS = 1_000
 
 
 def number_islands(df: DataFrame, keys: list[str], start: str, end: str, rank: Column, bin_minutes: int) -> DataFrame:
@@ -63,35 +65,58 @@ def number_islands(df: DataFrame, keys: list[str], start: str, end: str, rank: C
     )
 
 
-def _sweep_sorted(group_cols: list[str], cols: list[str]):
-    """A mapInPandas function sweeping rank-sorted rows, one running end per group."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        group, last = None, None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            ids = list(zip(*[pdf[c].tolist() for c in group_cols]))
-            su, eu = pdf["_su"].to_numpy(), pdf["_eu"].to_numpy()
-            keep = np.zeros(len(pdf), dtype=bool)
-            for i, g in enumerate(ids):
-                if g != group:
-                    group, last = g, None
-                if last is None or su[i] >= last:
-                    keep[i] = True
-                    last = eu[i]
-            yield pdf.loc[keep, cols]
-
-    return run
-
-
-def _sweep_islands(rows: DataFrame, keys: list[str], cols: list[str], schema) -> DataFrame:
-    """Kept rows of all islands, streamed in rank order within their partition."""
-    group_cols = [*keys, "_island"]
-    ordered = rows.repartition(*group_cols).sortWithinPartitions(*group_cols, "_rank").select(
-        *cols, "_island", "_su", "_eu"
+def _fold(rows: DataFrame, island: list[str], cols: list[str]) -> DataFrame:
+    """Kept rows of islands short enough to be held as one array each."""
+    item = F.struct("_rank", "_su", "_eu", F.struct(*cols).alias("_row"))
+    arrays = rows.groupBy(*island).agg(F.array_sort(F.collect_list(item)).alias("_all"))
+    none = F.struct(F.lit(None).cast("long").alias("end"), F.slice("_all", 1, 0).alias("kept"))
+
+    def visit(state: Column, x: Column) -> Column:
+        keep = state["end"].isNull() | (x["_su"] >= state["end"])
+        return F.when(keep, F.struct(x["_eu"].alias("end"), F.array_append(state["kept"], x).alias("kept"))).otherwise(state)
+
+    kept = arrays.select(F.explode(F.aggregate("_all", none, visit)["kept"]).alias("_one"))
+    return kept.select("_one._row.*")
+
+
+def _linked(rows: DataFrame, island: list[str], bin_minutes: int) -> DataFrame:
+    """Add ``_at``, the row's place in its island from 0, and ``_to``, the place of the interval that may follow it.
+
+    That is the number of intervals that start before this one ends. Starts
+    and ends are counted in order of time, per bin and over all earlier bins.
+    """
+    ident = [*island, "_rank"]
+    starts = rows.select(*ident, F.col("_su").alias("_t"), F.lit(1).alias("_start"))
+    ends = rows.select(*ident, F.col("_eu").alias("_t"), F.lit(0).alias("_start"))
+    both = starts.unionByName(ends).withColumn("_bin", floor_div(F.col("_t"), bin_minutes * MICROS["minute"]))
+    so_far = Window.partitionBy(*island, "_bin").orderBy("_t", "_start", "_rank").rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(*island).orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
+    totals = both.groupBy(*island, "_bin").agg(F.sum("_start").alias("_n"))
+    totals = totals.select(*island, "_bin", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    counted = both.withColumn("_n", F.sum("_start").over(so_far)).join(totals, [*island, "_bin"])
+    places = counted.groupBy(*ident).agg(
+        F.max(F.when(F.col("_start") == 1, F.col("_before") + F.col("_n") - 1)).alias("_at"),
+        F.max(F.when(F.col("_start") == 0, F.col("_before") + F.col("_n"))).alias("_to"),
     )
-    return ordered.mapInPandas(_sweep_sorted(group_cols, cols), schema)
+    # An interval that ends where it starts, or before, is followed by the next one.
+    return rows.join(places, ident).withColumn("_to", F.greatest("_to", F.col("_at") + 1))
+
+
+def _reach(rows: DataFrame, island: list[str], cols: list[str], bin_minutes: int) -> DataFrame:
+    """Kept rows of long islands: those that the first interval reaches over doubled links."""
+    spark = rows.sparkSession
+    linked = cut_lineage(spark, _linked(rows, island, bin_minutes))
+    place = [*island, "_at"]
+    links = linked.select(*place, "_to")
+    reached = linked.where(F.col("_at") == 0).select(*place)
+    while True:
+        ahead = reached.join(links, place).select(*island, F.col("_to").alias("_at"))
+        reached = cut_lineage(spark, reached.unionByName(ahead))
+        onward = links.select(*island, F.col("_at").alias("_to"), F.col("_to").alias("_next"))
+        links = links.join(onward, [*island, "_to"]).select(*place, F.col("_next").alias("_to"))
+        links = cut_lineage(spark, links)
+        if links.isEmpty():
+            return linked.join(reached, place, "left_semi").select(*cols)
 
 
 def greedy_tile(
@@ -109,5 +134,11 @@ def greedy_tile(
     """
     cols = df.columns
     rank = F.struct(F.col(start).alias("_s"), *[t.alias(f"_t{i}") for i, t in enumerate(tiebreak)])
-    numbered = number_islands(df, keys, start, end, rank, bin_minutes)
-    return _sweep_islands(numbered, keys, cols, df.schema)
+    island = [*keys, "_island"]
+    numbered = cut_lineage(df.sparkSession, number_islands(df, keys, start, end, rank, bin_minutes))
+    long = numbered.groupBy(*island).count().where(F.col("count") > FOLD_ROWS).select(*island)
+    if long.isEmpty():
+        return _fold(numbered, island, cols)
+    long = cut_lineage(df.sparkSession, long)
+    short = _fold(numbered.join(long, island, "left_anti"), island, cols)
+    return short.unionByName(_reach(numbered.join(long, island, "left_semi"), island, cols, bin_minutes))

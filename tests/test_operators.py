@@ -75,6 +75,16 @@ def test_tiling_sweeps_long_islands_exactly(spark):
     assert sorted(r["id"] for r in kept.collect()) == want
 
 
+def test_long_islands_of_odd_intervals_match_loop(spark, monkeypatch):
+    monkeypatch.setattr("slotlens.operators.tiling.FOLD_ROWS", 3)
+    for seed in range(3):
+        rows = _intervals(seed, keys=2, n=150)  # with repeated, empty and inverted ones
+        df = spark.createDataFrame(rows, "k long, id long, s timestamp_ntz, e timestamp_ntz")
+        kept = greedy_tile(df, ["k"], "s", "e", [F.col("id")], bin_minutes=20)
+        want = tile_loop(rows, order=lambda r: (r[2], r[1]), start=lambda r: r[2], end=lambda r: r[3])
+        assert sorted(r["id"] for r in kept.collect()) == sorted(r[1] for r in want), seed
+
+
 def test_tiling_is_idempotent_and_non_overlapping(spark):
     rows = [r for r in _intervals(11) if r[3] > r[2]]
     df = spark.createDataFrame(rows, "k long, id long, s timestamp_ntz, e timestamp_ntz")
