@@ -150,6 +150,28 @@ def refill_counts(
     )
 
 
+def next_kept(
+    released_rows: DataFrame, appointments: DataFrame, kept_statuses: tuple[str, ...] = ("COMPLETED", "MISSED")
+) -> DataFrame:
+    """Released bookings with ``_first``: when the next kept booking of the same provider and start was created.
+
+    Only live bookings created strictly after the release count; null without
+    one. Releases and bookings of a start are laid in order of time and the next
+    booking is carried back, so a start with many of both gives no pairs. A
+    released booking is never a kept one, hence never its own refill.
+    """
+    slot = ["provider_id", "start_time"]
+    others = [c for c in released_rows.columns if c not in slot]
+    kept = appointments.where(live() & F.col("status").isin(*kept_statuses)).select(*slot, F.col("created_at").alias("_created"))
+    asked = released_rows.select(*slot, F.struct(*others).alias("_row"), F.col("moved").alias("_at"))
+    rows = asked.unionByName(kept.withColumn("_at", F.col("_created")), allowMissingColumns=True)
+    # From the last to the first, the latest booking seen is the next one. A release sees none of its own time.
+    order = [F.col("_at").desc(), F.col("_row").isNotNull().desc()]
+    later = Window.partitionBy(*slot).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    found = rows.withColumn("_first", F.last("_created", ignorenulls=True).over(later))
+    return found.where(F.col("_row").isNotNull()).select(*slot, "_row.*", "_first")
+
+
 def first_created(appointments: DataFrame) -> DataFrame:
     """When each known patient's earliest live booking was created."""
     rows = appointments.where(live() & F.col("patient_id").isNotNull())

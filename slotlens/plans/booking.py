@@ -11,6 +11,7 @@ from slotlens.config import Config
 from slotlens.functions import rules as R
 from slotlens.functions.timefns import clamp, local_date, local_dow, local_hour, since_local_day, week_start
 from slotlens.operators import lifecycle as LC
+from slotlens.operators.counting import count_all, count_by
 from slotlens.plans.base import PHYSICIAN, THERAPIST, booking_base
 from slotlens.sources.tables import TableSet
 
@@ -20,7 +21,61 @@ def _touched_base(t: TableSet, cfg: Config) -> DataFrame:
 
 
 def _count(df: DataFrame, *keys) -> DataFrame:
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    return count_by(df, keys)
+
+
+# What the plain counts over the touched base are grouped by.
+COUNTED_BY = {
+    "lead_time_cohorts": ("provider_id", "name", "typ", "channel", "program", "bucket", "outcome"),
+    "demand_by_hour": ("provider_id", "hr", "outcome"),
+    "demand_by_weekday": ("provider_id", "dow", "outcome"),
+    "booking_creation_hour": ("provider_id", "created_hr", "same_day"),
+    "lead_day_histogram": ("provider_id", "lead_d", "outcome"),
+    "lead_by_hour": ("provider_id", "hr", "lead_grp", "outcome"),
+    "lead_by_channel_week": ("provider_id", "channel", "wk", "lead_grp", "outcome"),
+    "slot_competition": ("provider_id", "start_time"),
+    "serial_reschedulers": ("provider_id", "patient_id", "status"),
+}
+
+
+def _counted_columns(t: TableSet, cfg: Config) -> DataFrame:
+    """The touched base with every column that its counts are grouped by."""
+    off = cfg.utc_offset_minutes
+    return _touched_base(t, cfg).select(
+        "provider_id", "name", "typ", "channel", F.col("program_label").alias("program"), "outcome", "start_time",
+        "patient_id", "status",
+        R.lead_bucket8(cfg).alias("bucket"),
+        R.lead_group(cfg).alias("lead_grp"),
+        clamp(R.lead_days(cfg), 0, 15).alias("lead_d"),
+        local_hour("start_time", off).alias("hr"),
+        local_dow("start_time", off).alias("dow"),
+        week_start("start_time", off).alias("wk"),
+        local_hour("created_at", off).alias("created_hr"),
+        F.when(local_date("created_at", off) == local_date("start_time", off), 1).otherwise(0).alias("same_day"),
+    )
+
+
+def _finished(name: str, counts: DataFrame) -> DataFrame:
+    """A report from its counts: most are the report already."""
+    if name == "booking_creation_hour":
+        return counts.withColumnRenamed("created_hr", "hr")
+    if name == "slot_competition":
+        by = ("provider_id", F.least(F.col("n"), F.lit(4)).alias("cnt_b"))
+        return counts.groupBy(*by).agg(F.count(F.lit(1)).alias("n_slots"))
+    if name == "serial_reschedulers":
+        by = ("provider_id", F.least(F.col("n"), F.lit(4)).alias("rc_b"))
+        moved = counts.where(F.col("status") == "RESCHEDULED").groupBy(*by)
+        return moved.agg(F.count(F.lit(1)).alias("patients"), F.sum("n").alias("reschedules"))
+    return counts
+
+
+def _counted(t: TableSet, cfg: Config, name: str) -> DataFrame:
+    return _finished(name, count_by(_counted_columns(t, cfg), COUNTED_BY[name]))
+
+
+def counted_together(t: TableSet, cfg: Config) -> dict[str, DataFrame]:
+    """All reports of COUNTED_BY from one pass over the bookings."""
+    return {name: _finished(name, counts) for name, counts in count_all(_counted_columns(t, cfg), COUNTED_BY).items()}
 
 
 def doctor_daily_outcomes(t: TableSet, cfg: Config) -> DataFrame:
@@ -60,53 +115,38 @@ def therapist_untagged_outcomes(t: TableSet, cfg: Config) -> DataFrame:
 
 
 def lead_time_cohorts(t: TableSet, cfg: Config) -> DataFrame:
-    b = _touched_base(t, cfg).select(
-        "provider_id", "name", "typ", "channel", F.col("program_label").alias("program"),
-        R.lead_bucket8(cfg).alias("bucket"), "outcome",
-    )
-    return _count(b, "provider_id", "name", "typ", "channel", "program", "bucket", "outcome")
+    """Bookings by how far ahead they were made."""
+    return _counted(t, cfg, "lead_time_cohorts")
 
 
 def demand_by_hour(t: TableSet, cfg: Config) -> DataFrame:
-    b = _touched_base(t, cfg).select(
-        "provider_id", local_hour("start_time", cfg.utc_offset_minutes).alias("hr"), "outcome"
-    )
-    return _count(b, "provider_id", "hr", "outcome")
+    """Bookings by local hour of their start."""
+    return _counted(t, cfg, "demand_by_hour")
 
 
 def demand_by_weekday(t: TableSet, cfg: Config) -> DataFrame:
-    b = _touched_base(t, cfg).select(
-        "provider_id", local_dow("start_time", cfg.utc_offset_minutes).alias("dow"), "outcome"
-    )
-    return _count(b, "provider_id", "dow", "outcome")
+    """Bookings by local weekday of their start; 0 is Sunday."""
+    return _counted(t, cfg, "demand_by_weekday")
 
 
 def booking_creation_hour(t: TableSet, cfg: Config) -> DataFrame:
-    off = cfg.utc_offset_minutes
-    same = F.when(local_date("created_at", off) == local_date("start_time", off), 1).otherwise(0)
-    b = _touched_base(t, cfg).select("provider_id", local_hour("created_at", off).alias("hr"), same.alias("same_day"))
-    return _count(b, "provider_id", "hr", "same_day")
+    """Bookings by the local hour they were made in, and whether that was on their own day."""
+    return _counted(t, cfg, "booking_creation_hour")
 
 
 def lead_day_histogram(t: TableSet, cfg: Config) -> DataFrame:
-    b = _touched_base(t, cfg).select("provider_id", clamp(R.lead_days(cfg), 0, 15).alias("lead_d"), "outcome")
-    return _count(b, "provider_id", "lead_d", "outcome")
+    """Bookings by whole days of lead time, from 0 to 15."""
+    return _counted(t, cfg, "lead_day_histogram")
 
 
 def lead_by_hour(t: TableSet, cfg: Config) -> DataFrame:
-    b = _touched_base(t, cfg).select(
-        "provider_id", local_hour("start_time", cfg.utc_offset_minutes).alias("hr"),
-        R.lead_group(cfg).alias("lead_grp"), "outcome",
-    )
-    return _count(b, "provider_id", "hr", "lead_grp", "outcome")
+    """Bookings by local start hour and lead group."""
+    return _counted(t, cfg, "lead_by_hour")
 
 
 def lead_by_channel_week(t: TableSet, cfg: Config) -> DataFrame:
-    b = _touched_base(t, cfg).select(
-        "provider_id", "channel", week_start("start_time", cfg.utc_offset_minutes).alias("wk"),
-        R.lead_group(cfg).alias("lead_grp"), "outcome",
-    )
-    return _count(b, "provider_id", "channel", "wk", "lead_grp", "outcome")
+    """Bookings by channel, local week and lead group."""
+    return _counted(t, cfg, "lead_by_channel_week")
 
 
 def first_booking_flags(t: TableSet, cfg: Config) -> DataFrame:
@@ -126,18 +166,13 @@ def first_vs_returning(t: TableSet, cfg: Config) -> DataFrame:
 
 
 def slot_competition(t: TableSet, cfg: Config) -> DataFrame:
-    per_start = _count(_touched_base(t, cfg), "provider_id", "start_time")
-    return per_start.groupBy("provider_id", F.least(F.col("n"), F.lit(4)).alias("cnt_b")).agg(
-        F.count(F.lit(1)).alias("n_slots")
-    )
+    """Start times by how many bookings they drew, four and more together."""
+    return _counted(t, cfg, "slot_competition")
 
 
 def serial_reschedulers(t: TableSet, cfg: Config) -> DataFrame:
-    r = _touched_base(t, cfg).where(F.col("status") == "RESCHEDULED")
-    per_patient = _count(r, "provider_id", "patient_id")
-    return per_patient.groupBy("provider_id", F.least(F.col("n"), F.lit(4)).alias("rc_b")).agg(
-        F.count(F.lit(1)).alias("patients"), F.sum("n").alias("reschedules")
-    )
+    """Patients by how often they rescheduled with a provider, four times and more together."""
+    return _counted(t, cfg, "serial_reschedulers")
 
 
 def successor_links(t: TableSet, cfg: Config) -> DataFrame:

@@ -17,7 +17,7 @@ from slotlens.config import Config
 from slotlens.functions.timefns import clock_text
 from slotlens.operators.lifecycle import cut_lineage
 from slotlens.plans import audit, booking, drilldown, hours, risk, slots, therapy
-from slotlens.plans.base import restrict_to
+from slotlens.plans.base import THERAPIST, restrict_to
 from slotlens.sources.snapshot import publish_if_changed, read_manifest, read_report, snapshot_diff, write_snapshot
 from slotlens.sources.tables import TableSet, table_counts
 
@@ -153,45 +153,28 @@ def therapist_hours_reports(t: TableSet, cfg: Config) -> dict[str, DataFrame]:
 
 
 def booking_reports(t: TableSet, cfg: Config) -> dict[str, DataFrame]:
+    counts = booking.counted_together(t, cfg)
     return _restricted(
         "lead_time_cohorts",
-        booking.lead_time_cohorts(t, cfg),
-        {
-            "demand_by_hour": booking.demand_by_hour(t, cfg),
-            "demand_by_weekday": booking.demand_by_weekday(t, cfg),
-            "booking_creation_hour": booking.booking_creation_hour(t, cfg),
+        counts.pop("lead_time_cohorts"),
+        counts
+        | {
             "capacity_by_hour": hours.capacity_by_hour(t, cfg),
             "capacity_by_weekday": hours.capacity_by_weekday(t, cfg),
             "reschedule_recovery": booking.reschedule_recovery(t, cfg),
-            "lead_day_histogram": booking.lead_day_histogram(t, cfg),
-            "lead_by_hour": booking.lead_by_hour(t, cfg),
-            "lead_by_channel_week": booking.lead_by_channel_week(t, cfg),
             "first_vs_returning": booking.first_vs_returning(t, cfg),
-            "slot_competition": booking.slot_competition(t, cfg),
-            "serial_reschedulers": booking.serial_reschedulers(t, cfg),
         },
     )
 
 
 def overbooking_reports(t: TableSet, cfg: Config) -> dict[str, DataFrame]:
-    return _restricted(
-        "risk_cohorts",
-        risk.risk_cohorts(t, cfg),
-        {
-            "release_refill": risk.release_refill(t, cfg),
-            "reschedule_matrix": risk.reschedule_matrix(t, cfg),
-            "risk_by_weekday": risk.risk_by_weekday(t, cfg),
-            "risk_by_hour": risk.risk_by_hour(t, cfg),
-        },
-    )
+    counts = risk.counted_together(t, cfg)
+    return _restricted("risk_cohorts", counts.pop("risk_cohorts"), counts | {"release_refill": risk.release_refill(t, cfg)})
 
 
 def therapy_booking_reports(t: TableSet, cfg: Config) -> dict[str, DataFrame]:
-    return _restricted(
-        "therapy_risk_cohorts",
-        risk.therapy_risk_cohorts(t, cfg),
-        {"therapy_reschedule_matrix": risk.therapy_reschedule_matrix(t, cfg)},
-    )
+    counts = risk.counted_together(t, cfg, THERAPIST)
+    return _restricted("therapy_risk_cohorts", counts.pop("therapy_risk_cohorts"), counts)
 
 
 def _options(t: TableSet, cfg: Config) -> dict:

@@ -11,6 +11,7 @@ from slotlens.config import Config
 from slotlens.functions import rules as R
 from slotlens.functions.timefns import epoch_micros, floor_div, local_dow, local_hour, since_local_day
 from slotlens.operators import lifecycle as LC
+from slotlens.operators.counting import count_all, count_by
 from slotlens.plans.base import PHYSICIAN, THERAPIST, booking_base
 from slotlens.sources.tables import TableSet
 
@@ -26,32 +27,75 @@ def risk_base(t: TableSet, cfg: Config, role: str = PHYSICIAN) -> DataFrame:
     )
 
 
-def _count(df: DataFrame, *keys) -> DataFrame:
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+# What the plain counts over the risk base are grouped by. Therapy has one type group, so its reports leave it out.
+COUNTED_BY = {
+    "risk_cohorts": ("provider_id", "name", "typ", "channel", "program", "bucket", "outcome", "late"),
+    "risk_by_weekday": ("provider_id", "dow", "outcome"),
+    "risk_by_hour": ("provider_id", "hr", "outcome"),
+    "reschedule_matrix": ("provider_id", "typ", "channel", "program", "bucket", "notice_bucket"),
+}
+THERAPY_COUNTED_BY = {
+    "therapy_risk_cohorts": ("provider_id", "name", "channel", "program", "bucket", "outcome", "late"),
+    "therapy_reschedule_matrix": ("provider_id", "channel", "program", "bucket", "notice_bucket"),
+}
+
+
+def _counted_columns(t: TableSet, cfg: Config, role: str) -> DataFrame:
+    """The risk base with every column that its counts are grouped by."""
+    return risk_base(t, cfg, role).select(
+        "provider_id", "name", "typ", "channel", F.col("program_label").alias("program"), "bucket", "outcome", "late",
+        local_dow("start_time", cfg.utc_offset_minutes).alias("dow"),
+        local_hour("start_time", cfg.utc_offset_minutes).alias("hr"),
+        # Only reschedules made before the start gave notice.
+        F.when(F.col("outcome") == "r", R.notice_bucket(cfg)).alias("notice_bucket"),
+    )
+
+
+def _finished(counts: DataFrame) -> DataFrame:
+    if "notice_bucket" not in counts.columns:
+        return counts
+    return counts.where(F.col("notice_bucket").isNotNull()).withColumnRenamed("bucket", "book_bucket")
+
+
+def counted_together(t: TableSet, cfg: Config, role: str = PHYSICIAN) -> dict[str, DataFrame]:
+    """All reports of the role's counts from one pass over the bookings."""
+    groupings = COUNTED_BY if role == PHYSICIAN else THERAPY_COUNTED_BY
+    return {name: _finished(counts) for name, counts in count_all(_counted_columns(t, cfg, role), groupings).items()}
+
+
+def _counted(t: TableSet, cfg: Config, name: str) -> DataFrame:
+    role = PHYSICIAN if name in COUNTED_BY else THERAPIST
+    return _finished(count_by(_counted_columns(t, cfg, role), (COUNTED_BY | THERAPY_COUNTED_BY)[name]))
 
 
 def risk_cohorts(t: TableSet, cfg: Config) -> DataFrame:
-    b = risk_base(t, cfg).select(
-        "provider_id", "name", "typ", "channel", F.col("program_label").alias("program"), "bucket", "outcome", "late"
-    )
-    return _count(b, "provider_id", "name", "typ", "channel", "program", "bucket", "outcome", "late")
+    """Physician bookings by lead bucket, outcome and late release."""
+    return _counted(t, cfg, "risk_cohorts")
 
 
 def therapy_risk_cohorts(t: TableSet, cfg: Config) -> DataFrame:
-    b = risk_base(t, cfg, THERAPIST).select(
-        "provider_id", "name", "channel", F.col("program_label").alias("program"), "bucket", "outcome", "late"
-    )
-    return _count(b, "provider_id", "name", "channel", "program", "bucket", "outcome", "late")
+    """Therapy bookings by lead bucket, outcome and late release."""
+    return _counted(t, cfg, "therapy_risk_cohorts")
 
 
 def risk_by_weekday(t: TableSet, cfg: Config) -> DataFrame:
-    b = risk_base(t, cfg).select("provider_id", local_dow("start_time", cfg.utc_offset_minutes).alias("dow"), "outcome")
-    return _count(b, "provider_id", "dow", "outcome")
+    """Physician bookings by local weekday of their start; 0 is Sunday."""
+    return _counted(t, cfg, "risk_by_weekday")
 
 
 def risk_by_hour(t: TableSet, cfg: Config) -> DataFrame:
-    b = risk_base(t, cfg).select("provider_id", local_hour("start_time", cfg.utc_offset_minutes).alias("hr"), "outcome")
-    return _count(b, "provider_id", "hr", "outcome")
+    """Physician bookings by local hour of their start."""
+    return _counted(t, cfg, "risk_by_hour")
+
+
+def reschedule_matrix(t: TableSet, cfg: Config) -> DataFrame:
+    """Physician reschedules made before the start, by booking lead bucket and notice bucket."""
+    return _counted(t, cfg, "reschedule_matrix")
+
+
+def therapy_reschedule_matrix(t: TableSet, cfg: Config) -> DataFrame:
+    """Therapy reschedules made before the start, by booking lead bucket and notice bucket."""
+    return _counted(t, cfg, "therapy_reschedule_matrix")
 
 
 def release_refill(t: TableSet, cfg: Config) -> DataFrame:
@@ -69,22 +113,6 @@ def release_refill(t: TableSet, cfg: Config) -> DataFrame:
     )
 
 
-def reschedule_matrix(t: TableSet, cfg: Config) -> DataFrame:
-    return _matrix(t, cfg, PHYSICIAN, ["provider_id", "typ", "channel", "program"])
-
-
-def therapy_reschedule_matrix(t: TableSet, cfg: Config) -> DataFrame:
-    return _matrix(t, cfg, THERAPIST, ["provider_id", "channel", "program"])
-
-
-def _matrix(t: TableSet, cfg: Config, role: str, keys: list[str]) -> DataFrame:
-    """Reschedules made before the start, by booking lead bucket and notice bucket."""
-    b = risk_base(t, cfg, role).drop("program").withColumnRenamed("program_label", "program")
-    b = b.where((F.col("status") == "RESCHEDULED") & (F.col("moved") < F.col("start_time")))
-    b = b.select(*keys, F.col("bucket").alias("book_bucket"), R.notice_bucket(cfg).alias("notice_bucket"))
-    return _count(b, *keys, "book_bucket", "notice_bucket")
-
-
 def refill_lag(t: TableSet, cfg: Config) -> DataFrame:
     """Refilled physician releases by how soon after the release the slot was rebooked.
 
@@ -94,19 +122,13 @@ def refill_lag(t: TableSet, cfg: Config) -> DataFrame:
     release. lag_mins is the whole minutes from the release to its creation;
     lag_bucket is lt_1h, h1_6, h6_24, d1_3 or d3plus. Rows per provider_id,
     typ, lead bucket and lag_bucket with n and the summed lag_mins, so
-    averages can be taken at any grain. The join is on the exact slot
-    (provider and start), so the fan-out is the bookings of one slot.
+    averages can be taken at any grain.
     """
     rel = risk_base(t, cfg).where(F.col("status").isin(*LC.RELEASED)).select(
         "id", "provider_id", "start_time", "typ", "bucket", "moved"
     )
-    later = t.appointments.where(R.live() & F.col("status").isin("COMPLETED", "MISSED")).select(
-        F.col("id").alias("_rid"), "provider_id", "start_time", F.col("created_at").alias("_created")
-    )
-    pairs = rel.join(later, ["provider_id", "start_time"]).where(
-        (F.col("_rid") != F.col("id")) & (F.col("_created") > F.col("moved"))
-    )
-    first = pairs.groupBy("id", "provider_id", "typ", "bucket", "moved").agg(F.min("_created").alias("_first"))
+    since = since_local_day("start_time", cfg.risk_start, cfg.utc_offset_minutes)
+    first = LC.next_kept(rel, t.appointments.where(since)).where(F.col("_first").isNotNull())
     lag = floor_div(epoch_micros("_first") - epoch_micros("moved"), 60_000_000)
     bucket = (
         F.when(F.col("lag_mins") < 60, "lt_1h")
