@@ -15,30 +15,10 @@ from importlib import resources
 
 # Report name -> file holding its SQL restatement.
 RESTATED_SQL: dict[str, str] = {
-    "doctor_daily_outcomes": "booking_doctor_daily_outcomes.sql",
-    "therapist_daily_outcomes": "booking_therapist_daily_outcomes.sql",
-    "therapist_untagged_outcomes": "booking_therapist_untagged_outcomes.sql",
-    "lead_time_cohorts": "booking_lead_time_cohorts.sql",
-    "demand_by_hour": "booking_demand_by_hour.sql",
-    "demand_by_weekday": "booking_demand_by_weekday.sql",
-    "booking_creation_hour": "booking_creation_hour.sql",
-    "lead_day_histogram": "booking_lead_day_histogram.sql",
-    "lead_by_hour": "booking_lead_by_hour.sql",
-    "lead_by_channel_week": "booking_lead_by_channel_week.sql",
-    "first_vs_returning": "booking_first_vs_returning.sql",
-    "slot_competition": "booking_slot_competition.sql",
-    "serial_reschedulers": "booking_serial_reschedulers.sql",
     "successor_links": "lifecycle_successor_links.sql",
     "reschedule_chains": "lifecycle_reschedule_chains.sql",
     "refill_flags": "lifecycle_refill_flags.sql",
     "first_booking_flags": "lifecycle_first_booking_flags.sql",
-    "risk_cohorts": "risk_cohorts.sql",
-    "risk_by_weekday": "risk_by_weekday.sql",
-    "risk_by_hour": "risk_by_hour.sql",
-    "reschedule_matrix": "risk_reschedule_matrix.sql",
-    "therapy_risk_cohorts": "risk_therapy_risk_cohorts.sql",
-    "therapy_reschedule_matrix": "risk_therapy_reschedule_matrix.sql",
-    "release_refill": "risk_release_refill.sql",
     "doctor_block_minutes": "hours_doctor_block_minutes.sql",
     "therapist_block_minutes": "hours_therapist_block_minutes.sql",
     "doctor_slot_durations": "hours_doctor_slot_durations.sql",
@@ -57,19 +37,10 @@ RESTATED_SQL: dict[str, str] = {
     "week_slot_supply": "drilldown_week_slot_supply.sql",
     "week_locations": "drilldown_week_locations.sql",
     "provider_payloads": "drilldown_provider_payloads.sql",
-    "provider_dictionary": "publishing_provider_dictionary.sql",
-    "fill_curve": "metrics_fill_curve.sql",
-    "cohort_risk_rates": "metrics_cohort_risk_rates.sql",
     "event_interval_tiling": "events_interval_tiling.sql",
     "event_hour_split": "events_hour_split.sql",
-    "snapshot_diff": "risk_cohorts_diff.sql",
-    "streaming_daily_outcomes": "booking_doctor_daily_outcomes.sql",
-    "streaming_risk_cohorts": "risk_cohorts.sql",
     "load_clinic_tables": "publishing_table_counts.sql",
-    "overbooking_bundle": "publishing_overbooking_bundle_counts.sql",
-    "therapy_booking_bundle": "publishing_therapy_booking_bundle_counts.sql",
     "week_drilldown": "publishing_week_drilldown_counts.sql",
-    "refill_lag": "risk_refill_lag.sql",
     "overbooking_forecast": "forecast_overbooking_forecast.sql",
     "overbooking_backtest": "forecast_overbooking_backtest.sql",
     "clinic_data_audit": "audit_clinic_data_audit.sql",
