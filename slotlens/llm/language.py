@@ -26,7 +26,7 @@ LANDMARKS = 256
 PER_LANGUAGE = 400
 SAMPLE_ROWS = 2000
 RIDGE = 1e-2
-ROWS = 256
+ROWS = 64
 UNKNOWN = "und"
 FOLDS, HELD_OUT = 5, 0
 
