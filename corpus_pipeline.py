@@ -10,22 +10,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from slotlens.llm import language, minhash, mixing, packing, toxicity
-from slotlens.llm.storage import saved
+from slotlens.llm.storage import saved, small_batches
 from slotlens.llm.words import vocabulary_file
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents with any letter; those in a language never learned stay, taken for the learned one most like it."""
+    small_batches(spark)
     return language.keep_known_languages(docs)
 
 
 def civil(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity chain, fitted on the folder's labels, does not flag."""
+    small_batches(spark)
     return toxicity.keep_civil(spark, docs, spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet"))
 
 
 def distinct(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near-duplicates."""
+    small_batches(spark)
     return minhash.keep_one_of_each(spark, docs)
 
 
@@ -36,6 +39,7 @@ def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Every piece's place in sequences of 4096 tokens."""
+    small_batches(spark)
     return packing.pack_documents(spark, docs, vocabulary_file("word_bpe_49k.json"))
 
 

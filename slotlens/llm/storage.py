@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slotlens.session import checkpoint_root
 
+BATCH_BYTES = 4 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A folder that does not exist yet, on storage that all executors share."""
@@ -24,3 +27,14 @@ def saved(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     path = fresh_path(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Hand rows to Python a few megabytes at a time, unless the session has its own limit.
+
+    By default a batch holds 10,000 rows. Of whole texts that is tens of
+    megabytes, kept several times over outside the heap, and executors do not
+    give this memory back between jobs.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import corpus_pipeline
+from slotlens.llm.storage import BATCH_BYTES, BATCH_SETTING, small_batches
 from tests.llm.helpers import DOCS, odd_docs
 
 
@@ -21,3 +22,11 @@ def test_stages_take_effect(spark, scratch_dir):
     assert kept == {r[0] for r in rows} - {1, 2, 3, 4, 7, 8} - set(range(200, 220))
     packed = corpus_pipeline.run(spark, folder)
     assert {r["doc_id"] for r in packed.select("doc_id").collect()} <= kept
+
+
+def test_batch_limit_of_the_session_stays(spark):
+    for before, after in [(None, str(BATCH_BYTES)), ("1000000", "1000000")]:
+        own = spark.newSession()
+        own.conf.unset(BATCH_SETTING) if before is None else own.conf.set(BATCH_SETTING, before)
+        small_batches(own)
+        assert own.conf.get(BATCH_SETTING) == after
