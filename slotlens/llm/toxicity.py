@@ -5,6 +5,11 @@ telling words a text holds and the probabilities of the categories before it.
 While training, those probabilities are predicted out of fold, so a later model
 learns from the errors that it will meet in use. The last category is the
 label ``toxic`` itself and gives the verdict.
+
+The labels name no kinds of toxicity, so the categories before the last are
+found in them: words typical of toxic texts fall into groups that occur
+together, such as the abuse of one language, and a toxic text belongs to every
+group it has a word of.
 """
 
 from __future__ import annotations
@@ -21,11 +26,8 @@ from pyspark.sql import functions as F
 from slotlens.llm.storage import saved
 from slotlens.llm.words import first_per_group, text_slices
 
-# Everyday English abuse: names for a person, and words that deny worth.
-CATEGORY_WORDS = {
-    "insult": ["clown", "dumb", "fool", "idiot", "loser", "moron", "stupid"],
-    "contempt": ["disgusting", "garbage", "pathetic", "scum", "trash", "vermin", "worthless"],
-}
+GROUPS = ["kind_1", "kind_2", "kind_3"]
+TYPICAL = 4  # a typical word's share of toxic texts is this many times its share of the others
 VERDICT = "toxic"
 PER_CLASS = 5000
 VOCABULARY = 400
@@ -78,11 +80,43 @@ def fit_chain(x: np.ndarray, categories: dict[str, np.ndarray], words: list[str]
     return ToxicityChain(words, list(categories), weights)
 
 
+def group_words(x: np.ndarray, groups: int) -> np.ndarray:
+    """Number the group of each word, a column of word presence ``x``; words of the same rows go together.
+
+    Groups start from frequent words that seldom meet, then every word joins the
+    group whose rows are most like its own until none moves. There can be fewer
+    groups than asked for.
+    """
+    size = x.sum(axis=0)
+    unit = x / np.sqrt(np.maximum(size, 1))
+    apart, centre = np.ones(len(size)), np.zeros((len(x), groups))
+    group = np.full(len(size), -1)
+    if len(size):
+        for g in range(groups):
+            centre[:, g] = unit[:, (size * apart).argmax()]
+            apart = np.minimum(apart, 1 - centre[:, g] @ unit)
+    for _ in range(20):
+        before, group = group, (centre.T @ unit).argmax(axis=0)
+        if (group == before).all():
+            break
+        centre = np.column_stack([x[:, group == g].sum(axis=1) for g in range(groups)])
+        centre /= np.maximum(np.linalg.norm(centre, axis=0), 1)
+    return group
+
+
+def toxic_kinds(x: np.ndarray, toxic: np.ndarray) -> dict[str, np.ndarray]:
+    """Which rows of word presence ``x`` belong to each kind of toxicity; only toxic ones do."""
+    bad, good = x[toxic > 0], x[toxic == 0]
+    typical = np.flatnonzero(bad.sum(axis=0) / max(len(bad), 1) > TYPICAL * good.sum(axis=0) / max(len(good), 1))
+    group = group_words(bad[:, typical], len(GROUPS))
+    return {name: toxic * x[:, typical[group == g]].any(axis=1) for g, name in enumerate(GROUPS)}
+
+
 def learn_toxicity(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> ToxicityChain:
     """Learn from labelled documents, at most PER_CLASS toxic and PER_CLASS others.
 
     The words used are those whose share among toxic rows differs most from
-    that among the others, measured in standard errors, plus the category words.
+    that among the others, measured in standard errors.
     Labels without a document and null labels are passed over. With no toxic
     row to learn from, nothing is found toxic.
     """
@@ -93,23 +127,19 @@ def learn_toxicity(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> T
     rows = saved(spark, texts.join(F.broadcast(chosen), "key").select("key", "toxic", words), "labelled-words")
     n = {r["toxic"]: r["n"] for r in rows.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
     if not n.get(1):
-        return ToxicityChain([], [*CATEGORY_WORDS, VERDICT], [])
+        return ToxicityChain([], [*GROUPS, VERDICT], [])
     bad, good = n[1], max(n.get(0, 0), 1)
     seen = rows.select("toxic", F.explode("words").alias("word")).where(F.col("word") != "")
     seen = seen.groupBy("word").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
     share = (F.col("bad") + F.col("good") + 1) / (bad + good + 2)
     error = F.sqrt(share * (1 - share) * (1 / bad + 1 / good))
     telling = F.abs(F.col("bad") / bad - F.col("good") / good) / error
-    top = [r["word"] for r in seen.orderBy(telling.desc(), "word").limit(VOCABULARY).collect()]
-    known = sorted({*top, *(w for ws in CATEGORY_WORDS.values() for w in ws)})
+    known = sorted(r["word"] for r in seen.orderBy(telling.desc(), "word").limit(VOCABULARY).collect())
     found = rows.select("key", "toxic", F.array_intersect("words", F.lit(known)).alias("words"))
     found = sorted(found.collect(), key=lambda r: (r["key"], r["toxic"], sorted(r["words"])))
     toxic = np.array([r["toxic"] for r in found], float)
     x = _presence([r["words"] for r in found], {w: i for i, w in enumerate(known)})
-    categories = {
-        name: toxic * x[:, [known.index(w) for w in ws]].any(axis=1) for name, ws in CATEGORY_WORDS.items()
-    }
-    return fit_chain(x, categories | {VERDICT: toxic}, known)
+    return fit_chain(x, toxic_kinds(x, toxic) | {VERDICT: toxic}, known)
 
 
 def _presence(rows: list[list[str]], at: dict[str, int]) -> np.ndarray:

@@ -233,6 +233,42 @@ def test_toxicity_on_rows_not_learned_from(spark):
     assert toxicity.score_toxicity(spark, docs, known.where("toxic = 0")).where("toxic").isEmpty()
 
 
+def test_kinds_of_abuse_are_learned(spark):
+    rng = random.Random(23)
+    abuse = {"en": ["blorp", "zant", "quell"], "de": ["gr\u00fcmpf", "knarz", "wutzel"]}  # made-up abuse for this test
+    rows = []
+    for i in range(600):
+        lang = rng.choice(["en", "de"])
+        rows.append((i, " ".join([sentence(rng, lang, 40), *(rng.sample(abuse[lang], 2) if i % 5 == 0 else [])]), lang, "a", None))
+    labels = spark.createDataFrame([(r[0], int(r[0] % 5 == 0)) for r in rows if r[0] % 3], "doc_id long, toxic int")
+    found = {r["doc_id"]: r for r in toxicity.score_toxicity(spark, spark.createDataFrame(rows, DOCS), labels).collect()}
+    assert {i for i, r in found.items() if r["toxic"]} == set(range(0, 600, 5))
+    kinds = {lang: set() for lang in abuse}
+    for i, _, lang, *_ in rows[::15]:  # not learned from
+        kinds[lang] |= {g for g in toxicity.GROUPS if found[i][g] >= 0.5}
+    assert kinds["en"] and kinds["de"] and not kinds["en"] & kinds["de"]
+
+
+def test_chain_equals_plain_models_in_a_row():
+    rng = np.random.default_rng(3)
+    x = (rng.random((200, 6)) < 0.3).astype(float)
+    first, last = x[:, 0], np.maximum(x[:, 0], x[:, 1])
+
+    def fitted(columns, y):  # plain gradient descent on the same penalised loss
+        beta, ridge = np.zeros(columns.shape[1]), np.r_[np.full(columns.shape[1] - 1, 0.1), 1e-3]
+        for _ in range(60_000):
+            beta += 0.02 * (columns.T @ (y - 1 / (1 + np.exp(-columns @ beta))) - ridge * beta)
+        return beta
+
+    one, fold = np.ones(len(x)), np.arange(len(x)) % toxicity.FOLDS
+    plain, outside = np.column_stack([x, one]), np.zeros(len(x))
+    for k in range(toxicity.FOLDS):
+        outside[fold == k] = 1 / (1 + np.exp(-plain[fold == k] @ fitted(plain[fold != k], first[fold != k])))
+    chain = toxicity.fit_chain(x, {"first": first, "last": last}, list("abcdef"))
+    assert chain.weights[0] == pytest.approx(fitted(plain, first), abs=0.01)
+    assert chain.weights[1] == pytest.approx(fitted(np.column_stack([x, outside, one]), last), abs=0.01)
+
+
 def test_scores_follow_word_counts(spark, docs, rows):
     found = scoring.score_documents(spark, docs, vocabulary_file(PIECES)).collect()
     held = {r[0]: zlib.crc32(str(r[0]).encode()) % 7 == 2 for r in rows}
