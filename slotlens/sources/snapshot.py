@@ -20,10 +20,13 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DateType, LongType, MapType, StringType, StructField, StructType
 
 from slotlens.operators.lifecycle import cut_lineage
 
+# A report that is compared with its next version keeps a digest for each bucket of its rows.
+BUCKET, BUCKETS, DIGESTS = "_bucket", 1024, "bucket_digests"
+
 MANIFEST = StructType(
     [
         StructField("report", StringType()),
@@ -66,7 +69,7 @@ def read_report(spark: SparkSession, root: str, name: str, report: str) -> DataF
     last = latest_run(spark, root, name)
     if last is None:
         raise FileNotFoundError(f"nothing published under {name}")
-    return spark.read.parquet(_join(root, name, f"run={last[1]}", report))
+    return spark.read.parquet(_join(root, name, f"run={last[1]}", report)).drop(BUCKET)
 
 
 def read_manifest(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -133,6 +136,30 @@ def _signed_counts(old: DataFrame, new: DataFrame, cols: list[str]) -> DataFrame
     return both.groupBy(*cols).agg(F.sum("_n").alias("_n"))
 
 
+def _row_hash(df: DataFrame, cols: list[str], seed: int) -> Column:
+    """A 64-bit hash of each row. Spark's hash skips nulls, so which values are null is hashed as well."""
+    nested = (ArrayType, MapType, StructType)
+    values = [F.to_json(c) if isinstance(df.schema[c].dataType, nested) else F.col(c) for c in cols]
+    return F.xxhash64(F.lit(seed), *values, *[F.col(c).isNull() for c in cols])
+
+
+def in_buckets(df: DataFrame, cols: list[str]) -> DataFrame:
+    """``df`` with the bucket of each row, by a hash of ``cols``."""
+    return df.withColumn(BUCKET, F.pmod(_row_hash(df, cols, 0), F.lit(BUCKETS)).cast("int"))
+
+
+def bucket_digests(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Rows and digest per bucket. The digest is a sum of row hashes, so order doesn't matter and copies count."""
+    digest = F.sum(_row_hash(df, cols, 1).cast("decimal(28,0)")).alias("digest")
+    return df.groupBy(BUCKET).agg(F.count(F.lit(1)).alias("rows"), digest)
+
+
+def changed_buckets(old: DataFrame, new: DataFrame) -> list[int]:
+    """Buckets, of BUCKETS at most, whose digests differ; equal ones hold the same rows but for a chance of about 2**-64."""
+    one_sided = old.unionByName(new).groupBy(BUCKET, "rows", "digest").agg(F.count(F.lit(1)).alias("_n")).where("_n = 1")
+    return sorted(r[BUCKET] for r in one_sided.select(BUCKET).distinct().collect())
+
+
 def _repeated(df: DataFrame, times: Column, chunk: int = 10_000) -> DataFrame:
     """Each row ``times`` times, made in chunks so that no long array is held."""
     chunks = df.withColumn("_left", F.explode(F.sequence(times, F.lit(1).cast("long"), F.lit(-chunk).cast("long"))))
@@ -141,6 +168,16 @@ def _repeated(df: DataFrame, times: Column, chunk: int = 10_000) -> DataFrame:
     )
 
 
+def _to_compare(spark: SparkSession, root: str, name: str, df: DataFrame, digests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of the published version and of ``df`` that can differ."""
+    if read_manifest(spark, root, name).where(F.col("report") == DIGESTS).isEmpty():
+        return read_report(spark, root, name, name), df  # published without digests
+    run = latest_run(spark, root, name)[1]
+    kept = spark.read.schema(digests.schema).parquet(_join(root, name, f"run={run}", DIGESTS))
+    differ = F.col(BUCKET).isin(changed_buckets(kept, digests))
+    return spark.read.parquet(_join(root, name, f"run={run}", name)).where(differ), df.where(differ)
+
+
 def publish_if_changed(
     spark: SparkSession,
     df: DataFrame,
@@ -154,20 +191,25 @@ def publish_if_changed(
 
     Returns one row: report, added, removed, published. When nothing changed
     the previous version stays the published one and nothing is written.
+    Versions are compared by the digests of their buckets first, and only rows
+    of buckets that differ are read from the previous version.
     ``options`` are those of write_snapshot.
     """
-    df = cut_lineage(spark, df)  # what is compared is what is published
+    cols = [c for c in df.columns if c not in ignore]
+    df = cut_lineage(spark, in_buckets(df, cols))  # what is compared is what is published
+    digests = cut_lineage(spark, bucket_digests(df, cols))
     last = latest_run(spark, root, name)
     if last is None:
         added, removed, changed = df.count(), 0, True
     else:
-        cols = [c for c in df.columns if c not in ignore]
-        signed = _signed_counts(read_report(spark, root, name, name), df, cols)
+        before, after = _to_compare(spark, root, name, df, digests)
+        signed = _signed_counts(before, after, cols)
         more, less = F.greatest(F.col("_n"), F.lit(0)), F.greatest(-F.col("_n"), F.lit(0))
         added, removed = signed.agg(F.coalesce(F.sum(more), F.lit(0)), F.coalesce(F.sum(less), F.lit(0))).first()
         changed = added + removed > 0
     if changed:
-        write_snapshot(spark, {name: df}, root, name, as_of, **options)
+        # Sorted by bucket, so that the next comparison skips the pages of all other buckets.
+        write_snapshot(spark, {name: df.sortWithinPartitions(BUCKET), DIGESTS: digests}, root, name, as_of, **options)
     return spark.createDataFrame(
         [(name, int(added), int(removed), bool(changed))],
         "report string, added bigint, removed bigint, published boolean",

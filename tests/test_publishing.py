@@ -37,6 +37,34 @@ def test_publish_if_changed_publishes_only_changes(spark):
     ]
 
 
+def test_only_buckets_with_changes_are_compared(spark):
+    root, day = _fresh("digests-"), dt.date(2024, 5, 5)
+    kind = "k long, v string, w string, tags array<string>"
+    rows = [(i % 900, f"v{i % 7}", None if i % 5 else "w", [None, "x"] if i % 3 else None) for i in range(3000)]
+    # A null that moves to the next column, one copy less of a repeated row, and a new row.
+    edited = [(5000, "new", None, []), *rows[1:]]
+    edited[10] = (edited[10][0], None, edited[10][1], edited[10][3])
+    old, new = spark.createDataFrame(rows, kind), spark.createDataFrame(edited, kind)
+    digests = [snapshot.bucket_digests(snapshot.in_buckets(df, df.columns), df.columns) for df in (old, new, old.orderBy("v"))]
+    assert 1 <= len(snapshot.changed_buckets(*digests[:2])) <= 4
+    assert snapshot.changed_buckets(digests[0], digests[2]) == []
+    sides = {r["side"]: r["count"] for r in snapshot.snapshot_diff(old, new).groupBy("side").count().collect()}
+
+    snapshot.publish_if_changed(spark, old, root, "r", day)
+    found = snapshot.publish_if_changed(spark, new, root, "r", day).first()
+    assert (found["added"], found["removed"], found["published"]) == (sides["added"], sides["removed"], True)
+    assert snapshot.snapshot_diff(new, snapshot.read_report(spark, root, "r", "r")).isEmpty()
+
+
+def test_versions_without_digests_are_compared_whole(spark):
+    root, day = _fresh("plain-"), dt.date(2024, 5, 5)
+    old = spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string")
+    snapshot.write_snapshot(spark, {"r": old}, root, "r", day)
+    assert not snapshot.publish_if_changed(spark, old, root, "r", day).first()["published"]
+    found = snapshot.publish_if_changed(spark, old.where("k = 1"), root, "r", day).first()
+    assert (found["added"], found["removed"], found["published"]) == (0, 1, True)
+
+
 def test_failed_snapshot_leaves_previous_version(spark):
     root = _fresh("snap-")
     good = spark.createDataFrame([(1,)], "k long")
