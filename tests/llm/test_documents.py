@@ -328,6 +328,13 @@ def test_every_place_is_scored_once():
     assert sorted(places) == list(range(sizes.sum()))
 
 
+def test_every_place_is_learned_from_in_one_window():
+    sizes = np.array([1, 16, 63, 64, 65, 112, 113, 500])
+    starts, used = scoring.windows(sizes, 0)
+    assert sorted((starts[:, None] + np.arange(scoring.WINDOW))[used]) == list(range(sizes.sum()))
+    assert len(starts) == sum(-(-n // scoring.WINDOW) for n in sizes)
+
+
 def test_empty_table(spark, docs):
     none, labels = docs.limit(0), spark.createDataFrame([], "doc_id long, toxic int")
     words_file, pieces_file = vocabulary_file(WORD_BPE), vocabulary_file(PIECES)
