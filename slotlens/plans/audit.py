@@ -36,6 +36,7 @@ REFERENCES = {
     "offline_location_id": "locations",
     "online_location_id": "locations",
 }
+SLOT_GROUP = ["_block", "_provider"]
 AUDITED = ("appointment_blocks", "block_type_maps", "roster_slots", "appointments", "type_configs", "preferred_windows")
 
 
@@ -46,35 +47,41 @@ def _miscased(cfg: Config) -> Column:
     return F.coalesce(final, F.lit(False)) | F.coalesce(offline, F.lit(False))
 
 
-def _with_blocks(t: TableSet, slots: DataFrame) -> DataFrame:
-    """Add the block's existence, deletion and span to each slot."""
-    blocks = t.appointment_blocks.select(
-        F.col("id").alias("block_id"), F.lit(True).alias("_has_block_id"), F.col("deleted_at").isNotNull().alias("_dead"),
-        F.col("start_time").alias("_from"), F.col("end_time").alias("_to"),
-    )
-    return slots.join(blocks, "block_id", "left")
+def _by_block(slots: DataFrame) -> DataFrame:
+    """Add the block and provider under which slots meet; those without one share a number."""
+    return slots.withColumns({"_block": F.coalesce("block_id", F.lit(-1)), "_provider": F.coalesce("provider_id", F.lit(-1))})
 
 
-def _with_shrunk(t: TableSet, slots: DataFrame, cfg: Config) -> DataFrame:
-    """Add whether a live non-bookable block of the provider overlaps the slot."""
-    span = ["provider_id", "start_time", "end_time"]
-    spans = t.roster_slots.select(*span).distinct()
+def _slot_groups(t: TableSet, cfg: Config) -> DataFrame:
+    """Per block and provider of any slots: the block's existence, deletion and span, and the
+    provider's live non-bookable blocks (_closed) that overlap the time from the first slot to the last."""
+    start, end = F.col("start_time"), F.col("end_time")
+    groups = _by_block(t.roster_slots).groupBy(*SLOT_GROUP).agg(
+        F.min(F.least(start, end)).alias("_first"), F.max(F.greatest(start, end)).alias("_last")
+    )
+    blocks = t.appointment_blocks.select(
+        F.col("id").alias("_block"), F.lit(True).alias("_has_block_id"), F.col("deleted_at").isNotNull().alias("_dead"),
+        start.alias("_from"), end.alias("_to"),
+    )
     closed = t.appointment_blocks.where(R.live() & (F.col("is_bookable") == 0)).select(
-        "provider_id", F.col("start_time").alias("_bs"), F.col("end_time").alias("_be")
+        F.col("provider_id").alias("_provider"), start.alias("_bs"), end.alias("_be")
     ).distinct()
-    pairs = overlap_pairs(spans, closed, ["provider_id"], "start_time", "end_time", "_bs", "_be", cfg.range_bin_minutes)
-    return slots.join(pairs.select(*span).distinct().withColumn("_shrunk", F.lit(True)), span, "left")
+    pairs = overlap_pairs(groups, closed, ["_provider"], "_first", "_last", "_bs", "_be", cfg.range_bin_minutes)
+    pairs = pairs.groupBy(*SLOT_GROUP).agg(F.collect_list(F.struct("_bs", "_be")).alias("_closed"))
+    return groups.select(*SLOT_GROUP).join(blocks, "_block", "left").join(pairs, SLOT_GROUP, "left")
 
 
 def _faulty(t: TableSet, name: str, cfg: Config) -> DataFrame:
     """table_name, fault, rows (faulty copies) and the record as JSON, for one table."""
     columns = t[name].columns
-    if name in WITHOUT_ID:
+    if name == "roster_slots":
+        # Dealt by block and provider, slots are counted and meet their block without being sent again.
+        rows = _by_block(t[name]).repartition(*SLOT_GROUP).groupBy(*columns, *SLOT_GROUP).agg(F.count(F.lit(1)).alias("_copies"))
+        rows = rows.join(_slot_groups(t, cfg), SLOT_GROUP, "left")
+    elif name in WITHOUT_ID:
         rows = t[name].groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
     else:
         rows = t[name].withColumn("_copies", F.lit(1).cast("long"))
-    if name == "roster_slots":
-        rows = _with_shrunk(t, _with_blocks(t, rows), cfg)
 
     references = [c for c in columns if c in REFERENCES]
     for c in references:
@@ -88,10 +95,12 @@ def _faulty(t: TableSet, name: str, cfg: Config) -> DataFrame:
     if name == "appointments":
         faults["miscased"] = _miscased(cfg)
     if name == "roster_slots":
-        faults["dead_block"] = F.col("_dead")
-        faults["outside_block"] = (F.col("start_time") < F.col("_from")) | (F.col("end_time") > F.col("_to"))
+        named, start, end = F.col("block_id").isNotNull(), F.col("start_time"), F.col("end_time")
+        faults["dead_block"] = named & F.col("_dead")
+        faults["outside_block"] = named & ((start < F.col("_from")) | (end > F.col("_to")))
         flagged = F.col("overlaps_non_bookable_block") == 1
-        faults["wrong_shrunk"] = flagged != F.col("_shrunk").isNotNull()
+        shrunk = F.exists("_closed", lambda b: (b["_bs"] < end) & (b["_be"] > start))
+        faults["wrong_shrunk"] = flagged != F.coalesce(F.col("provider_id").isNotNull() & shrunk, F.lit(False))
 
     found = [F.struct(F.lit(fault).alias("fault"), F.when(bad, F.col("_copies")).otherwise(0).alias("rows"))
              for fault, bad in faults.items()]
