@@ -311,6 +311,20 @@ def test_subword_probabilities_add_up_to_one():
     assert found.sum(axis=0) == pytest.approx(np.ones(4), abs=1e-3)
 
 
+def test_powers_of_two_and_their_slopes():
+    z = np.array([-30, -1.5, 0, 0.25, 3, 3.75])
+    power = scoring.powers(scoring.lifted(z[:, None].copy())[:, 0])
+    assert power == pytest.approx(np.interp(z, np.arange(-30, 5), 2.0 ** np.arange(-30, 5)))
+    assert scoring.slopes(power) == pytest.approx(2 ** np.floor(z))
+
+
+def test_subwords_stay_scored_when_weights_are_large():
+    k = scoring.COMMON + scoring.GROUP
+    p = scoring.first_model(np.ones(k))
+    model = scoring.AttentionModel(p | {"out": p["out"] * 100, "rare": p["rare"] * 100})
+    assert np.isfinite(model.log_probabilities(np.arange(k).reshape(-1, 4), np.arange(k).reshape(-1, 4))).all()
+
+
 def test_scores_learn_from_every_training_document(spark):
     rng = random.Random(23)
     ids = [r[0] for r in spark.range(1500).where("crc32(string(id)) % 7 != 2").orderBy(F.xxhash64("id").desc()).collect()]
