@@ -104,13 +104,14 @@ def therapist_daily_outcomes(t: TableSet, cfg: Config) -> DataFrame:
     return _count(b, "provider_id", "dt", "channel", "program", "untagged", "outcome")
 
 
-def therapist_untagged_outcomes(t: TableSet, cfg: Config) -> DataFrame:
+def therapist_untagged_outcomes(t: TableSet, cfg: Config, daily: DataFrame | None = None) -> DataFrame:
     """The untagged rows of the therapist daily outcomes, as their own table.
 
     A subset of that report's rows: untagged bookings all carry program SH,
-    so dropping the two columns leaves each key once.
+    so dropping the two columns leaves each key once. ``daily`` is that report,
+    when it is there already.
     """
-    d = therapist_daily_outcomes(t, cfg)
+    d = therapist_daily_outcomes(t, cfg) if daily is None else daily
     return d.where(F.col("untagged") == 1).select("provider_id", "dt", "channel", "outcome", "n")
 
 

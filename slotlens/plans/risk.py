@@ -101,7 +101,10 @@ def therapy_reschedule_matrix(t: TableSet, cfg: Config) -> DataFrame:
 def release_refill(t: TableSet, cfg: Config) -> DataFrame:
     """Released bookings per cohort, and how many of their exact slots were
     later booked (and attended or missed) by another appointment."""
-    rel = risk_base(t, cfg).where(F.col("status").isin(*LC.RELEASED))
+    rel = risk_base(t, cfg).where(F.col("status").isin(*LC.RELEASED)).select(
+        "id", "provider_id", "start_time", "created_at", "moved", "typ", "channel", "program_label", "bucket"
+    )
+    rel = LC.cut_lineage(t.appointments.sparkSession, rel)  # few of the bookings, and read several times below
     since = since_local_day("start_time", cfg.risk_start, cfg.utc_offset_minutes)
     counts = LC.refill_counts(rel, t.appointments, since).select("id", "n_kept")
     rows = rel.join(counts, "id", "left").select(

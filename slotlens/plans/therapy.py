@@ -161,14 +161,20 @@ def therapy_tiling_audit(t: TableSet, cfg: Config) -> DataFrame:
     )
 
 
-def therapist_slot_utilization(t: TableSet, cfg: Config) -> DataFrame:
+def therapist_slot_utilization(
+    t: TableSet, cfg: Config, candidates: DataFrame | None = None, programs: DataFrame | None = None
+) -> DataFrame:
     """Per local day, therapist name and block channel: available and shrunk
-    slots, and gross and net use split by the appointment's channel."""
+    slots, and gross and net use split by the appointment's channel.
+
+    Reports published together pass the materialized candidates and the therapist
+    programs that they have already.
+    """
     # Kept slots never overlap, so each appointment lies in at most one: a
     # left join from the slots gives every slot with its appointments in one
     # pass, without crediting in a second branch. Appointments in a shrunk
     # slot are not credited, so only available slots take use flags.
-    candidates = materialized_candidates(t, cfg)
+    candidates = materialized_candidates(t, cfg) if candidates is None else candidates
     kept = tile_candidates(candidates, cfg)
     appts = therapy_creditable_appointments(t, cfg).select(
         "provider_id", "appt_start", "appt_channel", "appt_final_status"
@@ -203,7 +209,8 @@ def therapist_slot_utilization(t: TableSet, cfg: Config) -> DataFrame:
         cnt(flag["n_on"]).alias("n_on_slots"), mins(flag["n_on"]).alias("n_on_min"),
         cnt(~avail).alias("sh_slots"), mins(~avail).alias("sh_min"),
     )
-    labels = therapist_program(t, cfg).select(F.col("therapist").alias("_t"), "label")
+    programs = therapist_program(t, cfg) if programs is None else programs
+    labels = programs.select(F.col("therapist").alias("_t"), "label")
     out = agg.join(labels, agg["therapist"].eqNullSafe(labels["_t"]), "left")
     return out.select(
         "dt", "therapist", F.coalesce("label", F.lit("SH")).alias("program"), "channel", "slots", "mins",
