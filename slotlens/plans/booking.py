booking_analysis_bundle: released bookings and the provider dictionary are computed once

Symptom: booking_analysis_bundle read the appointments 13 times and looked up its providers again for every report.
Evidence: Spark's event log showed rescheduled bookings derived five times for reschedule_recovery, and the provider dictionary and the list of providers recomputed for each of the thirteen reports.
Fix: The rescheduled bookings, the dictionary and the list of providers are each written once to the checkpoint folder and read from there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1080 -> 1001 s, shuffle 2.56 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 3.23 -> 2.15 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 3700 -> 3545 s, shuffle 15.87 -> 15.44 GB, spill 2.25 -> 2.25 GB, read 19.63 -> 13.13 GB, longest task 38 -> 41 s, peak JVM execution memory of a task 1191 -> 1191 MB; with hot keys, at 1 GB of input CPU 1048 -> 949 s, shuffle 2.39 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 3.18 -> 2.11 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -197,7 +197,11 @@ def refill_flags(t: TableSet, cfg: Config) -> DataFrame:
 def reschedule_recovery(t: TableSet, cfg: Config) -> DataFrame:
     """Rescheduled base bookings: move quality, rebooking gap, the new booking's
     outcome and whether the freed slot was taken by a later booking."""
-    r = _touched_base(t, cfg).where(F.col("status") == "RESCHEDULED").withColumn("moved", R.moved_at())
+    r = _touched_base(t, cfg).where(F.col("status") == "RESCHEDULED").select(
+        "id", "provider_id", "patient_id", "start_time", "created_at", R.moved_at().alias("moved"), "typ", "channel",
+        F.col("program_label").alias("program"), R.reschedule_quality(cfg).alias("quality"),
+    )
+    r = LC.cut_lineage(t.appointments.sparkSession, r)  # few of the bookings, and read several times below
     links = LC.successor_links(r, t.appointments, cfg).select(
         F.col("appt_id").alias("id"), "gap_days", "successor_status"
     )
@@ -208,8 +212,8 @@ def reschedule_recovery(t: TableSet, cfg: Config) -> DataFrame:
         "provider_id",
         "typ",
         "channel",
-        F.col("program_label").alias("program"),
-        R.reschedule_quality(cfg).alias("quality"),
+        "program",
+        "quality",
         R.rebook_gap("gap_days").alias("rebook_gap"),
         R.status_letter("successor_status").alias("new_outcome"),
         F.when(F.coalesce(F.col("n_later"), F.lit(0)) > 0, 1).otherwise(0).alias("slot_refilled"),

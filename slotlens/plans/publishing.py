@@ -120,8 +120,9 @@ def _counts(manifest: DataFrame) -> DataFrame:
 
 def _restricted(anchor_name: str, anchor: DataFrame, others: dict[str, DataFrame]) -> dict[str, DataFrame]:
     anchor = cut_lineage(anchor.sparkSession, anchor)
+    providers = cut_lineage(anchor.sparkSession, anchor.select("provider_id").distinct())
     out = {anchor_name: anchor}
-    out.update({name: restrict_to(df, anchor) for name, df in others.items()})
+    out.update({name: restrict_to(df, providers) for name, df in others.items()})
     return out
 
 
@@ -198,7 +199,7 @@ def _publish_encoded(t: TableSet, cfg: Config, out: str, name: str, reports: dic
     beside them as ``provider_dictionary`` and not counted.
     """
     anchor = next(iter(reports.values()))
-    dictionary = provider_dictionary(t, cfg, anchor)
+    dictionary = cut_lineage(anchor.sparkSession, provider_dictionary(t, cfg, anchor))  # every report is joined to it
     encoded = {k: _encode(v, dictionary) for k, v in reports.items()}
     encoded["provider_dictionary"] = dictionary
     manifest = _write(t, cfg, out, name, encoded)

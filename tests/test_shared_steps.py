@@ -45,4 +45,13 @@ def test_shared_steps_give_the_same_rows(spark):
 def test_released_bookings_and_the_days_slots_are_read_once(spark):
     t, cfg = _tables(spark), Config()
     assert _scans(risk.release_refill(t, cfg), "rescheduled_at") <= 2  # the bookings that may refill
+    assert _scans(booking.reschedule_recovery(t, cfg), "rescheduled_at") <= 3  # and those that may succeed
     assert _scans(drilldown.day_slot_supply(t, cfg), "in_repeat_boundary") == 0
+
+
+def test_a_bundle_looks_its_providers_up_once(spark, monkeypatch):
+    written = {}
+    monkeypatch.setattr(publishing, "_write", lambda t, cfg, out, name, reports: written.update(reports) or t.providers.select("name", "id").toDF("report", "rows"))
+    publishing.booking_analysis_bundle(_tables(spark), Config(), "unused")
+    assert len(written) == 14
+    assert _scans(written["demand_by_hour"], "is_therapist") == 0 and _scans(written["provider_dictionary"], "is_therapist") == 0
